@@ -12,8 +12,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolap.plans import menu, regional
-from aerolap.sources import tables
+from aerolap.plans import aircraft, distributions, menu, quality, regional, traffic
+from aerolap.sources import lookups, tables
 
 
 # ---- the six interactive analyses -------------------------------------------------
@@ -70,3 +70,173 @@ region_cancellation_trend = _regional(regional.region_cancellation_trend)
 region_capacity_trend = _regional(regional.region_capacity_trend)
 region_yearly_inefficiency = _regional(regional.region_yearly_inefficiency)
 region_best_worst_share = _regional(regional.region_best_worst_share)
+
+
+# ---- data quality -----------------------------------------------------------------
+
+def ontime_quality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ontime_quality_by_year(tables.ontime(spark, data_dir),
+                                          tables.airports(spark, data_dir),
+                                          tables.carriers(spark, data_dir))
+
+
+def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_airport_codes(tables.ontime(spark, data_dir),
+                                         tables.airports(spark, data_dir))
+
+
+def unknown_carrier_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_carrier_codes(tables.ontime(spark, data_dir),
+                                         tables.carriers(spark, data_dir))
+
+
+def airport_city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.airport_city_variants(tables.ontime(spark, data_dir))
+
+
+def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_flight_keys(tables.ontime(spark, data_dir))
+
+
+def hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.hub_concentration(tables.ontime(spark, data_dir))
+
+
+def origin_state_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.origin_state_consistency(tables.ontime(spark, data_dir),
+                                            tables.states(spark, data_dir))
+
+
+def cancellation_codes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cancellation_codes_by_year(tables.ontime(spark, data_dir))
+
+
+def flight_delay_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flight_delay_bounds(tables.ontime(spark, data_dir))
+
+
+def state_year_capacity_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.state_year_capacity_bounds(tables.ontime(spark, data_dir))
+
+
+def flight_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flight_regions(tables.ontime(spark, data_dir), tables.states(spark, data_dir))
+
+
+def resolve_airport_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.resolve_airport_lookup(tables.airports(spark, data_dir))
+
+
+def resolve_carrier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.resolve_carrier_lookup(tables.carriers(spark, data_dir))
+
+
+# ---- traffic, routes, carriers, time profiles ------------------------------------
+
+def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airport_traffic(tables.ontime(spark, data_dir))
+
+
+def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.route_delay_stats(tables.ontime(spark, data_dir))
+
+
+def busiest_routes_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return traffic.busiest_routes_per_year(tables.ontime(spark, data_dir), k)
+
+
+def carrier_airport_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.carrier_airport_share(tables.ontime(spark, data_dir))
+
+
+def airport_rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airport_rank_change(tables.ontime(spark, data_dir))
+
+
+def carrier_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.carrier_yearly_growth(tables.ontime(spark, data_dir))
+
+
+def carrier_active_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.carrier_active_span(tables.ontime(spark, data_dir),
+                                       tables.carriers(spark, data_dir))
+
+
+def carrier_penalty_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.carrier_penalty_by_year(tables.ontime(spark, data_dir))
+
+
+def monthly_status_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_status_by_carrier(tables.ontime(spark, data_dir))
+
+
+def weekday_departure_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.weekday_departure_status(tables.ontime(spark, data_dir))
+
+
+def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.hourly_delay_profile(tables.ontime(spark, data_dir))
+
+
+def distance_band_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.distance_band_delay(tables.ontime(spark, data_dir))
+
+
+def delay_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.delay_cause_minutes(tables.ontime(spark, data_dir))
+
+
+def diversion_rate_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.diversion_rate_by_airport(tables.ontime(spark, data_dir))
+
+
+def delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.delay_rollup(tables.ontime(spark, data_dir), tables.states(spark, data_dir))
+
+
+def state_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.state_delay_trend(tables.ontime(spark, data_dir),
+                                     tables.states(spark, data_dir))
+
+
+def longest_delays_per_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return traffic.longest_delays_per_year(tables.ontime(spark, data_dir), k)
+
+
+# ---- aircraft and distributions ----------------------------------------------------
+
+def distinct_aircraft_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.distinct_aircraft_per_carrier(tables.ontime(spark, data_dir))
+
+
+def aircraft_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.aircraft_daily_utilization(tables.ontime(spark, data_dir))
+
+
+def delay_propagation_by_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.delay_propagation_by_tail(tables.ontime(spark, data_dir))
+
+
+def rolling_punctuality_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.rolling_punctuality_by_airport(tables.ontime(spark, data_dir))
+
+
+def airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.airport_delay_percentiles(tables.ontime(spark, data_dir))
+
+
+def approx_airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.approx_airport_delay_percentiles(tables.ontime(spark, data_dir))
+
+
+def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.approx_distinct_aircraft(tables.ontime(spark, data_dir))
+
+
+def approx_busiest_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return distributions.approx_busiest_routes(tables.ontime(spark, data_dir), k)
+
+
+def sample_flights_by_carrier(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                              seed: int = 42) -> DataFrame:
+    return distributions.sample_flights_by_carrier(tables.ontime(spark, data_dir), fraction, seed)
