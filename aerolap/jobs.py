@@ -13,7 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolap.plans import aircraft, distributions, menu, quality, regional, traffic
-from aerolap.sources import lookups, tables
+from aerolap.session import scratch_path
+from aerolap.sources import lookups, maintenance, tables
 
 
 # ---- the six interactive analyses -------------------------------------------------
@@ -240,3 +241,29 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 def sample_flights_by_carrier(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                               seed: int = 42) -> DataFrame:
     return distributions.sample_flights_by_carrier(tables.ontime(spark, data_dir), fraction, seed)
+
+
+# ---- jobs that write ----------------------------------------------------------------
+
+def regional_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write all regional results under ``target`` (default: a new scratch folder)."""
+    target = target or scratch_path(spark, "regional-report")
+    return regional.regional_report(tables.ontime(spark, data_dir),
+                                    tables.states(spark, data_dir), target)
+
+
+def check_ontime_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.check_ontime_columns(tables.ontime(spark, data_dir))
+
+
+def write_ontime_by_year(spark: SparkSession, data_dir: str,
+                         target: str | None = None) -> DataFrame:
+    """Year-partitioned copy of the facts at ``target`` (default: a new scratch folder)."""
+    target = target or scratch_path(spark, "ontime-by-year")
+    return maintenance.write_ontime_by_year(tables.ontime(spark, data_dir), target)
+
+
+def dedup_ontime_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """De-duplicated facts written to ``target`` (default: a new scratch folder)."""
+    target = target or scratch_path(spark, "ontime-dedup")
+    return maintenance.dedup_ontime_rows(tables.ontime(spark, data_dir), target)
