@@ -12,7 +12,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolap.plans import aircraft, distributions, menu, quality, regional, traffic
+from aerolap.plans import (
+    aircraft, distributions, menu, models, network, quality, regional, traffic)
 from aerolap.session import scratch_path
 from aerolap.sources import lookups, maintenance, tables
 
@@ -267,3 +268,32 @@ def dedup_ontime_rows(spark: SparkSession, data_dir: str, target: str | None = N
     """De-duplicated facts written to ``target`` (default: a new scratch folder)."""
     target = target or scratch_path(spark, "ontime-dedup")
     return maintenance.dedup_ontime_rows(tables.ontime(spark, data_dir), target)
+
+
+# ---- route network -----------------------------------------------------------------------
+
+def route_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_pagerank(tables.ontime(spark, data_dir))
+
+
+def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_components(tables.ontime(spark, data_dir))
+
+
+def min_hops_from_hub(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
+    return network.min_hops_from_hub(tables.ontime(spark, data_dir), source)
+
+
+# ---- models --------------------------------------------------------------------------------
+
+def cancellation_classifier(spark: SparkSession, data_dir: str, holdout_years: int = 3) -> DataFrame:
+    return models.cancellation_classifier(tables.ontime(spark, data_dir), holdout_years)
+
+
+def departure_delay_regressor(spark: SparkSession, data_dir: str,
+                              holdout_years: int = 3) -> DataFrame:
+    return models.departure_delay_regressor(tables.ontime(spark, data_dir), holdout_years)
+
+
+def airport_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return models.airport_profile_clusters(tables.ontime(spark, data_dir), k)
