@@ -9,10 +9,10 @@ folder name.  Column types are inferred from the text, as the extract files
 carry no schema.  The run fails before writing anything when any target dataset
 already exists.
 
-Run as a batch job::
+Run as a batch job (with the package on the Python path)::
 
-    spark-submit -m aerolap.sources.ingest --target T SOURCE [SOURCE ...]
     python -m aerolap.sources.ingest --target T SOURCE [SOURCE ...]
+    spark-submit aerolap/sources/ingest.py --target T SOURCE [SOURCE ...]
 """
 
 from __future__ import annotations
