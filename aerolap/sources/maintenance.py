@@ -120,15 +120,18 @@ def _null_safe_match(columns: list[str], prefix: str) -> Column:
 def new_rows_to_insert(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     """Distinct delivered rows that match no existing row (all columns, NULL equal NULL).
 
-    The existing table is first cut to the years the delivery touches (a semi
-    join on the handful of delivered years; on a Year-partitioned table this
-    prunes whole partitions), then anti-joined on every column.
+    Only existing rows on the delivered flight dates can match, so the table is
+    first cut to those (year, date) pairs with a broadcast semi join: the pairs
+    are bounded by the calendar (a few hundred per year of data), the join runs
+    in the scan's stage, Year partitions outside the delivery are pruned, and only
+    the rows of the delivered days reach the shuffle of the anti join.
     """
     columns = list(ONTIME_COLUMN_NAMES)
     fresh = delivered.select(*columns).dropDuplicates()
-    years = delivered.select(F.col("Year").alias("_y")).distinct()
+    days = delivered.select(F.col("Year").alias("_y"), F.col("FlightDate").alias("_d")).distinct()
     old = existing.select(*[F.col(c).alias("_old_" + c) for c in columns])
-    old = old.join(F.broadcast(years), F.col("_old_Year").eqNullSafe(F.col("_y")), "left_semi")
+    old = old.join(F.broadcast(days), F.col("_old_Year").eqNullSafe(F.col("_y"))
+                   & F.col("_old_FlightDate").eqNullSafe(F.col("_d")), "left_semi")
     return fresh.join(old, _null_safe_match(columns, "_old_"), "left_anti")
 
 
