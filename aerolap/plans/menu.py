@@ -91,20 +91,30 @@ def top_cancellation_reason(flights: DataFrame, years: Iterable[int] | None = No
     status is ``no_cancellations`` (no row with Cancelled = 1, including years
     without data), ``reason_not_recorded`` (every cancelled row lacks a code) or
     ``reported``, with the mode of the codes; ties go to the smallest code.
+    One scan: a single aggregate per (year, code) counts cancelled rows, and the
+    years present, the totals and the mode all come from that small table.
     """
-    requested = _requested_years(flights, years)
-    cancelled = flights.where(cancelled_predicate(True) & F.col("Year").isNotNull())
+    rows = flights.where(F.col("Year").isNotNull())
+    if years is not None:
+        rows = filter_years(rows, years)
+    per_code = rows.groupBy(F.col("Year").alias("year"), "CancellationCode").agg(
+        count_if(cancelled_predicate(True)).alias("n"))
+    w_year = Window.partitionBy("year")
+    recorded = F.col("CancellationCode").isNotNull() & (F.col("n") > 0)
+    best_first = w_year.orderBy(recorded.desc(), F.col("n").desc(),
+                                F.col("CancellationCode").asc_nulls_last())
+    ranked = (per_code.withColumn("_total", F.sum("n").over(w_year))
+              .withColumn("_recorded", recorded)
+              .withColumn("_pos", F.row_number().over(best_first)))
+    best = ranked.where(F.col("_pos") == 1).select(
+        "year", "_total", F.when(F.col("_recorded"), F.col("CancellationCode")).alias("_code"),
+        F.when(F.col("_recorded"), F.col("n")).alias("_count"))
     if years is not None:
-        cancelled = filter_years(cancelled, years)
-    per_code = cancelled.groupBy(F.col("Year").alias("year"), "CancellationCode").agg(
-        F.count(F.lit(1)).alias("n"))
-    totals = per_code.groupBy("year").agg(F.sum("n").alias("_total"))
-    mode = _mode_from_counts(per_code)
-    out = requested.join(totals, "year", "left").join(mode, "year", "left")
-    status = (F.when(F.col("_total").isNull(), F.lit("no_cancellations"))
+        best = _requested_years(flights, years).join(best, "year", "left")
+    status = (F.when(F.coalesce(F.col("_total"), F.lit(0)) == 0, F.lit("no_cancellations"))
               .when(F.col("_code").isNull(), F.lit("reason_not_recorded"))
               .otherwise(F.lit("reported")))
-    return out.select(
+    return best.select(
         F.col("year").cast("int").alias("year"),
         status.alias("status"),
         F.col("_code").alias("cancellation_code"),
@@ -113,14 +123,6 @@ def top_cancellation_reason(flights: DataFrame, years: Iterable[int] | None = No
     )
 
 
-def _mode_from_counts(per_code: DataFrame) -> DataFrame:
-    """The commonest non-NULL code per year from (year, code, n) counts."""
-    w = Window.partitionBy("year").orderBy(F.col("n").desc(), F.col("CancellationCode").asc())
-    return (per_code.where(F.col("CancellationCode").isNotNull())
-            .withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1)
-            .select("year", F.col("CancellationCode").alias("_code"), F.col("n").alias("_count")))
-
-
 TOP_CANCELLATION_REASON_SQL = """
 WITH req AS (SELECT DISTINCT Year AS year FROM ontime WHERE Year IS NOT NULL),
 c AS (SELECT Year AS year, CancellationCode AS code, count(*) AS n
