@@ -83,9 +83,12 @@ def filter_origin_states(df: DataFrame, states: Iterable[str] | str) -> DataFram
 
 
 def contiguous_state_names(states: DataFrame) -> DataFrame:
-    """Names of the 48 contiguous states, from the state geography table."""
-    return (states.where(F.col("contiguous"))
-            .select(F.col("state_name").alias("_cont_name")).distinct())
+    """Names of the 48 contiguous states, from the state geography table.
+
+    Not de-duplicated: the only consumer is a semi join, which a repeated name
+    cannot multiply.
+    """
+    return states.where(F.col("contiguous")).select(F.col("state_name").alias("_cont_name"))
 
 
 def filter_continental(df: DataFrame, states: DataFrame) -> DataFrame:
