@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 STATUSES = ("early", "on_time", "late")
 
 
+def project_columns(df: DataFrame, columns: dict[str, Column | str] | list[str]) -> DataFrame:
+    """Select, rename and derive columns: a list keeps names, a dict maps new name to source."""
+    if isinstance(columns, dict):
+        return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name)
+                           for name, src in columns.items()])
+    return df.select(*columns)
+
+
 def year_range_predicate(start: int | None, end: int | None, column: str = "Year") -> Column:
     """Inclusive year range; reversed bounds are swapped, a missing bound is open."""
     if start is not None and end is not None and start > end:

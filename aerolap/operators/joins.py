@@ -110,6 +110,11 @@ def with_region(df: DataFrame, states: DataFrame, fips: str = "OriginStateFips",
     return out.withColumn(name, label).drop("_rg_fips", "_rg_region")
 
 
+def region_of(df: DataFrame, states: DataFrame, fips: str = "OriginStateFips") -> DataFrame:
+    """The census region label of each row's FIPS code (see ``with_region``)."""
+    return with_region(df, states, fips, "region")
+
+
 def with_continental_flag(df: DataFrame, states: DataFrame, name: str = "continental",
                           state_name: str = "OriginStateName") -> DataFrame:
     """True when the origin state name is exactly a contiguous state's name."""

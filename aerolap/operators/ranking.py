@@ -45,6 +45,12 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: OrderSpec,
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def rank_within_year(df: DataFrame, order: OrderSpec, name: str,
+                     year: str = "year") -> DataFrame:
+    """1-based position within each year."""
+    return rank_within(df, [year], order, name)
+
+
 def series_mean(df: DataFrame, key: Sequence[str] | str, value: str,
                 name: str = "series_mean") -> DataFrame:
     """Unweighted mean of ``value`` over each key's rows, NULL values skipped."""
