@@ -54,6 +54,12 @@ def airport_inefficiency(spark: SparkSession, data_dir: str,
                                      tables.airports(spark, data_dir), states)
 
 
+def airport_inefficiency_by_year(spark: SparkSession, data_dir: str,
+                                 states: Iterable[str] | str = menu.DEFAULT_STATES) -> DataFrame:
+    return menu.airport_inefficiency_by_year(tables.ontime(spark, data_dir),
+                                             tables.airports(spark, data_dir), states)
+
+
 # ---- regional comparison ------------------------------------------------------------
 
 def _regional(fn):
@@ -201,6 +207,10 @@ def state_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                                      tables.states(spark, data_dir))
 
 
+def route_punctuality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.route_punctuality_trend(tables.ontime(spark, data_dir))
+
+
 def longest_delays_per_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return traffic.longest_delays_per_year(tables.ontime(spark, data_dir), k)
 

@@ -21,7 +21,7 @@ from aerolap.operators.filters import (
 from aerolap.operators.joins import lookup_description
 from aerolap.operators.metrics import count_where
 from aerolap.operators.ranking import (
-    asc_first, asc_last, desc_last, global_position, top_k, top_k_per_group)
+    asc_first, asc_last, desc_last, global_position, rank_within, top_k, top_k_per_group)
 
 DEFAULT_PUNCTUAL_YEARS = (1987, 1997, 2007, 2017)
 DEFAULT_STATES = ("California", "Texas")
@@ -221,54 +221,77 @@ FROM r LEFT JOIN n ON n.Code = r.carrier WHERE rk <= 3
 """
 
 
-def airport_inefficiency(flights: DataFrame, airports: DataFrame,
-                         states: Iterable[str] | str = DEFAULT_STATES) -> DataFrame:
-    """Rank the airports of the chosen states in one pool and combine the ranks.
-
-    1. Keep flights departing the chosen states.
-    2. Rank every origin airport from 0 by mean delay and by cancellation rate.
-    3. Capacity is operated departures plus operated arrivals among those
-       flights; airports lacking either are dropped, the rest ranked from 0.
-    4. Apply the index, then drop airports missing from the lookup; ranks keep
-       their gaps.
-
-    One scan: each flight contributes an origin row and a destination row to a
-    single grouped aggregate.
-    """
+def _airport_index(flights: DataFrame, airports: DataFrame, states: Iterable[str] | str,
+                   by: list[str]) -> DataFrame:
+    """The airport index of the chosen states, ranked within each ``by`` group."""
     rows = filter_origin_states(flights, states)
     op = cancelled_predicate(False)
     roles = rows.select(
         F.explode(F.array(
             F.struct(F.col("OriginAirportID").alias("airport_id"), F.lit(True).alias("dep")),
             F.struct(F.col("DestAirportID").alias("airport_id"), F.lit(False).alias("dep")),
-        )).alias("r"), "DepDelay", "Cancelled", op.alias("op"))
+        )).alias("r"), *[F.col("Year").alias(b) for b in by], "DepDelay", "Cancelled",
+        op.alias("op"))
     is_dep = F.col("r.dep")
-    per_airport = roles.groupBy(F.col("r.airport_id").alias("airport_id")).agg(
+    per_airport = roles.groupBy(*by, F.col("r.airport_id").alias("airport_id")).agg(
         count_if(is_dep).alias("_departing"),
         F.avg(F.when(is_dep, F.col("DepDelay"))).alias("avg_delay"),
         F.avg(F.when(is_dep, F.col("Cancelled"))).alias("cancellation_rate"),
         count_if(is_dep & F.col("op")).alias("_dep_op"),
         count_if(~is_dep & F.col("op")).alias("_arr_op"),
     )
+
+    def position(df: DataFrame, order: list, name: str) -> DataFrame:
+        if not by:
+            return global_position(df, order, name)
+        out = rank_within(df, by, order, name)
+        return out.withColumn(name, (F.col(name) - F.lit(1)).cast("long"))
+
     origins = per_airport.where(F.col("_departing") > 0)
-    ranked = global_position(origins, [asc_first("avg_delay"), asc_last("airport_id")],
-                             "delay_rank")
-    ranked = global_position(ranked, [asc_first("cancellation_rate"), asc_last("airport_id")],
-                             "cancellation_rank")
+    ranked = position(origins, [asc_first("avg_delay"), asc_last("airport_id")], "delay_rank")
+    ranked = position(ranked, [asc_first("cancellation_rate"), asc_last("airport_id")],
+                      "cancellation_rank")
     survivors = (ranked.where((F.col("_dep_op") > 0) & (F.col("_arr_op") > 0)
                               & F.col("airport_id").isNotNull())
                  .withColumn("capacity", F.col("_dep_op") + F.col("_arr_op")))
-    survivors = global_position(survivors, [F.col("capacity").desc(), asc_last("airport_id")],
-                                "capacity_rank")
+    survivors = position(survivors, [F.col("capacity").desc(), asc_last("airport_id")],
+                         "capacity_rank")
     indexed = survivors.withColumn(
         "inefficiency_index",
         inefficiency_index("delay_rank", "cancellation_rank", "capacity_rank"))
     named = lookup_description(indexed, airports, "airport_id", "airport_name", how="inner")
-    return named.select("airport_id", "airport_name", "avg_delay", "cancellation_rate",
+    return named.select(*by, "airport_id", "airport_name", "avg_delay", "cancellation_rate",
                         "capacity", "delay_rank", "cancellation_rank", "capacity_rank",
                         "inefficiency_index")
 
 
+def airport_inefficiency(flights: DataFrame, airports: DataFrame,
+                         states: Iterable[str] | str = DEFAULT_STATES) -> DataFrame:
+    """Rank the airports of the chosen states in one pool and combine the ranks.
+
+    1. Keep flights departing the chosen states.
+    2. Rank every origin airport from 0 by mean delay and by cancellation rate.
+    3. Capacity is operated departures plus operated arrivals among those
+       flights; airports lacking either are dropped, the rest ranked from 0.
+    4. Apply the index, then drop airports missing from the lookup; ranks keep
+       their gaps.
+
+    One scan: each flight contributes an origin row and a destination row to a
+    single grouped aggregate.
+    """
+    return _airport_index(flights, airports, states, [])
+
+
+def airport_inefficiency_by_year(flights: DataFrame, airports: DataFrame,
+                                 states: Iterable[str] | str = DEFAULT_STATES) -> DataFrame:
+    """The airport index of the chosen states computed separately for every year.
+
+    The same steps as ``airport_inefficiency`` with all ranks taken within the
+    year, to show whether an airport's standing holds from year to year.
+    """
+    return _airport_index(flights, airports, states, ["year"])
+
+
 AIRPORT_INEFFICIENCY_SQL = """
 WITH d AS (SELECT * FROM ontime WHERE OriginStateName IN ('California', 'Texas')),
 o AS (SELECT OriginAirportID AS airport_id, avg(DepDelay) AS avg_delay,
@@ -291,3 +314,32 @@ SELECT r1.airport_id, a.d AS airport_name, r1.avg_delay, r1.cancellation_rate,
          AS inefficiency_index
 FROM r1 JOIN r2 ON r1.airport_id = r2.airport_id JOIN a ON a.Code = r1.airport_id
 """
+
+
+AIRPORT_INEFFICIENCY_BY_YEAR_SQL = """
+WITH d AS (SELECT * FROM ontime WHERE OriginStateName IN ('California', 'Texas')),
+o AS (SELECT Year AS year, OriginAirportID AS airport_id, avg(DepDelay) AS avg_delay,
+             avg(Cancelled) AS cancellation_rate FROM d GROUP BY 1, 2),
+r1 AS (SELECT *,
+  row_number() OVER (PARTITION BY year ORDER BY avg_delay ASC NULLS FIRST, airport_id ASC NULLS LAST) - 1 AS dr,
+  row_number() OVER (PARTITION BY year ORDER BY cancellation_rate ASC NULLS FIRST,
+                     airport_id ASC NULLS LAST) - 1 AS cr
+  FROM o),
+dep AS (SELECT Year AS year, OriginAirportID AS airport_id, count(*) AS n FROM d
+        WHERE Cancelled = 0 GROUP BY 1, 2),
+arr AS (SELECT Year AS year, DestAirportID AS airport_id, count(*) AS n FROM d
+        WHERE Cancelled = 0 GROUP BY 1, 2),
+cap AS (SELECT dep.year, dep.airport_id, dep.n + arr.n AS capacity
+        FROM dep JOIN arr ON dep.airport_id = arr.airport_id AND dep.year = arr.year),
+r2 AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY capacity DESC, airport_id ASC) - 1 AS kr
+       FROM cap),
+a AS (SELECT Code, min(Description) AS d FROM l_airport_id GROUP BY Code)
+SELECT r1.year, r1.airport_id, a.d AS airport_name, r1.avg_delay, r1.cancellation_rate,
+       CAST(r2.capacity AS BIGINT) AS capacity, CAST(dr AS BIGINT) AS delay_rank,
+       CAST(cr AS BIGINT) AS cancellation_rank, CAST(kr AS BIGINT) AS capacity_rank,
+       CAST(dr + cr + kr AS DOUBLE)
+         + sqrt(CAST(3 * (dr * dr + cr * cr + kr * kr) - (dr + cr + kr) * (dr + cr + kr) AS DOUBLE)) / 3.0
+         AS inefficiency_index
+FROM r1 JOIN r2 ON r1.airport_id = r2.airport_id AND r1.year = r2.year
+JOIN a ON a.Code = r1.airport_id
+"""

@@ -424,3 +424,33 @@ SELECT Year AS year, CAST(rk AS INTEGER) AS rank, DepDelay AS dep_delay, FlightD
        OriginAirportID AS origin_airport_id, DestAirportID AS dest_airport_id
 FROM r WHERE rk <= 5
 """
+
+
+def route_punctuality_trend(flights: DataFrame) -> DataFrame:
+    """Early, on-time and late departures per directed route and year, with shares.
+
+    The route version of the yearly status shares: NULL delays count in no
+    status but stay in ``flights``.
+    """
+    per = flights.groupBy(F.col("OriginAirportID").alias("origin_airport_id"),
+                          F.col("DestAirportID").alias("dest_airport_id"),
+                          F.col("Year").alias("year")).agg(*_status_aggs())
+    return per.select("origin_airport_id", "dest_airport_id", "year", "flights", "early",
+                      "on_time", "late", percentage("early", "flights").alias("pct_early"),
+                      percentage("on_time", "flights").alias("pct_on_time"),
+                      percentage("late", "flights").alias("pct_late"))
+
+
+ROUTE_PUNCTUALITY_TREND_SQL = """
+WITH c AS (SELECT OriginAirportID AS origin_airport_id, DestAirportID AS dest_airport_id,
+                  Year AS year, count(*) AS flights,
+                  count(CASE WHEN DepDelay < 0 THEN 1 END) AS early,
+                  count(CASE WHEN DepDelay = 0 THEN 1 END) AS on_time,
+                  count(CASE WHEN DepDelay > 0 THEN 1 END) AS late FROM ontime GROUP BY 1, 2, 3)
+SELECT origin_airport_id, dest_airport_id, year, CAST(flights AS BIGINT) AS flights,
+       CAST(early AS BIGINT) AS early, CAST(on_time AS BIGINT) AS on_time, CAST(late AS BIGINT) AS late,
+       CAST(100.0 AS DOUBLE) * early / flights AS pct_early,
+       CAST(100.0 AS DOUBLE) * on_time / flights AS pct_on_time,
+       CAST(100.0 AS DOUBLE) * late / flights AS pct_late
+FROM c
+"""
