@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolap.plans import (
     aircraft, distributions, menu, models, network, quality, regional, traffic)
@@ -18,66 +19,90 @@ from aerolap.session import scratch_path
 from aerolap.sources import lookups, maintenance, tables
 
 
+def _in_order(df: DataFrame, *columns: str) -> DataFrame:
+    """Report order for small results (one row per year, airport, state or region).
+
+    Each column is ascending with NULLs last, ``"name desc"`` descending, and
+    ``"name nulls first"`` ascending with NULLs first (a NULL index ranks best).
+    """
+    order = []
+    for spec in columns:
+        name, _, how = spec.partition(" ")
+        col = F.col(name)
+        order.append(col.desc_nulls_last() if how == "desc"
+                     else col.asc_nulls_first() if how == "nulls first" else col.asc_nulls_last())
+    return df.orderBy(*order)
+
+
 # ---- the six interactive analyses -------------------------------------------------
 
 def flights_per_year(spark: SparkSession, data_dir: str, start: int | None = None,
                      end: int | None = None) -> DataFrame:
-    return menu.flights_per_year(tables.ontime(spark, data_dir), start, end)
+    return _in_order(menu.flights_per_year(tables.ontime(spark, data_dir), start, end), "year")
 
 
 def departure_status_share(spark: SparkSession, data_dir: str,
                            years: Iterable[int] | None = None) -> DataFrame:
-    return menu.departure_status_share(tables.ontime(spark, data_dir), years)
+    return _in_order(menu.departure_status_share(tables.ontime(spark, data_dir), years), "year")
 
 
 def top_cancellation_reason(spark: SparkSession, data_dir: str,
                             years: Iterable[int] | None = None) -> DataFrame:
-    return menu.top_cancellation_reason(tables.ontime(spark, data_dir), years)
+    return _in_order(menu.top_cancellation_reason(tables.ontime(spark, data_dir), years), "year")
 
 
 def most_punctual_airports(spark: SparkSession, data_dir: str,
                            years: Iterable[int] = menu.DEFAULT_PUNCTUAL_YEARS,
                            k: int = 3) -> DataFrame:
-    return menu.most_punctual_airports(tables.ontime(spark, data_dir),
-                                       tables.airports(spark, data_dir), years, k)
+    return _in_order(menu.most_punctual_airports(tables.ontime(spark, data_dir),
+                                                 tables.airports(spark, data_dir), years, k),
+                     "year", "rank")
 
 
 def worst_carriers(spark: SparkSession, data_dir: str, start: int = 1987, end: int = 1999,
                    k: int = 3) -> DataFrame:
-    return menu.worst_carriers(tables.ontime(spark, data_dir),
-                               tables.carriers(spark, data_dir), start, end, k)
+    return _in_order(menu.worst_carriers(tables.ontime(spark, data_dir),
+                                         tables.carriers(spark, data_dir), start, end, k), "rank")
 
 
 def airport_inefficiency(spark: SparkSession, data_dir: str,
                          states: Iterable[str] | str = menu.DEFAULT_STATES) -> DataFrame:
-    return menu.airport_inefficiency(tables.ontime(spark, data_dir),
-                                     tables.airports(spark, data_dir), states)
+    return _in_order(menu.airport_inefficiency(tables.ontime(spark, data_dir),
+                                               tables.airports(spark, data_dir), states),
+                     "inefficiency_index nulls first", "airport_id")
 
 
 def airport_inefficiency_by_year(spark: SparkSession, data_dir: str,
                                  states: Iterable[str] | str = menu.DEFAULT_STATES) -> DataFrame:
-    return menu.airport_inefficiency_by_year(tables.ontime(spark, data_dir),
-                                             tables.airports(spark, data_dir), states)
+    return _in_order(menu.airport_inefficiency_by_year(tables.ontime(spark, data_dir),
+                                                       tables.airports(spark, data_dir), states),
+                     "year", "inefficiency_index nulls first", "airport_id")
 
 
 # ---- regional comparison ------------------------------------------------------------
 
-def _regional(fn):
+def _regional(fn, *order):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(tables.ontime(spark, data_dir), tables.states(spark, data_dir))
+        return _in_order(fn(tables.ontime(spark, data_dir), tables.states(spark, data_dir)), *order)
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
     return run
 
 
-region_inefficiency = _regional(regional.region_inefficiency)
-region_inefficiency_by_state = _regional(regional.region_inefficiency_by_state)
-state_inefficiency = _regional(regional.state_inefficiency)
-region_delay_trend = _regional(regional.region_delay_trend)
-region_cancellation_trend = _regional(regional.region_cancellation_trend)
-region_capacity_trend = _regional(regional.region_capacity_trend)
-region_yearly_inefficiency = _regional(regional.region_yearly_inefficiency)
-region_best_worst_share = _regional(regional.region_best_worst_share)
+_BY_INDEX = "inefficiency_index nulls first"
+
+region_inefficiency = _regional(regional.region_inefficiency, _BY_INDEX, "region")
+region_inefficiency_by_state = _regional(regional.region_inefficiency_by_state, _BY_INDEX,
+                                         "state")
+state_inefficiency = _regional(regional.state_inefficiency, _BY_INDEX, "state")
+region_delay_trend = _regional(regional.region_delay_trend, "region", "year")
+region_cancellation_trend = _regional(regional.region_cancellation_trend, "year",
+                                      "cancellation_rank")
+region_capacity_trend = _regional(regional.region_capacity_trend, "region", "year")
+region_yearly_inefficiency = _regional(regional.region_yearly_inefficiency, "year",
+                                       "overall_rank")
+region_best_worst_share = _regional(regional.region_best_worst_share, "standing",
+                                    "years desc", "region")
 
 
 # ---- data quality -----------------------------------------------------------------
