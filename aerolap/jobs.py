@@ -24,6 +24,8 @@ def _in_order(df: DataFrame, *columns: str) -> DataFrame:
 
     Each column is ascending with NULLs last, ``"name desc"`` descending, and
     ``"name nulls first"`` ascending with NULLs first (a NULL index ranks best).
+    The result is bounded by the number of groups, so it is gathered into one
+    partition and sorted there, which avoids the sampling job of a range sort.
     """
     order = []
     for spec in columns:
@@ -31,7 +33,7 @@ def _in_order(df: DataFrame, *columns: str) -> DataFrame:
         col = F.col(name)
         order.append(col.desc_nulls_last() if how == "desc"
                      else col.asc_nulls_first() if how == "nulls first" else col.asc_nulls_last())
-    return df.orderBy(*order)
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 # ---- the six interactive analyses -------------------------------------------------
