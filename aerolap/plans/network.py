@@ -39,8 +39,9 @@ def route_edges(flights: DataFrame) -> DataFrame:
                        F.col("DestAirportID").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
 
 
-def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float = 1e-13,
-                   max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float | None = None,
+                   max_rounds: int = 1000, checkpoint_every: int = 10,
+                   accuracy: float = 1e-8) -> DataFrame:
     """Weighted PageRank of the airports; dangling airports spread their rank evenly.
 
     Each round every edge sends rank * w / out(src) to its destination, the
@@ -49,6 +50,10 @@ def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float = 1e
     the L1 change and the next dangling total to the driver (two numbers);
     rounds stop when the change falls below ``tol``.  Round states are cached
     and checkpointed every ``checkpoint_every`` rounds.
+
+    The distance to the fixed point is at most damping / (1 - damping) times the
+    last change, and every rank is at least (1 - damping) / N, so by default
+    ``tol`` is set to give each rank a relative error below ``accuracy``.
     """
     spark = flights.sparkSession
     checkpoint_dir(spark)
@@ -60,32 +65,40 @@ def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float = 1e
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "airport_id int, pagerank double")
+    if tol is None:
+        tol = accuracy * (1.0 - damping) / n * (1.0 - damping) / damping
     state = (nodes.join(out, nodes["id"] == out["src"], "left")
              .select("id", F.col("src").isNull().alias("dangling"),
                      F.lit(1.0 / n).alias("pr")).checkpoint())
     dm = state.agg(F.sum(F.when(F.col("dangling"), F.col("pr")))).first()[0] or 0.0
+    held = None
     for round_no in range(1, max_rounds + 1):
-        # Each airport's row joined to its out-links emits its own (dangling) marker
-        # and one share of rank per link; one grouped sum gives the next ranks.  The
-        # previous state is referenced once, so the plan grows by one step per round.
+        # Each airport's row joined to its out-links emits its own marker (with its
+        # current rank) and one share of rank per link; one grouped sum gives the
+        # next ranks and keeps the previous one beside it, so the change needs no
+        # second join.  The previous state is referenced once per round.
         joined = state.join(links.withColumnRenamed("src", "id"), "id", "left")
         parts = joined.select(F.explode(F.array(
             F.struct(F.col("id").alias("node"), F.lit(0.0).alias("c"),
-                     F.col("dangling").alias("d")),
+                     F.col("dangling").alias("d"), F.col("pr").alias("prev")),
             F.struct(F.col("dst").alias("node"), (F.col("pr") * F.col("p")).alias("c"),
-                     F.lit(None).cast("boolean").alias("d")),
+                     F.lit(None).cast("boolean").alias("d"),
+                     F.lit(None).cast("double").alias("prev")),
         )).alias("x")).where(F.col("x.node").isNotNull())
         teleport = (1.0 - damping) / n + damping * dm / n
         nxt = parts.groupBy(F.col("x.node").alias("id")).agg(
-            F.max("x.d").alias("dangling"), F.sum("x.c").alias("in")).select(
-            "id", "dangling", (F.lit(teleport) + F.lit(damping) * F.col("in")).alias("pr"))
+            F.max("x.d").alias("dangling"), F.sum("x.c").alias("in"),
+            F.max("x.prev").alias("prev")).select(
+            "id", "dangling", (F.lit(teleport) + F.lit(damping) * F.col("in")).alias("pr"),
+            "prev")
         nxt = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.cache()
-        change, dm = (nxt.join(state.select("id", F.col("pr").alias("_prev")), "id")
-                      .agg(F.sum(F.abs(F.col("pr") - F.col("_prev"))),
-                           F.sum(F.when(F.col("dangling"), F.col("pr")))).first())
+        change, dm = nxt.agg(F.sum(F.abs(F.col("pr") - F.col("prev"))),
+                             F.sum(F.when(F.col("dangling"), F.col("pr")))).first()
         dm = dm or 0.0
-        state.unpersist()
-        state = nxt
+        if held is not None:
+            held.unpersist()
+        held = nxt
+        state = nxt.select("id", "dangling", "pr")
         if change is None or change < tol:
             break
     return state.select(F.col("id").cast("int").alias("airport_id"), F.col("pr").alias("pagerank"))
