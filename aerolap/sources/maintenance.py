@@ -18,7 +18,7 @@ from aerolap.sources.tables import write_parquet
 _KINDS = {
     "integer": (T.ByteType, T.ShortType, T.IntegerType, T.LongType),
     "numeric": (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-                T.DoubleType, T.DecimalType),
+                T.DoubleType),
     "string": (T.StringType,),
 }
 
