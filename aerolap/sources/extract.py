@@ -54,7 +54,7 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
 def _relative_name(path: Column, root: str) -> Column:
     """Path relative to ``root``, whatever URI scheme prefix the reader added."""
     bare = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
-    bare = bare.rstrip("/") + "/"
+    bare = "/" + bare.strip("/") + "/"
     return F.regexp_replace(path, "^.*?" + _regex_quote(bare), "")
 
 
