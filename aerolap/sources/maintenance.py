@@ -76,18 +76,17 @@ def check_ontime_columns(flights: DataFrame, fail: bool = True) -> DataFrame:
 def write_ontime_by_year(flights: DataFrame, target: str) -> DataFrame:
     """Write the facts as Parquet partitioned by Year; fail if ``target`` exists.
 
-    Rows are range-partitioned by (Year, FlightDate, carrier, flight number)
-    first, so each task writes one contiguous slice of days into one or two
-    year folders: files stay large and few, and a busy year is spread over many
-    tasks instead of one.  Returns rows per year, read back from the written
+    A rebalance on Year lets adaptive execution size the write tasks from the
+    data: each task writes one year's slice of about the advisory partition size,
+    and a busy year is split over as many tasks as it needs instead of landing in
+    one.  Rows are sorted by date within each task, so row groups carry tight date
+    ranges for later filters.  Returns rows per year, read back from the written
     dataset.
     """
     spark = flights.sparkSession
     if path_exists(spark, target):
         raise FileExistsError(f"target already exists: {target}")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    laid_out = flights.repartitionByRange(parts, "Year", "FlightDate", "Reporting_Airline",
-                                          "Flight_Number_Reporting_Airline")
+    laid_out = flights.hint("rebalance", "Year").sortWithinPartitions("Year", "FlightDate")
     write_parquet(laid_out, target, mode="errorifexists", partition_by=["Year"])
     return (spark.read.parquet(target).groupBy(F.col("Year").alias("year"))
             .agg(F.count(F.lit(1)).alias("rows")))
