@@ -21,6 +21,7 @@ import argparse
 import posixpath
 import sys
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,19 +72,28 @@ def plan_ingest(spark: SparkSession, sources: Sequence[str], target: str) -> lis
     return plan
 
 
-def ingest_csv_dirs(spark: SparkSession, sources: Sequence[str], target: str) -> DataFrame:
+def ingest_csv_dirs(spark: SparkSession, sources: Sequence[str], target: str,
+                    parallel_files: int = 4) -> DataFrame:
     """Convert each CSV file of the sources to its own Parquet dataset under ``target``.
 
-    Returns one row per dataset: ``dataset`` (path relative to the target) and
-    ``row_count`` (records written, counted from the written dataset).
+    Files are independent, so up to ``parallel_files`` conversions run as
+    concurrent Spark jobs.  Returns one row per dataset: ``dataset`` (path
+    relative to the target) and ``row_count`` (records written, counted from the
+    written dataset).
     """
     target = target.rstrip("/")
     plan = plan_ingest(spark, sources, target)
     taken = [ds for _, ds in plan if path_exists(spark, f"{target}/{ds}")]
     if taken:
         raise FileExistsError(f"target datasets already exist: {', '.join(taken)}")
-    for src, ds in plan:
+
+    def convert(item: tuple[str, str]) -> None:
+        src, ds = item
         write_parquet(read_csv(spark, src), f"{target}/{ds}", mode="errorifexists")
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel_files))) as pool:
+        for done in [pool.submit(convert, item) for item in plan]:
+            done.result()
     manifest = None
     for _, ds in plan:
         counted = spark.read.parquet(f"{target}/{ds}").agg(
