@@ -9,14 +9,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """A starting shuffle partition count for a job reading ``input_bytes``.
+
+    Aggregates shrink their input long before the shuffle, but the full-row
+    shuffles (de-duplication, repeated-row counts, merges) move about the input
+    size; one partition per ``partition_bytes`` keeps each reduce task within
+    executor memory.  Adaptive execution then merges partitions that end up small.
+    """
+    return max(1, -(-int(input_bytes) // int(partition_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "aerolap",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster leave ``master`` unset and let spark-submit supply it.  The
-    shuffle partition count is a starting point; adaptive execution coalesces
-    small partitions and splits skewed ones at run time.
+    shuffle partition count is a starting point (see ``shuffle_partitions_for``);
+    adaptive execution coalesces small partitions toward 256 MB and splits skewed
+    ones at run time.  Scans split files into 256 MB input partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +41,8 @@ def build_session(master: str | None = None, app_name: str = "aerolap",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClassName":
