@@ -53,9 +53,14 @@ def rank_within_year(df: DataFrame, order: OrderSpec, name: str,
 
 def series_mean(df: DataFrame, key: Sequence[str] | str, value: str,
                 name: str = "series_mean") -> DataFrame:
-    """Unweighted mean of ``value`` over each key's rows, NULL values skipped."""
+    """Unweighted mean of ``value`` over each key's rows, NULL values skipped.
+
+    The values are summed as decimals, so the mean does not depend on the order
+    in which rows reach the window (floating-point addition is not associative).
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.withColumn(name, F.avg(F.col(value)).over(Window.partitionBy(*keys)))
+    exact = F.avg(F.col(value).cast("decimal(38,18)")).over(Window.partitionBy(*keys))
+    return df.withColumn(name, exact.cast("double"))
 
 
 def sort_rows(df: DataFrame, order: OrderSpec) -> DataFrame:
