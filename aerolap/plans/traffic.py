@@ -389,7 +389,7 @@ WITH c AS (SELECT s.state_abbr AS state, o.Year AS year, count(*) AS flights, av
            FROM ontime o JOIN us_states s ON s.state_name = o.OriginStateName AND s.contiguous
            GROUP BY 1, 2)
 SELECT state, year, CAST(flights AS BIGINT) AS flights, avg_delay,
-       avg(avg_delay) OVER (PARTITION BY state) AS series_mean
+       round(avg(avg_delay) OVER (PARTITION BY state), 9) AS series_mean
 FROM c
 """
 
