@@ -76,9 +76,3 @@ def min_max_scale(x: Column | str, lo: Column | str, hi: Column | str,
 def count_if(pred: Column) -> Column:
     """Number of rows where ``pred`` is true (NULL counts as false); 0 for no rows."""
     return F.count(F.when(pred, F.lit(1)))
-
-
-def mean_of(c: Column | str) -> Column:
-    """Mean of the non-NULL values as sum / count, NULL when there are none."""
-    c = col_(c).cast("double")
-    return F.try_divide(F.sum(c), F.count(c).cast("double"))

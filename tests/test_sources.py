@@ -137,3 +137,22 @@ def test_check_columns(spark, sf001):
     missing = [r for r in report if r.column_name == "Cancelled"][0]
     assert (missing.present, missing.data_type, missing.usable, missing.null_rows) == (
         False, None, False, None)
+
+
+def _write_table_as_files(lines_table, root):
+    """Write each file of a (file_name, line_no, line) table under ``root``."""
+    by_file = {}
+    for r in lines_table.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, rows in by_file.items():
+        write(os.path.join(root, name), "\n".join(line for _, line in sorted(rows)))
+
+
+def test_table_and_file_readers_agree(spark, tmp_path, sf001):
+    lines = tables.extract_lines(spark, sf001)
+    _write_table_as_files(lines, str(tmp_path))
+    from_files = extract.read_extract_files(spark, str(tmp_path))
+    from_table = extract.classify_lines(extract.flight_lines(extract.lines_with_header(lines)))
+    assert from_files.drop("_texts").exceptAll(from_table.drop("_texts")).count() == 0
+    assert from_table.drop("_texts").exceptAll(from_files.drop("_texts")).count() == 0
+    assert from_files.count() > 0

@@ -55,3 +55,27 @@ def test_stream_dedup_equals_batch_dedup(spark, odd, tmp_path):
     want = maintenance.dedup_rows(tables.ontime(spark, odd))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_extract_stream_equals_batch_reader(spark, tmp_path):
+    from aerolap.sources import extract
+    from tests.test_sources import GOOD, HEADER, write
+
+    built = tmp_path / "built"
+    # Made-up extract files: good lines, a truncated one, a repeated header, a bad number.
+    write(str(built / "a.csv"), "\n".join([HEADER, GOOD, GOOD[:50], ""]))
+    write(str(built / "archive" / "b.csv"), "\n".join([HEADER, HEADER, GOOD.replace("10.00", "NA")]))
+    write(str(built / "c.CSV"), "\n".join([HEADER, GOOD, GOOD]))
+    land, table, quar, ckpt = (str(tmp_path / n) for n in ("land", "t", "q", "c"))
+    os.makedirs(land)
+    for name in ("a.csv", "archive/b.csv", "c.CSV"):
+        os.makedirs(os.path.dirname(os.path.join(land, name)), exist_ok=True)
+        shutil.copyfile(str(built / name), os.path.join(land, name))
+        q = stream.start_extract_ingest(spark, land, table, quar, ckpt)
+        q.awaitTermination()
+    typed = stream.read_extract_ingest(spark, table)
+    batch = extract.read_extract_typed(spark, str(built))
+    assert normalize(typed.select(*batch.columns).collect()) == normalize(batch.collect())
+    rejected = stream.read_extract_quarantine(spark, quar)
+    want = extract.extract_quarantine(spark, str(built))
+    assert normalize(rejected.select(*want.columns).collect()) == normalize(want.collect())
