@@ -138,12 +138,17 @@ def merge_into_table(spark: SparkSession, table_path: str, delivered: DataFrame,
                      partition_by: list[str] | None = None) -> DataFrame:
     """Append the delivered rows the table does not hold yet; a rerun inserts nothing.
 
-    The rows to insert are first written to a staging table in the shared
-    scratch folder (so the decision is computed once, from the table as it was),
-    then appended in one committed job.  A failure before that commit leaves
-    the table unchanged.  Returns one row: existing_rows, inserted_rows,
-    skipped_rows (delivered rows not added: already present or repeated).
+    The delivery is first staged once in the shared scratch folder (parsing an
+    extract is not repeated for each count and join), the rows to insert are
+    written to a second staging table (so the decision is computed once, from
+    the table as it was), and those are appended in one committed job.  A
+    failure before that commit leaves the table unchanged.  Returns one row:
+    existing_rows, inserted_rows, skipped_rows (delivered rows not added: already
+    present or repeated).
     """
+    staged = scratch_path(spark, "merge-delivery")
+    write_parquet(delivered, staged)
+    delivered = spark.read.parquet(staged)
     existing = spark.read.parquet(table_path)
     existing_rows = existing.count()
     delivered_rows = delivered.count()
