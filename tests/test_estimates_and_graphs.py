@@ -99,7 +99,11 @@ def graph_facts(spark):
 
 
 def test_pagerank_matches_power_iteration(spark):
+    before = (spark.conf.get("spark.sql.adaptive.enabled"),
+              spark.conf.get("spark.sql.shuffle.partitions"))
     got = {r.airport_id: r.pagerank for r in network.route_pagerank(graph_facts(spark)).collect()}
+    assert (spark.conf.get("spark.sql.adaptive.enabled"),
+            spark.conf.get("spark.sql.shuffle.partitions")) == before
     nodes = sorted({x for e in EDGES for x in e} | {10})
     assert sorted(got) == nodes
     idx = {v: i for i, v in enumerate(nodes)}
