@@ -18,6 +18,10 @@ from aerolap.operators.ranking import asc_last
 
 KNOWN_CODES = tuple("ABCD")
 
+# The natural key of a scheduled flight.
+FLIGHT_KEY = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline",
+              "OriginAirportID"]
+
 
 def _codes(lookup: DataFrame, name: str) -> DataFrame:
     """Distinct codes of a lookup, broadcast: their number is fixed by the code system."""
@@ -33,34 +37,60 @@ def _row_copies(flights: DataFrame) -> DataFrame:
     return flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def _rows_of_repeated_keys(flights: DataFrame) -> DataFrame:
+    """The rows whose natural flight key is held by more than one row.
+
+    Exact copies share every column, so they share the key: only these rows can
+    be repeats.  Counting keys shuffles four narrow columns; the full-width
+    grouping of ``_row_copies`` then runs on the repeated keys' rows alone, not
+    on the whole table.  The semi join is null-safe, and adaptive execution
+    broadcasts the repeated keys when their measured size is small.
+    """
+    repeated = (flights.groupBy(*FLIGHT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1)
+                .select(*[F.col(c).alias("_k_" + c) for c in FLIGHT_KEY]))
+    match = None
+    for c in FLIGHT_KEY:
+        term = F.col(c).eqNullSafe(F.col("_k_" + c))
+        match = term if match is None else match & term
+    return flights.join(repeated, match, "left_semi")
+
+
 def ontime_quality_by_year(flights: DataFrame, airports: DataFrame,
                            carriers: DataFrame) -> DataFrame:
-    """Per year: rows, repeated rows, NULL flags, stray or unknown codes and ids."""
-    copies = _row_copies(flights)
+    """Per year: rows, repeated rows, NULL flags, stray or unknown codes and ids.
+
+    The per-row conditions are one conditional aggregate over the facts, with
+    the lookups joined map-side by broadcast.  Repeated rows (rows minus
+    distinct rows) are counted among the rows of repeated natural keys only.
+    """
     ap_o, ap_d, cr = _codes(airports, "_o"), _codes(airports, "_d"), _codes(carriers, "_c")
-    tagged = (copies.join(ap_o, copies["OriginAirportID"] == ap_o["_o"], "left")
-              .join(ap_d, copies["DestAirportID"] == ap_d["_d"], "left")
-              .join(cr, copies["Reporting_Airline"] == cr["_c"], "left"))
-    n = F.col("_copies")
+    tagged = (flights.join(ap_o, flights["OriginAirportID"] == ap_o["_o"], "left")
+              .join(ap_d, flights["DestAirportID"] == ap_d["_d"], "left")
+              .join(cr, flights["Reporting_Airline"] == cr["_c"], "left"))
     code = F.col("CancellationCode")
     cancelled = F.col("Cancelled")
-
-    def rows_where(pred):
-        return F.coalesce(F.sum(F.when(pred, n)), F.lit(0)).cast("long")
-
-    return tagged.groupBy(F.col("Year").alias("year")).agg(
-        F.sum(n).cast("long").alias("rows"),
-        (F.sum(n) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        rows_where(F.col("DepDelay").isNull()).alias("null_delay"),
-        rows_where(cancelled.isNull()).alias("null_cancelled"),
-        rows_where((cancelled == 1) & code.isNull()).alias("cancelled_no_code"),
-        rows_where(code.isNotNull() & (cancelled.isNull() | (cancelled != 1))).alias(
+    conditions = tagged.groupBy(F.col("Year").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(F.col("DepDelay").isNull()).alias("null_delay"),
+        count_if(cancelled.isNull()).alias("null_cancelled"),
+        count_if((cancelled == 1) & code.isNull()).alias("cancelled_no_code"),
+        count_if(code.isNotNull() & (cancelled.isNull() | (cancelled != 1))).alias(
             "code_not_cancelled"),
-        rows_where(code.isNotNull() & ~code.isin(*KNOWN_CODES)).alias("unknown_code"),
-        rows_where(F.col("OriginStateName").isNull()).alias("null_origin_state"),
-        rows_where(F.col("_o").isNull() | F.col("_d").isNull()).alias("unknown_airport"),
-        rows_where(F.col("_c").isNull()).alias("unknown_carrier"),
+        count_if(code.isNotNull() & ~code.isin(*KNOWN_CODES)).alias("unknown_code"),
+        count_if(F.col("OriginStateName").isNull()).alias("null_origin_state"),
+        count_if(F.col("_o").isNull() | F.col("_d").isNull()).alias("unknown_airport"),
+        count_if(F.col("_c").isNull()).alias("unknown_carrier"),
     )
+    repeats = (_row_copies(_rows_of_repeated_keys(flights))
+               .groupBy(F.col("Year").alias("year"))
+               .agg(F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows")))
+    joined = conditions.join(repeats, conditions["year"].eqNullSafe(repeats["year"]), "left")
+    return joined.select(
+        conditions["year"], "rows",
+        F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("long").alias("repeated_rows"),
+        "null_delay", "null_cancelled", "cancelled_no_code", "code_not_cancelled",
+        "unknown_code", "null_origin_state", "unknown_airport", "unknown_carrier")
 
 
 ONTIME_QUALITY_BY_YEAR_SQL = """
@@ -163,13 +193,11 @@ SELECT airport_id, city, CAST(rows AS BIGINT) AS rows, CAST(variants AS BIGINT)
 FROM v WHERE variants >= 2
 """
 
-FLIGHT_KEY = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline",
-              "OriginAirportID"]
 
 
 def duplicate_flight_keys(flights: DataFrame) -> DataFrame:
     """Natural keys (date, carrier, flight number, origin) held by two or more rows."""
-    copies = _row_copies(flights)
+    copies = _row_copies(_rows_of_repeated_keys(flights))
     per_key = copies.groupBy(*FLIGHT_KEY).agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"))
