@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from aerolap.functions.expressions import cancellation_reason, count_if
 from aerolap.operators.filters import cancelled_predicate
 from aerolap.operators.joins import with_continental_flag, with_region
+from aerolap.operators.keys import FLIGHT_KEY, row_copies, rows_of_repeated_keys
 from aerolap.operators.metrics import capacity_bounds, delay_bounds
 from aerolap.operators.ranking import asc_last
 
 KNOWN_CODES = tuple("ABCD")
 
-# The natural key of a scheduled flight.
-FLIGHT_KEY = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline",
-              "OriginAirportID"]
 
 
 def _codes(lookup: DataFrame, name: str) -> DataFrame:
@@ -28,34 +26,6 @@ def _codes(lookup: DataFrame, name: str) -> DataFrame:
     return F.broadcast(lookup.select(F.col("Code").alias(name)).distinct())
 
 
-def _row_copies(flights: DataFrame) -> DataFrame:
-    """One row per distinct fact row with its number of copies (NULL equals NULL).
-
-    Grouping by every column combines copies map-side, so a row re-delivered
-    many times costs one partial row per task before the shuffle.
-    """
-    return flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-
-def _rows_of_repeated_keys(flights: DataFrame) -> DataFrame:
-    """The rows whose natural flight key is held by more than one row.
-
-    Exact copies share every column, so they share the key: only these rows can
-    be repeats.  Counting keys shuffles four narrow columns; the full-width
-    grouping of ``_row_copies`` then runs on the repeated keys' rows alone, not
-    on the whole table.  The semi join is null-safe, and adaptive execution
-    broadcasts the repeated keys when their measured size is small.
-    """
-    repeated = (flights.groupBy(*FLIGHT_KEY).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1)
-                .select(*[F.col(c).alias("_k_" + c) for c in FLIGHT_KEY]))
-    match = None
-    for c in FLIGHT_KEY:
-        term = F.col(c).eqNullSafe(F.col("_k_" + c))
-        match = term if match is None else match & term
-    return flights.join(repeated, match, "left_semi")
-
-
 def ontime_quality_by_year(flights: DataFrame, airports: DataFrame,
                            carriers: DataFrame) -> DataFrame:
     """Per year: rows, repeated rows, NULL flags, stray or unknown codes and ids.
@@ -82,7 +52,7 @@ def ontime_quality_by_year(flights: DataFrame, airports: DataFrame,
         count_if(F.col("_o").isNull() | F.col("_d").isNull()).alias("unknown_airport"),
         count_if(F.col("_c").isNull()).alias("unknown_carrier"),
     )
-    repeats = (_row_copies(_rows_of_repeated_keys(flights))
+    repeats = (row_copies(rows_of_repeated_keys(flights))
                .groupBy(F.col("Year").alias("year"))
                .agg(F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows")))
     joined = conditions.join(repeats, conditions["year"].eqNullSafe(repeats["year"]), "left")
@@ -197,7 +167,7 @@ FROM v WHERE variants >= 2
 
 def duplicate_flight_keys(flights: DataFrame) -> DataFrame:
     """Natural keys (date, carrier, flight number, origin) held by two or more rows."""
-    copies = _row_copies(_rows_of_repeated_keys(flights))
+    copies = row_copies(rows_of_repeated_keys(flights))
     per_key = copies.groupBy(*FLIGHT_KEY).agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolap.operators.keys import FLIGHT_KEY, rows_of_repeated_keys, rows_of_unique_keys
 from aerolap.schema import ONTIME_COLUMN_NAMES, REQUIRED_COLUMNS
 from aerolap.session import path_exists, scratch_path
 from aerolap.sources.tables import write_parquet
@@ -95,10 +96,15 @@ def write_ontime_by_year(flights: DataFrame, target: str) -> DataFrame:
 def dedup_rows(flights: DataFrame) -> DataFrame:
     """One row per distinct row (every column equal, NULL equal to NULL).
 
-    Planned as an aggregate on all columns: copies combine map-side, so even a
-    row repeated a very large number of times moves once per task.
+    Rows whose natural flight key no other row holds are distinct already and
+    pass through; only the rows of repeated keys are compared on every column
+    (an aggregate on all columns, whose copies combine map-side).  Without the
+    key columns, the whole frame is de-duplicated that way.
     """
-    return flights.dropDuplicates()
+    if not all(c in flights.columns for c in FLIGHT_KEY):
+        return flights.dropDuplicates()
+    repeated = rows_of_repeated_keys(flights).dropDuplicates()
+    return rows_of_unique_keys(flights).unionByName(repeated)
 
 
 def dedup_ontime_rows(flights: DataFrame, target: str) -> DataFrame:

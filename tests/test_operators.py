@@ -146,3 +146,18 @@ def test_parquet_round_trip(spark, tmp_path, sf001):
     tables.write_parquet(df, str(tmp_path / "x"))
     back = tables.read_parquet(spark, str(tmp_path / "x"))
     assert back.schema == df.schema and back.count() == df.count()
+
+
+def test_repeated_keys_and_copies(spark):
+    from aerolap.operators import keys
+    base = {"FlightDate": None, "Reporting_Airline": "AA", "Flight_Number_Reporting_Airline": 1,
+            "OriginAirportID": 5}
+    df = facts(spark, [dict(base, DepDelay=1.0), dict(base, DepDelay=1.0),
+                       dict(base, DepDelay=2.0), dict(base, Reporting_Airline="BB")])
+    assert keys.rows_of_repeated_keys(df).count() == 3      # NULL dates match each other
+    assert keys.rows_of_unique_keys(df).count() == 1
+    copies = rows(keys.row_copies(keys.rows_of_repeated_keys(df)), "DepDelay", "_copies")
+    assert copies == [(1.0, 2), (2.0, 1)]
+    from aerolap.sources.maintenance import dedup_rows
+    assert dedup_rows(df).count() == 3
+    assert dedup_rows(df.drop("FlightDate")).count() == 3
