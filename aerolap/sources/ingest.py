@@ -25,6 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolap.session import build_session, path_exists
 from aerolap.sources.tables import read_csv, write_parquet
@@ -73,13 +74,15 @@ def plan_ingest(spark: SparkSession, sources: Sequence[str], target: str) -> lis
 
 
 def ingest_csv_dirs(spark: SparkSession, sources: Sequence[str], target: str,
-                    parallel_files: int = 4) -> DataFrame:
+                    parallel_files: int = 4, schema: T.StructType | None = None) -> DataFrame:
     """Convert each CSV file of the sources to its own Parquet dataset under ``target``.
 
     Files are independent, so up to ``parallel_files`` conversions run as
-    concurrent Spark jobs.  Returns one row per dataset: ``dataset`` (path
-    relative to the target) and ``row_count`` (records written, counted from the
-    written dataset).
+    concurrent Spark jobs.  Column types are inferred from each file's text,
+    which costs a full extra pass over it; pass ``schema`` when every file has
+    the same known layout to read each file once.  Returns one row per dataset:
+    ``dataset`` (path relative to the target) and ``row_count`` (records
+    written, counted from the written dataset).
     """
     target = target.rstrip("/")
     plan = plan_ingest(spark, sources, target)
@@ -89,7 +92,7 @@ def ingest_csv_dirs(spark: SparkSession, sources: Sequence[str], target: str,
 
     def convert(item: tuple[str, str]) -> None:
         src, ds = item
-        write_parquet(read_csv(spark, src), f"{target}/{ds}", mode="errorifexists")
+        write_parquet(read_csv(spark, src, schema), f"{target}/{ds}", mode="errorifexists")
 
     with ThreadPoolExecutor(max_workers=max(1, int(parallel_files))) as pool:
         for done in [pool.submit(convert, item) for item in plan]:
