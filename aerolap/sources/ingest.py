@@ -74,7 +74,7 @@ def plan_ingest(spark: SparkSession, sources: Sequence[str], target: str) -> lis
 
 
 def ingest_csv_dirs(spark: SparkSession, sources: Sequence[str], target: str,
-                    parallel_files: int = 4, schema: T.StructType | None = None) -> DataFrame:
+                    parallel_files: int = 4, schema: T.StructType | str | None = None) -> DataFrame:
     """Convert each CSV file of the sources to its own Parquet dataset under ``target``.
 
     Files are independent, so up to ``parallel_files`` conversions run as

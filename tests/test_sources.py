@@ -156,3 +156,14 @@ def test_table_and_file_readers_agree(spark, tmp_path, sf001):
     assert from_files.drop("_texts").exceptAll(from_table.drop("_texts")).count() == 0
     assert from_table.drop("_texts").exceptAll(from_files.drop("_texts")).count() == 0
     assert from_files.count() > 0
+
+
+def test_ingest_with_declared_schema(spark, tmp_path):
+    src = tmp_path / "src"
+    write(str(src / "a.csv"), '"k","v"\n1,"x"\n2,\n')
+    target = str(tmp_path / "out")
+    got = ingest.ingest_csv_dirs(spark, [str(src)], target, schema="k long, v string").collect()
+    assert [(r.dataset, r.row_count) for r in got] == [("a.parquet", 2)]
+    back = spark.read.parquet(target + "/a.parquet")
+    assert back.dtypes == [("k", "bigint"), ("v", "string")]
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "x"), (2, None)]
