@@ -103,6 +103,8 @@ region_cancellation_trend = _regional(regional.region_cancellation_trend, "year"
 region_capacity_trend = _regional(regional.region_capacity_trend, "region", "year")
 region_yearly_inefficiency = _regional(regional.region_yearly_inefficiency, "year",
                                        "overall_rank")
+state_yearly_inefficiency = _regional(regional.state_yearly_inefficiency, "year",
+                                      "overall_rank")
 region_best_worst_share = _regional(regional.region_best_worst_share, "standing",
                                     "years desc", "region")
 

@@ -18,6 +18,7 @@ PLAIN_JOBS = [
     jobs.region_inefficiency, jobs.region_inefficiency_by_state, jobs.state_inefficiency,
     jobs.region_delay_trend, jobs.region_cancellation_trend, jobs.region_capacity_trend,
     jobs.region_yearly_inefficiency, jobs.region_best_worst_share, jobs.ontime_quality_by_year,
+    jobs.state_yearly_inefficiency, jobs.airport_inefficiency_by_year, jobs.route_punctuality_trend,
     jobs.unknown_airport_codes, jobs.duplicate_flight_keys, jobs.hub_concentration,
     jobs.flight_regions, jobs.route_delay_stats, jobs.carrier_airport_share,
     jobs.airport_rank_change, jobs.delay_rollup, jobs.longest_delays_per_year,
