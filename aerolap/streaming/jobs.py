@@ -24,7 +24,8 @@ from aerolap.functions.expressions import count_if, penalty_score
 from aerolap.operators.filters import cancelled_predicate, departure_status_predicate
 from aerolap.schema import ONTIME_COLUMN_NAMES, ONTIME_SCHEMA
 from aerolap.sources import extract
-from aerolap.streaming.upsert import read_latest, versioned_upsert
+from aerolap.streaming.upsert import (
+    bucketed_upsert, read_latest, read_upserted, versioned_upsert)
 
 
 def fact_stream(spark: SparkSession, source: str,
@@ -98,8 +99,13 @@ def _with_avg(batch: DataFrame) -> DataFrame:
 
 
 def start_airport_daily_status(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each changed (origin airport, day) with its running figures into ``table``."""
+                               trigger: dict | None = None, buckets: int = 16) -> StreamingQuery:
+    """Upsert each changed (origin airport, day) with its running figures into ``table``.
+
+    The table holds one row per airport and day, bucketed by key; each batch
+    rewrites only the buckets it changed (see ``bucketed_upsert``).  Its
+    staging copies go under ``<checkpoint>/upsert-staging``.
+    """
     counts = fact_stream(spark, source).groupBy(
         F.col("OriginAirportID").alias("airport_id"), F.col("FlightDate").alias("flight_date")).agg(
         F.count(F.lit(1)).alias("flights"),
@@ -107,12 +113,13 @@ def start_airport_daily_status(spark: SparkSession, source: str, table: str, che
         count_if(departure_status_predicate("late")).alias("late"),
         F.sum("DepDelay").alias("delay_sum"),
         F.count("DepDelay").alias("delay_count"))
-    return _start(counts, checkpoint, versioned_upsert(table, _with_avg), trigger,
-                  "airport_daily_status")
+    sink = bucketed_upsert(table, ["airport_id", "flight_date"],
+                           f"{checkpoint.rstrip('/')}/upsert-staging", buckets, _with_avg)
+    return _start(counts, checkpoint, sink, trigger, "airport_daily_status")
 
 
 def read_airport_daily_status(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["airport_id", "flight_date"], AIRPORT_DAILY_COLUMNS)
+    return read_upserted(spark, table, AIRPORT_DAILY_COLUMNS)
 
 
 # ---- de-duplication ----------------------------------------------------------------------

@@ -1,10 +1,12 @@
-"""An idempotent upsert sink for streaming aggregates, and its reader.
+"""Idempotent upsert sinks for streaming aggregates, and their readers.
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the current
 value of every key that changed.  ``versioned_upsert`` writes those rows to
 ``<table>/batch_id=<n>`` with overwrite, so a micro-batch replayed after a
 failure replaces its own output instead of adding to it.  ``read_latest``
 resolves the table to one row per key: the version from the highest batch.
+``bucketed_upsert`` instead keeps one row per key in place, rewriting only
+the hash buckets a batch changed.
 The state (running counts) lives in the query's checkpoint, so a restart
 resumes exactly where the last committed batch ended.
 """
@@ -16,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolap.session import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -38,3 +42,51 @@ def read_latest(spark: SparkSession, table: str, keys: Sequence[str],
         F.max_by(F.struct(*value_cols), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*[F.col(k) for k in keys], *[F.col("_v." + c).alias(c) for c in value_cols]
                          ).select(*columns)
+
+
+BUCKET_COLUMN = "bucket"
+
+
+def bucketed_upsert(table: str, keys: Sequence[str], staging: str, buckets: int = 16,
+                    finish: Callable[[DataFrame], DataFrame] | None = None
+                    ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function merging each batch's changed keys into ``table`` in place.
+
+    The table is partitioned by a hash bucket of the key.  For every batch the
+    buckets it touches are rebuilt: the rows of those buckets whose keys did not
+    change, plus the changed rows.  The rebuilt buckets are first written to
+    ``<staging>/batch_id=<n>`` and then replace their partitions of the table
+    with a dynamic partition overwrite, so untouched buckets are never
+    rewritten.  A replayed batch rebuilds the same buckets from whatever the
+    table holds and ends in the same state, so the sink is idempotent.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The batch is used three times below; keep it instead of recomputing it.
+        changed = (finish(batch) if finish else batch).withColumn(
+            BUCKET_COLUMN, F.pmod(F.hash(*keys), F.lit(int(buckets)))).persist()
+        try:
+            merged = changed
+            if path_exists(spark, table):
+                current = spark.read.parquet(table)
+                touched = F.broadcast(changed.select(BUCKET_COLUMN).distinct())
+                renamed = changed.select(*[F.col(k).alias("_new_" + k) for k in keys])
+                match = None
+                for k in keys:
+                    term = F.col(k).eqNullSafe(F.col("_new_" + k))
+                    match = term if match is None else match & term
+                kept = (current.join(touched, BUCKET_COLUMN, "left_semi")
+                        .join(renamed, match, "left_anti"))
+                merged = kept.unionByName(changed)
+            staged = f"{staging.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+            merged.write.mode("overwrite").parquet(staged)
+        finally:
+            changed.unpersist()
+        (spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(table))
+    return write
+
+
+def read_upserted(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
+    """The current rows of a bucketed upsert table."""
+    return spark.read.parquet(table).select(*columns)

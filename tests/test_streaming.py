@@ -79,3 +79,23 @@ def test_extract_stream_equals_batch_reader(spark, tmp_path):
     rejected = stream.read_extract_quarantine(spark, quar)
     want = extract.extract_quarantine(spark, str(built))
     assert normalize(rejected.select(*want.columns).collect()) == normalize(want.collect())
+
+
+def test_airport_day_upserts_keep_one_row_per_key(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    land, table, ckpt = str(tmp_path / "land"), str(tmp_path / "t"), str(tmp_path / "c")
+    _arrive(_pieces(spark, sf001, tmp_path), land,
+            lambda: stream.start_airport_daily_status(spark, land, table, ckpt, buckets=4),
+            replay_last=True)
+    got = stream.read_airport_daily_status(spark, table)
+    assert got.count() == got.select("airport_id", "flight_date").distinct().count()
+    flights = tables.ontime(spark, sf001)
+    want = flights.groupBy(F.col("OriginAirportID").alias("airport_id"),
+                           F.col("FlightDate").alias("flight_date")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("Cancelled") == 1, 1)).alias("cancelled"),
+        F.count(F.when(F.col("DepDelay") > 0, 1)).alias("late"),
+        F.sum("DepDelay").alias("delay_sum"), F.count("DepDelay").alias("delay_count"))
+    want = want.withColumn("avg_delay", F.col("delay_sum") / F.col("delay_count"))
+    assert normalize(got.collect()) == normalize(want.select(*got.columns).collect())
