@@ -167,3 +167,23 @@ def test_ingest_with_declared_schema(spark, tmp_path):
     back = spark.read.parquet(target + "/a.parquet")
     assert back.dtypes == [("k", "bigint"), ("v", "string")]
     assert sorted(tuple(r) for r in back.collect()) == [(1, "x"), (2, None)]
+
+
+def test_regional_report_writes_each_result_once(spark, tmp_path, odd):
+    from aerolap import jobs
+    from aerolap.plans import regional
+    from tests.conftest import normalize
+
+    target = str(tmp_path / "report")
+    counts = {r.result: r.rows for r in jobs.regional_report(spark, odd, target).collect()}
+    assert set(counts) == set(regional.REPORT_RESULTS)
+    flights, states = tables.ontime(spark, odd), tables.states(spark, odd)
+    for name in regional.REPORT_RESULTS:
+        written = spark.read.parquet(f"{target}/{name}")
+        alone = getattr(regional, name)(flights, states)
+        assert counts[name] == written.count()
+        assert normalize(written.select(*alone.columns).collect()) == normalize(alone.collect())
+    before = sorted(os.listdir(f"{target}/region_inefficiency"))
+    with pytest.raises(FileExistsError):
+        jobs.regional_report(spark, odd, target)
+    assert sorted(os.listdir(f"{target}/region_inefficiency")) == before
