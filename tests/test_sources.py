@@ -93,6 +93,10 @@ def test_write_by_year_round_trip(spark, tmp_path, sf001):
     back = spark.read.parquet(target).select(*flights.columns)
     assert back.exceptAll(flights).count() == 0 and flights.exceptAll(back).count() == 0
     assert os.path.isdir(os.path.join(target, "Year=1987"))
+    one_year = spark.read.parquet(target).where(F.col("Year") == 1999)
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Year" in plan and "(Year#" in plan
+    assert one_year.count() == counts.get(1999, 0)
     with pytest.raises(FileExistsError):
         maintenance.write_ontime_by_year(flights, target)
 
