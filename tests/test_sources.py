@@ -191,3 +191,16 @@ def test_regional_report_writes_each_result_once(spark, tmp_path, odd):
     with pytest.raises(FileExistsError):
         jobs.regional_report(spark, odd, target)
     assert sorted(os.listdir(f"{target}/region_inefficiency")) == before
+
+
+def test_failed_merge_leaves_table_unchanged(spark, tmp_path, sf001):
+    flights = tables.ontime(spark, sf001)
+    table = str(tmp_path / "table")
+    flights.write.parquet(table)
+    before = sorted(os.listdir(table))
+    # A delivery whose rows fail while being read, standing in for a broken run.
+    broken = flights.withColumn("Year", F.raise_error(F.lit("delivery unreadable")).cast("int"))
+    with pytest.raises(Exception):
+        maintenance.merge_into_table(spark, table, broken)
+    assert sorted(os.listdir(table)) == before
+    assert spark.read.parquet(table).count() == flights.count()
