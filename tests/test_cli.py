@@ -21,3 +21,16 @@ def test_every_job_is_available():
 def test_parameters_are_python_literals():
     got = cli.parse_params(["years=[2007, 2017]", "k=5", "states=Texas", "start=None"])
     assert got == {"years": [2007, 2017], "k": 5, "states": "Texas", "start": None}
+
+
+def test_ingest_command(tmp_path, capsys, spark):
+    import os
+
+    from aerolap.sources import ingest
+    src = tmp_path / "src"
+    os.makedirs(src / "Supp")
+    (src / "a.csv").write_text('"k","v"\n1,"x"\n')
+    (src / "Supp" / "b.csv").write_text('"k"\n1\n2\n')
+    assert ingest.main(["--target", str(tmp_path / "out"), str(src), str(src / "Supp")]) == 0
+    printed = capsys.readouterr().out.split("\n")
+    assert "a.parquet\t1" in printed and "Supp/b.parquet\t2" in printed
