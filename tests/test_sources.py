@@ -204,3 +204,12 @@ def test_failed_merge_leaves_table_unchanged(spark, tmp_path, sf001):
         maintenance.merge_into_table(spark, table, broken)
     assert sorted(os.listdir(table)) == before
     assert spark.read.parquet(table).count() == flights.count()
+
+
+def test_column_check_job_fails_the_run(spark, tmp_path, sf001):
+    from aerolap import jobs
+    folder = tmp_path / "data"
+    tables.ontime(spark, sf001).drop("OriginStateFips").write.parquet(str(folder / "ontime.parquet"))
+    with pytest.raises(ValueError, match="OriginStateFips"):
+        jobs.check_ontime_columns(spark, str(folder))
+    assert jobs.check_ontime_columns(spark, sf001).count() == 12
