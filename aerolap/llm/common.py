@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from itertools import chain
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -42,3 +45,54 @@ def running_total(df: DataFrame, keys: list[str], bucket: str, order: list[Colum
     joined = left.join(before, match)
     return joined.select(*[left[c] for c in df.columns],
                          (F.col("_before") + F.col("_within")).alias(name))
+
+
+class WordIds:
+    """Ids of word lists, through an encoder that sees each distinct word once.
+
+    Words are numbered as they appear and their ids kept in flat arrays.  At ``held``
+    distinct words the memory is cleared, so it stays bounded.
+    """
+
+    class _Numbers(dict):
+        def __init__(self):
+            super().__init__()
+            self.new: list = []
+
+        def __missing__(self, word):
+            number = self[word] = len(self)
+            self.new.append(word)
+            return number
+
+    def __init__(self, encode: Callable[[list], list], held: int = 1 << 20):
+        self.encode, self.held = encode, held
+        self._clear()
+
+    def _clear(self) -> None:
+        self.numbers = self._Numbers()
+        self.ids = np.empty(1 << 16, dtype=np.int32)
+        self.ends = np.zeros(1, dtype=np.int64)
+
+    def __call__(self, texts: list[list]) -> list[np.ndarray]:
+        """One array of ids per list of words."""
+        if len(self.numbers) > self.held:
+            self._clear()
+        number = self.numbers.__getitem__
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        words = np.fromiter(map(number, chain.from_iterable(texts)), np.int64, sizes.sum())
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
+        begins = self.ends[words]
+        counts = self.ends[words + 1] - begins
+        after = np.cumsum(counts)
+        ids = self.ids[np.repeat(begins - after + counts, counts) + np.arange(after[-1] if len(after) else 0)]
+        return np.split(ids, np.append(0, after)[np.cumsum(sizes)[:-1]])
+
+    def _learn(self, words: list) -> None:
+        coded = self.encode(words)
+        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))
+        while len(self.ids) < ends[-1]:
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.ids[self.ends[-1]:ends[-1]] = np.fromiter(chain.from_iterable(coded), np.int32)
+        self.ends = np.concatenate([self.ends, ends])

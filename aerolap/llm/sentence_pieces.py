@@ -22,7 +22,6 @@ import functools
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,13 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import read_table
+from aerolap.llm.common import WordIds, read_table
 from aerolap.session import stored
 
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 15
-#: Distinct words whose pieces a task remembers.
-WORDS_HELD = 1 << 20
 SPACE = "▁"
 #: No piece reaches over the end of these.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
@@ -82,7 +79,7 @@ class PieceModel:
         for text in self.ids:
             self.reach[text[0]] = max(self.reach.get(text[0], 0), len(text))
         self.fit: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known = WordIds(lambda words: [self.spell(self.trace(w, 0, -1, len(w))) for w in words])
 
     def _merge(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
         """Byte-pair encoding of a short text, and the two parts merged last."""
@@ -203,15 +200,9 @@ class PieceModel:
         return [i for p in pieces for i in
                 ([p] if p >= 0 else [self.bytes[b] for b in chr(-1 - p).encode("utf-8", "replace")])]
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a run of whole words (spaces already written as ``SPACE``)."""
-        words = _WORDS.findall(text)
-        known = self.known
-        if len(known) > WORDS_HELD:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self.spell(self.trace(word, 0, -1, len(word)))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of runs of whole words (spaces already written as ``SPACE``)."""
+        return self.known([_WORDS.findall(text) for text in texts])
 
     @functools.cached_property
     def _spelled(self) -> np.ndarray:
@@ -269,7 +260,7 @@ def _encode_short(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = [pieces.encode(marked(t)) for t in part["text"].to_pylist()]
+                ids = pieces.encode([marked(t) for t in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(ids)], ["doc_id", "ids"])
 
     return docs.mapInArrow(encode, "doc_id long, ids array<int>")
@@ -375,7 +366,7 @@ def encode_documents(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS
             ids = []
             for c in batch.to_pylist():
                 if c["from_over"] is None:
-                    ids.append(pieces.encode(c["text"]))
+                    ids += pieces.encode([c["text"]])
                     continue
                 path = pieces.trace(c["text"], c["start"] + c["from_over"], c["from_piece"],
                                     c["stop"] + c["to_over"], c["to_piece"])

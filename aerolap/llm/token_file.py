@@ -16,7 +16,6 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import read_table
+from aerolap.llm.common import WordIds, read_table
 from aerolap.session import scratch_path, stored
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+#: Ids on their way into the file.
+PACKED = "<u2"
 #: Tokens in a frame before it is closed, and tokens in a block.
 FRAME_TOKENS = 1 << 20
-BLOCK_TOKENS = 1 << 10
-#: Distinct words whose ids a task remembers.
-CACHED_WORDS = 1 << 20
+BLOCK_TOKENS = 1 << 9
 #: Frequencies add up to 2^SCALE; states stay in [2^31, 2^63) and shed 32 bits at a time.
 SCALE = 22
 _LOW = np.uint64(1 << 31)
@@ -43,27 +42,29 @@ class WordEncoder:
     """Ids of whole texts, encoded word by word.
 
     The tokenizer drops white space and never joins what it separates, so the ids of a
-    text are those of its words in turn.  Ids of words seen before come from memory.
+    text are those of its words in turn.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        tokenizer = Tokenizer.from_file(path)
+        if tokenizer.get_vocab_size() > 1 << 16:
+            raise ValueError("the tokenizer has more ids than 16 bits hold")
+        self.ids = WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(
+            words, add_special_tokens=False)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids per text."""
-        words = [re.split("[ \n\t]+", text) for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set(chain.from_iterable(words)))
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, e.ids) for w, e in zip(new, coded))
-        get = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(get, w)), dtype=np.uint32) for w in words]
+        return self.ids([self._words(text) for text in texts])
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        # str.split also splits at these four, which are not white space to the tokenizer.
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return re.split("[ \n\t]+", text)
+        return text.split()
 
 
 @functools.lru_cache(maxsize=1)
@@ -147,20 +148,21 @@ class RansCoder:
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """doc_id and ids (binary, little-endian unsigned 32-bit) of each document.
+    """doc_id and ids (binary, little-endian unsigned 16-bit) of each document.
 
-    ``end_id`` closes every document; a missing text is an empty one.
+    ``end_id`` closes every document; a missing text is an empty one.  Tokenizers with more
+    than 65,536 ids are refused.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
-        end = np.array([end_id], dtype="<u4")
+        end = np.array([end_id], dtype=PACKED)
         for batch in batches:
             for at in range(0, len(batch), 64):
                 part = batch.slice(at, 64)
                 ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([np.concatenate([i, end]).astype("<u4").tobytes()
+                    [part["doc_id"], pa.array([np.append(i.astype(PACKED), end).tobytes()
                                                for i in ids], pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -174,7 +176,7 @@ def count_tokens(tokens: DataFrame) -> np.ndarray:
         counts = np.zeros(1, dtype=np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                new = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                new = np.bincount(np.frombuffer(ids.as_buffer(), PACKED))
                 small, large = sorted((counts, new), key=len)
                 counts = large.copy()
                 counts[:len(small)] += small
@@ -219,7 +221,7 @@ def write_tokens(tokens: DataFrame, target: str, partitions: int | None = None)
         for batch in batches:
             for doc, data in zip(batch["doc_id"].to_pylist(), batch["ids"]):
                 docs.append(doc)
-                ids.append(np.frombuffer(data.as_buffer(), "<u4"))
+                ids.append(np.frombuffer(data.as_buffer(), PACKED))
                 size += len(ids[-1])
                 if size >= FRAME_TOKENS:
                     yield flush()
@@ -234,7 +236,7 @@ def write_tokens(tokens: DataFrame, target: str, partitions: int | None = None)
 
 
 def read_tokens(spark: SparkSession, target: str) -> DataFrame:
-    """doc_id, start and ids (binary, as written) of every document in ``target``.
+    """doc_id, start and ids (binary, little-endian unsigned 32-bit) of every document in ``target``.
 
     ``start`` counts the ids of all documents before it.  Frames are decoded in parallel.
     """
