@@ -140,6 +140,8 @@ class RansCoder:
             state = np.where(low, (state << np.uint64(32)) | words[next_word], state)
             next_word += low
             out[t] = ids
+        if (state != _LOW).any():
+            raise ValueError("a block of token ids is damaged")
         grid = np.ascontiguousarray(out.T)
         for row, expected in zip(grid, sums):
             if zlib.crc32(row.astype("<u4").tobytes()) != expected:
