@@ -38,11 +38,6 @@ def rows_of_repeated_keys(flights: DataFrame) -> DataFrame:
     return flights.join(repeated_keys(flights), _key_match(), "left_semi")
 
 
-def rows_of_unique_keys(flights: DataFrame) -> DataFrame:
-    """The rows whose natural key no other row holds (so none of them is a copy)."""
-    return flights.join(repeated_keys(flights), _key_match(), "left_anti")
-
-
 def row_copies(flights: DataFrame) -> DataFrame:
     """One row per distinct row with its number of copies (NULL equals NULL).
 

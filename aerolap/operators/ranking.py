@@ -52,17 +52,10 @@ def rank_within_year(df: DataFrame, order: OrderSpec, name: str,
 
 
 def series_mean(df: DataFrame, key: Sequence[str] | str, value: str,
-                name: str = "series_mean", digits: int = 9) -> DataFrame:
-    """Unweighted mean of ``value`` over each key's rows, NULL values skipped.
-
-    The values are summed as decimals and the mean is rounded to ``digits``
-    decimal places, so the reference line does not depend on the order in which
-    rows reach the window (floating-point addition is not associative) nor on
-    the engine that computes it.
-    """
+                name: str = "series_mean") -> DataFrame:
+    """Unweighted mean of ``value`` over each key's rows, NULL values skipped."""
     keys = [key] if isinstance(key, str) else list(key)
-    exact = F.avg(F.col(value).cast("decimal(38,18)")).over(Window.partitionBy(*keys))
-    return df.withColumn(name, F.round(exact.cast("double"), digits))
+    return df.withColumn(name, F.avg(value).over(Window.partitionBy(*keys)))
 
 
 def sort_rows(df: DataFrame, order: OrderSpec) -> DataFrame:

@@ -11,43 +11,18 @@ executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolap.operators.filters import cancelled_predicate
-from aerolap.session import checkpoint_dir
+from aerolap.operators.graphs import connected_components
+from aerolap.session import checkpoint_dir, stored
 
 DAMPING = 0.85
-ROWS_PER_PARTITION = 100_000
-
-
-@contextmanager
-def _round_settings(spark: SparkSession, rows: int):
-    """Execution settings for the rounds of an iterative job over ``rows`` small rows.
-
-    Each round works on one row per airport or route.  Adaptive re-planning of
-    every stage of every round costs more than it saves on such inputs, so the
-    rounds run without it, with one shuffle partition per ``ROWS_PER_PARTITION``
-    rows.  The session's settings are restored afterwards.
-    """
-    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(max(1, min(current, -(-rows // ROWS_PER_PARTITION)))),
-    }
-    saved = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in saved.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+#: Rounds without a smaller change after which PageRank gives up with an error.
+STALLED_ROUNDS = 20
 
 
 def _operated(flights: DataFrame) -> DataFrame:
@@ -70,7 +45,7 @@ def route_edges(flights: DataFrame) -> DataFrame:
 
 
 def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float | None = None,
-                   max_rounds: int = 1000, checkpoint_every: int = 10,
+                   checkpoint_every: int = 10,
                    accuracy: float = 1e-8) -> DataFrame:
     """Weighted PageRank of the airports; dangling airports spread their rank evenly.
 
@@ -99,67 +74,56 @@ def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float | No
         return spark.createDataFrame([], "airport_id int, pagerank double")
     if tol is None:
         tol = accuracy * (1.0 - damping) / n * (1.0 - damping) / damping
-    with _round_settings(spark, n):
-        state = flagged.withColumn("pr", F.lit(1.0 / n))
-        dm = state.agg(F.sum(F.when(F.col("dangling"), F.col("pr")))).first()[0] or 0.0
-        held = None
-        for round_no in range(1, max_rounds + 1):
-            # Each airport's row joined to its out-links emits its own marker (with its
-            # current rank) and one share of rank per link; one grouped sum gives the
-            # next ranks and keeps the previous one beside it, so the change needs no
-            # second join.  The previous state is referenced once per round.
-            joined = state.join(links.withColumnRenamed("src", "id"), "id", "left")
-            parts = joined.select(F.explode(F.array(
-                F.struct(F.col("id").alias("node"), F.lit(0.0).alias("c"),
-                         F.col("dangling").alias("d"), F.col("pr").alias("prev")),
-                F.struct(F.col("dst").alias("node"), (F.col("pr") * F.col("p")).alias("c"),
-                         F.lit(None).cast("boolean").alias("d"),
-                         F.lit(None).cast("double").alias("prev")),
-            )).alias("x")).where(F.col("x.node").isNotNull())
-            teleport = (1.0 - damping) / n + damping * dm / n
-            nxt = parts.groupBy(F.col("x.node").alias("id")).agg(
-                F.max("x.d").alias("dangling"), F.sum("x.c").alias("in"),
-                F.max("x.prev").alias("prev")).select(
-                "id", "dangling", (F.lit(teleport) + F.lit(damping) * F.col("in")).alias("pr"),
-                "prev")
-            nxt = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.cache()
-            change, dm = nxt.agg(F.sum(F.abs(F.col("pr") - F.col("prev"))),
-                                 F.sum(F.when(F.col("dangling"), F.col("pr")))).first()
-            dm = dm or 0.0
-            if held is not None:
-                held.unpersist()
-            held = nxt
-            state = nxt.select("id", "dangling", "pr")
-            if change is None or change < tol:
-                break
+    state = flagged.withColumn("pr", F.lit(1.0 / n))
+    dm = state.agg(F.sum(F.when(F.col("dangling"), F.col("pr")))).first()[0] or 0.0
+    held = None
+    least, since = float("inf"), 0
+    for round_no in count(1):
+        # Each airport's row joined to its out-links emits its own marker (with its
+        # current rank) and one share of rank per link; one grouped sum gives the
+        # next ranks and keeps the previous one beside it, so the change needs no
+        # second join.  The previous state is referenced once per round.
+        joined = state.join(links.withColumnRenamed("src", "id"), "id", "left")
+        parts = joined.select(F.explode(F.array(
+            F.struct(F.col("id").alias("node"), F.lit(0.0).alias("c"),
+                     F.col("dangling").alias("d"), F.col("pr").alias("prev")),
+            F.struct(F.col("dst").alias("node"), (F.col("pr") * F.col("p")).alias("c"),
+                     F.lit(None).cast("boolean").alias("d"),
+                     F.lit(None).cast("double").alias("prev")),
+        )).alias("x")).where(F.col("x.node").isNotNull())
+        teleport = (1.0 - damping) / n + damping * dm / n
+        nxt = parts.groupBy(F.col("x.node").alias("id")).agg(
+            F.max("x.d").alias("dangling"), F.sum("x.c").alias("in"),
+            F.max("x.prev").alias("prev")).select(
+            "id", "dangling", (F.lit(teleport) + F.lit(damping) * F.col("in")).alias("pr"),
+            "prev")
+        nxt = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.cache()
+        change, dm = nxt.agg(F.sum(F.abs(F.col("pr") - F.col("prev"))),
+                             F.sum(F.when(F.col("dangling"), F.col("pr")))).first()
+        dm = dm or 0.0
+        if held is not None:
+            held.unpersist()
+        held = nxt
+        state = nxt.select("id", "dangling", "pr")
+        if change is None or change < tol:
+            break
+        # The change shrinks by the damping factor a round until only rounding is left.
+        least, since = (change, 0) if change < least else (least, since + 1)
+        if since >= STALLED_ROUNDS:
+            raise RuntimeError(f"ranks still change by {change} a round; tol={tol} is out of reach")
     return state.select(F.col("id").cast("int").alias("airport_id"), F.col("pr").alias("pagerank"))
 
 
-def route_components(flights: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of the undirected route graph, labelled by their smallest id.
-
-    Minimum-label propagation: each round an airport takes the smallest label
-    among itself and its neighbours; it stops when no label changes.  Rounds
-    needed equal the graph's diameter (a handful for an airline network).
-    """
-    spark = flights.sparkSession
-    checkpoint_dir(spark)
-    e = route_edges(flights).where(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-                         ).distinct().checkpoint()
-    labels = route_nodes(flights).select("id", F.col("id").alias("label")).checkpoint()
-    with _round_settings(spark, labels.count()):
-        for _ in range(max_rounds):
-            offers = (undirected.join(labels.withColumnRenamed("id", "src"), "src")
-                      .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-            updated = (labels.join(offers, "id", "left")
-                       .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                               (F.col("offer") < F.col("label")).alias("_changed"))
-                       .checkpoint())
-            changed = updated.where(F.col("_changed")).limit(1).count()
-            labels = updated.select("id", "label")
-            if changed == 0:
-                break
+def route_components(flights: DataFrame) -> DataFrame:
+    """Connected components of the undirected route graph, labelled by their smallest id."""
+    ops = _operated(flights).select(F.col("OriginAirportID").alias("src"),
+                                    F.col("DestAirportID").alias("dst")).distinct()
+    routes = stored(ops, "routes")
+    nodes = routes.select(F.explode(F.array("src", "dst")).alias("id")).where(
+        F.col("id").isNotNull()).distinct()
+    roots = connected_components(routes.dropna())
+    labels = nodes.join(roots, nodes["id"] == roots["node"], "left").select(
+        "id", F.coalesce("root", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").cast("int").alias("airport_id"), F.col("label").cast("int").alias("component_id"),
@@ -173,8 +137,7 @@ def busiest_origin(flights: DataFrame) -> DataFrame:
     return per.orderBy(F.col("n").desc(), F.col("id").asc()).limit(1).select("id")
 
 
-def min_hops_from_hub(flights: DataFrame, source: int | None = None,
-                      max_rounds: int = 10000) -> DataFrame:
+def min_hops_from_hub(flights: DataFrame, source: int | None = None) -> DataFrame:
     """Fewest operated legs from ``source`` (default: the busiest origin) to each airport.
 
     Breadth-first search as joins: each round joins the frontier to the edge
@@ -190,16 +153,15 @@ def min_hops_from_hub(flights: DataFrame, source: int | None = None,
         start = spark.createDataFrame([(int(source),)], "id int")
     reached = start.select(F.col("id"), F.lit(0).alias("hops"),
                            F.lit(None).cast("int").alias("via")).checkpoint()
-    with _round_settings(spark, edges.count()):
-        frontier = reached
-        for level in range(1, max_rounds + 1):
-            step = (edges.join(frontier.select(F.col("id").alias("src")), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("via")))
-            new = (step.join(reached.select("id"), "id", "left_anti")
-                   .select("id", F.lit(level).alias("hops"), F.col("via").cast("int")).checkpoint())
-            if new.limit(1).count() == 0:
-                break
-            reached = reached.unionByName(new).checkpoint()
-            frontier = new
+    frontier = reached
+    for level in count(1):
+        step = (edges.join(frontier.select(F.col("id").alias("src")), "src")
+                .groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("via")))
+        new = (step.join(reached.select("id"), "id", "left_anti")
+               .select("id", F.lit(level).alias("hops"), F.col("via").cast("int")).checkpoint())
+        if new.limit(1).count() == 0:
+            break
+        reached = reached.unionByName(new).checkpoint()
+        frontier = new
     return reached.select(F.col("id").cast("int").alias("airport_id"),
                           F.col("hops").cast("int"), F.col("via").cast("int"))

@@ -107,9 +107,7 @@ def local_os_path(path: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop-compatible file system."""
-    if is_local_path(path) and not path.startswith("file:"):
-        return os.path.exists(path)
+    """Whether ``path`` exists where Spark itself would look for it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -70,6 +70,10 @@ def plan_ingest(spark: SparkSession, sources: Sequence[str], target: str) -> lis
             ds = dataset_name(name)
             if ds is not None:
                 plan.append((f"{source.rstrip('/')}/{name}", posixpath.join(rel, ds)))
+    by_target: dict[str, str] = {}
+    for file, dataset in plan:
+        if by_target.setdefault(dataset, file) != file:
+            raise ValueError(f"{by_target[dataset]} and {file} would both become {dataset}")
     return plan
 
 

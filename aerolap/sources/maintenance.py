@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolap.operators.keys import FLIGHT_KEY, rows_of_repeated_keys, rows_of_unique_keys
 from aerolap.schema import ONTIME_COLUMN_NAMES, REQUIRED_COLUMNS
 from aerolap.session import path_exists, scratch_path
 from aerolap.sources.tables import write_parquet
@@ -96,15 +95,9 @@ def write_ontime_by_year(flights: DataFrame, target: str) -> DataFrame:
 def dedup_rows(flights: DataFrame) -> DataFrame:
     """One row per distinct row (every column equal, NULL equal to NULL).
 
-    Rows whose natural flight key no other row holds are distinct already and
-    pass through; only the rows of repeated keys are compared on every column
-    (an aggregate on all columns, whose copies combine map-side).  Without the
-    key columns, the whole frame is de-duplicated that way.
+    One scan and one shuffle; copies within a task combine before it.
     """
-    if not all(c in flights.columns for c in FLIGHT_KEY):
-        return flights.dropDuplicates()
-    repeated = rows_of_repeated_keys(flights).dropDuplicates()
-    return rows_of_unique_keys(flights).unionByName(repeated)
+    return flights.dropDuplicates()
 
 
 def dedup_ontime_rows(flights: DataFrame, target: str) -> DataFrame:
@@ -126,10 +119,8 @@ def new_rows_to_insert(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     """Distinct delivered rows that match no existing row (all columns, NULL equal NULL).
 
     Only existing rows on the delivered flight dates can match, so the table is
-    first cut to those (year, date) pairs with a broadcast semi join: the pairs
-    are bounded by the calendar (a few hundred per year of data), the join runs
-    in the scan's stage, Year partitions outside the delivery are pruned, and only
-    the rows of the delivered days reach the shuffle of the anti join.
+    first cut to those (year, date) pairs with a semi join, and only the rows of
+    the delivered days reach the anti join.
     """
     columns = list(ONTIME_COLUMN_NAMES)
     fresh = delivered.select(*columns).dropDuplicates()

@@ -57,10 +57,18 @@ def bucketed_upsert(table: str, keys: Sequence[str], staging: str, buckets: int
     change, plus the changed rows.  The rebuilt buckets are first written to
     ``<staging>/batch_id=<n>`` and then replace their partitions of the table
     with a dynamic partition overwrite, so untouched buckets are never
-    rewritten.  A replayed batch rebuilds the same buckets from whatever the
-    table holds and ends in the same state, so the sink is idempotent.
+    rewritten.  A crash can leave the table without some of those partitions, so
+    a replayed batch is taken from its staged copy where that is complete.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staged = f"{staging.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            stage(batch, staged)
+        (spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(table))
+
+    def stage(batch: DataFrame, staged: str) -> None:
         spark = batch.sparkSession
         # The batch is used three times below; keep it instead of recomputing it.
         changed = (finish(batch) if finish else batch).withColumn(
@@ -78,12 +86,10 @@ def bucketed_upsert(table: str, keys: Sequence[str], staging: str, buckets: int
                 kept = (current.join(touched, BUCKET_COLUMN, "left_semi")
                         .join(renamed, match, "left_anti"))
                 merged = kept.unionByName(changed)
-            staged = f"{staging.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
             merged.write.mode("overwrite").parquet(staged)
         finally:
             changed.unpersist()
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(table))
+
     return write
 
 

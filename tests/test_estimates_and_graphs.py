@@ -86,6 +86,25 @@ def test_sample_is_reproducible_and_proportional(spark, sf01):
         assert abs(k - 0.1 * total) <= 4 * math.sqrt(0.1 * total * 0.9) + 1
 
 
+def test_sample_does_not_depend_on_splits(spark, sf01):
+    whole = distributions.sample_flights_by_carrier(tables.ontime(spark, sf01), 0.1, seed=7).collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        split = distributions.sample_flights_by_carrier(tables.ontime(spark, sf01), 0.1, seed=7).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert collections.Counter(map(str, whole)) == collections.Counter(map(str, split))
+
+
+def test_long_chain_is_one_component_and_fully_reached(spark):
+    chain = spark.createDataFrame([(i, i + 1, 0.0) for i in range(1, 10)],
+                                  "OriginAirportID int, DestAirportID int, Cancelled double")
+    assert {r.component_id for r in network.route_components(chain).collect()} == {1}
+    hops = {r.airport_id: r.hops for r in network.min_hops_from_hub(chain, source=1).collect()}
+    assert hops == {i: i - 1 for i in range(1, 11)}
+
+
 # A made-up route network: a chain, a branch, a separate pair and a dangling airport.
 EDGES = [(1, 2), (2, 3), (3, 1), (1, 2), (3, 4), (5, 6), (6, 5), (2, 7), (7, 7)]
 

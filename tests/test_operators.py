@@ -155,7 +155,6 @@ def test_repeated_keys_and_copies(spark):
     df = facts(spark, [dict(base, DepDelay=1.0), dict(base, DepDelay=1.0),
                        dict(base, DepDelay=2.0), dict(base, Reporting_Airline="BB")])
     assert keys.rows_of_repeated_keys(df).count() == 3      # NULL dates match each other
-    assert keys.rows_of_unique_keys(df).count() == 1
     copies = rows(keys.row_copies(keys.rows_of_repeated_keys(df)), "DepDelay", "_copies")
     assert copies == [(1.0, 2), (2.0, 1)]
     from aerolap.sources.maintenance import dedup_rows

@@ -213,3 +213,13 @@ def test_column_check_job_fails_the_run(spark, tmp_path, sf001):
     with pytest.raises(ValueError, match="OriginStateFips"):
         jobs.check_ontime_columns(spark, str(folder))
     assert jobs.check_ontime_columns(spark, sf001).count() == 12
+
+
+def test_ingest_refuses_two_files_for_one_dataset(spark, tmp_path):
+    for folder in ("first", "x/s", "y/s"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "f.csv").write_text("a\n1\n")
+    sources = [str(tmp_path / f) for f in ("first", "x/s", "y/s")]
+    with pytest.raises(ValueError, match="would both become"):
+        ingest.ingest_csv_dirs(spark, sources, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

@@ -99,3 +99,20 @@ def test_airport_day_upserts_keep_one_row_per_key(spark, sf001, tmp_path):
         F.sum("DepDelay").alias("delay_sum"), F.count("DepDelay").alias("delay_count"))
     want = want.withColumn("avg_delay", F.col("delay_sum") / F.col("delay_count"))
     assert normalize(got.collect()) == normalize(want.select(*got.columns).collect())
+
+
+def test_replayed_batch_comes_from_its_staged_copy(spark, tmp_path):
+    """A crash between the two steps of an overwrite leaves the table without its buckets."""
+    from aerolap.streaming.upsert import bucketed_upsert, read_upserted
+
+    staging = str(tmp_path / "staging")
+    first = spark.createDataFrame([(i, 0) for i in range(20)], "k int, v int")
+    change = spark.createDataFrame([(3, 1), (30, 1)], "k int, v int")
+    write = bucketed_upsert(str(tmp_path / "table"), ["k"], staging, buckets=1)
+    write(first, 0)
+    write(change, 1)
+    emptied = str(tmp_path / "emptied")
+    bucketed_upsert(emptied, ["k"], staging, buckets=1)(change, 1)
+    want = {**{i: 0 for i in range(20)}, 3: 1, 30: 1}
+    for table in (str(tmp_path / "table"), emptied):
+        assert {r.k: r.v for r in read_upserted(spark, table, ["k", "v"]).collect()} == want
