@@ -51,7 +51,8 @@ class WordIds:
     """Ids of word lists, through an encoder that sees each distinct word once.
 
     Words are numbered as they appear and their ids kept in flat arrays.  At ``held``
-    distinct words the memory is cleared, so it stays bounded.
+    distinct words the memory is cleared, so it stays bounded.  ``encode`` takes a list of
+    words and returns all their ids in a row and the number of ids of each word.
     """
 
     class _Numbers(dict):
@@ -64,7 +65,8 @@ class WordIds:
             self.new.append(word)
             return number
 
-    def __init__(self, encode: Callable[[list], list], held: int = 1 << 20):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]],
+                 held: int = 1 << 20):
         self.encode, self.held = encode, held
         self._clear()
 
@@ -90,9 +92,15 @@ class WordIds:
         return np.split(ids, np.append(0, after)[np.cumsum(sizes)[:-1]])
 
     def _learn(self, words: list) -> None:
-        coded = self.encode(words)
-        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))
+        ids, sizes = self.encode(words)
+        ends = self.ends[-1] + np.cumsum(sizes)
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.ids[self.ends[-1]:ends[-1]] = np.fromiter(chain.from_iterable(coded), np.int32)
+        self.ids[self.ends[-1]:ends[-1]] = ids
         self.ends = np.concatenate([self.ends, ends])
+
+
+def in_a_row(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ``lists`` one after the other, and the length of each list."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum()), sizes

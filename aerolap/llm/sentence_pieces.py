@@ -29,11 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import WordIds, read_table
+from aerolap.llm.common import WordIds, in_a_row, read_table
 from aerolap.session import stored
 
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 15
+#: Distinct words, and pairs of pieces, that a Python worker remembers.
+WORDS_HELD = 1 << 18
+PAIRS_HELD = 1 << 18
 SPACE = "▁"
 #: No piece reaches over the end of these.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
@@ -79,7 +82,8 @@ class PieceModel:
         for text in self.ids:
             self.reach[text[0]] = max(self.reach.get(text[0], 0), len(text))
         self.fit: dict[tuple[int, int], bool] = {}
-        self.known = WordIds(lambda words: [self.spell(self.trace(w, 0, -1, len(w))) for w in words])
+        self.known = WordIds(lambda words: in_a_row(
+            [self.spell(self.trace(w, 0, -1, len(w))) for w in words]), WORDS_HELD)
 
     def _merge(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
         """Byte-pair encoding of a short text, and the two parts merged last."""
@@ -97,6 +101,8 @@ class PieceModel:
         """Whether ``a`` and ``b`` stay apart when their joined text is encoded."""
         known = self.fit.get((a, b))
         if known is None:
+            if len(self.fit) >= PAIRS_HELD:
+                self.fit.clear()
             known = self.fit[a, b] = a < 0 or b < 0 or self._stay_apart(a, b)
         return known
 
@@ -362,7 +368,7 @@ def encode_documents(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_model(model)
-        for batch in batches:
+        for batch in (b.slice(at, 16) for b in batches for at in range(0, len(b), 16)):
             ids = []
             for c in batch.to_pylist():
                 if c["from_over"] is None:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import WordIds, read_table
+from aerolap.llm.common import WordIds, in_a_row, read_table
 from aerolap.session import scratch_path, stored
 
 TOKENIZER = "word_bpe_49k.json"
@@ -39,32 +39,56 @@ _LOW = np.uint64(1 << 31)
 
 
 class WordEncoder:
-    """Ids of whole texts, encoded word by word.
+    """Ids of whole UTF-8 texts, encoded word by word.
 
-    The tokenizer drops white space and never joins what it separates, so the ids of a
-    text are those of its words in turn.
+    The tokenizer lower-cases, drops white space and never joins what it separates, so the
+    ids of a text are those of its lower-cased words in turn.  A mark after an ASCII letter
+    or digit at a word's end is a word of its own to the tokenizer, and so it is here:
+    fewer words differ.
     """
 
+    _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+    _LAST_MARK = re.compile(rb"[.,;:!?](?<=[a-z0-9].)(?=[ \n])")
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        if tokenizer.get_vocab_size() > 1 << 16:
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        if max(vocabulary.values()) >= 1 << 16:
             raise ValueError("the tokenizer has more ids than 16 bits hold")
-        self.ids = WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(
-            words, add_special_tokens=False)])
+        #: Ids that end a run of letters.
+        self.last = np.zeros(1 << 16, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.ids = WordIds(self._encode_words)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """One array of ids per text."""
-        return self.ids([self._words(text) for text in texts])
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        # str.split also splits at these four, which are not white space to the tokenizer.
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return re.split("[ \n\t]+", text)
-        return text.split()
+        return self.ids([self._LAST_MARK.sub(rb" \g<0>", text.translate(self._LOWER)).split()
+                         for text in texts])
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words`` in a row, and how many each has.
+
+        Words of letters only are encoded as one text; each ends where an id says so.  If
+        any id is missing there, every word is encoded by itself.
+        """
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+        row = np.array(self.tokenizer.encode(
+            " ".join(t for t, p in zip(texts, plain) if p), add_special_tokens=False).ids, dtype=np.int32)
+        ends = np.flatnonzero(self.last[row]) + 1
+        if len(ends) != plain.sum() or len(row) != (ends[-1] if len(ends) else 0):
+            plain[:], row, ends = False, row[:0], ends[:0]
+        other, other_sizes = in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(
+            [t for t, p in zip(texts, plain) if not p], add_special_tokens=False)])
+        sizes = np.empty(len(words), dtype=np.int64)
+        sizes[plain], sizes[~plain] = np.diff(ends, prepend=0), other_sizes
+        from_row = np.repeat(plain, sizes)
+        ids = np.empty(len(from_row), dtype=np.int32)
+        ids[from_row], ids[~from_row] = row, other
+        return ids, sizes
 
 
 @functools.lru_cache(maxsize=1)
@@ -162,7 +186,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame
         for batch in batches:
             for at in range(0, len(batch), 64):
                 part = batch.slice(at, 64)
-                ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
+                ids = encoder.encode(
+                    [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in part["text"]])
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([np.append(i.astype(PACKED), end).tobytes()
                                                for i in ids], pa.binary())], ["doc_id", "ids"])
