@@ -1,16 +1,8 @@
-"""Natural flight keys, repeated keys and exact row copies.
-
-Exact copies of a row share every column, so they share the natural flight key
-(date, carrier, flight number, origin).  Counting keys needs a shuffle of four
-narrow columns only; the expensive full-width comparison of rows is then
-needed just for the rows of keys held more than once.  The key joins are
-null-safe, and adaptive execution broadcasts the repeated keys when their
-measured size is small, so the bulk of the table is never shuffled.
-"""
+"""The natural flight key and exact row copies."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The natural key of a scheduled flight.
@@ -18,26 +10,6 @@ FLIGHT_KEY = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airlin
               "OriginAirportID"]
 
 
-def repeated_keys(flights: DataFrame) -> DataFrame:
-    """Natural keys held by more than one row, as ``_k_<column>`` columns."""
-    return (flights.groupBy(*FLIGHT_KEY).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
-            .select(*[F.col(c).alias("_k_" + c) for c in FLIGHT_KEY]))
-
-
-def _key_match() -> Column:
-    match = None
-    for c in FLIGHT_KEY:
-        term = F.col(c).eqNullSafe(F.col("_k_" + c))
-        match = term if match is None else match & term
-    return match
-
-
-def rows_of_repeated_keys(flights: DataFrame) -> DataFrame:
-    """The rows whose natural key is held by more than one row."""
-    return flights.join(repeated_keys(flights), _key_match(), "left_semi")
-
-
 def row_copies(flights: DataFrame) -> DataFrame:
     """One row per distinct row with its number of copies (NULL equals NULL).
 

@@ -1,8 +1,9 @@
 """The route network: PageRank, connected components and hop distances.
 
 The graph comes from operated flights (Cancelled = 0) with both airport ids.
-Its edge list is one aggregate over the facts (combined map-side, so its size
-is the number of routes, not flights).  The iterative algorithms then run as
+One aggregate over the facts gives the flights of every route (combined
+map-side, so its size is the number of routes, not flights); it is stored, and
+nodes, edges and the hub all come from it.  The iterative algorithms then run as
 Spark joins and aggregations over that edge list; the driver only loops and
 reads one convergence figure per round.  Every few rounds the current state is
 checkpointed to the shared checkpoint folder, which cuts the lineage so a lost
@@ -16,6 +17,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolap.functions.expressions import count_if
 from aerolap.operators.filters import cancelled_predicate
 from aerolap.operators.graphs import connected_components
 from aerolap.session import checkpoint_dir, stored
@@ -25,23 +27,22 @@ DAMPING = 0.85
 STALLED_ROUNDS = 20
 
 
-def _operated(flights: DataFrame) -> DataFrame:
-    return flights.where(cancelled_predicate(False))
+def route_counts(flights: DataFrame) -> DataFrame:
+    """All flights (n) and operated flights (w) from src to dst; the one scan of the facts."""
+    return stored(flights.groupBy(F.col("OriginAirportID").alias("src"),
+                                  F.col("DestAirportID").alias("dst")).agg(
+        F.count(F.lit(1)).alias("n"), count_if(cancelled_predicate(False)).alias("w")), "routes")
 
 
-def route_nodes(flights: DataFrame) -> DataFrame:
+def route_nodes(routes: DataFrame) -> DataFrame:
     """Airport ids seen as origin or destination of an operated flight."""
-    ops = _operated(flights)
-    ids = ops.select(F.explode(F.array("OriginAirportID", "DestAirportID")).alias("id"))
+    ids = routes.where("w > 0").select(F.explode(F.array("src", "dst")).alias("id"))
     return ids.where(F.col("id").isNotNull()).distinct()
 
 
-def route_edges(flights: DataFrame) -> DataFrame:
-    """Directed edges (src, dst) with weight = operated flights from src to dst."""
-    ops = _operated(flights).where(F.col("OriginAirportID").isNotNull()
-                                   & F.col("DestAirportID").isNotNull())
-    return ops.groupBy(F.col("OriginAirportID").alias("src"),
-                       F.col("DestAirportID").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+def route_edges(routes: DataFrame) -> DataFrame:
+    """Directed edges (src, dst) with weight w = operated flights from src to dst."""
+    return routes.where("w > 0").dropna(subset=["src", "dst"]).select("src", "dst", "w")
 
 
 def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float | None = None,
@@ -62,11 +63,12 @@ def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float | No
     """
     spark = flights.sparkSession
     checkpoint_dir(spark)
-    edges = route_edges(flights)
+    routes = route_counts(flights)
+    edges = route_edges(routes)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     links = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
              .checkpoint())
-    nodes = route_nodes(flights)
+    nodes = route_nodes(routes)
     flagged = (nodes.join(out, nodes["id"] == out["src"], "left")
                .select("id", F.col("src").isNull().alias("dangling")).checkpoint())
     n = flagged.count()
@@ -116,12 +118,9 @@ def route_pagerank(flights: DataFrame, damping: float = DAMPING, tol: float | No
 
 def route_components(flights: DataFrame) -> DataFrame:
     """Connected components of the undirected route graph, labelled by their smallest id."""
-    ops = _operated(flights).select(F.col("OriginAirportID").alias("src"),
-                                    F.col("DestAirportID").alias("dst")).distinct()
-    routes = stored(ops, "routes")
-    nodes = routes.select(F.explode(F.array("src", "dst")).alias("id")).where(
-        F.col("id").isNotNull()).distinct()
-    roots = connected_components(routes.dropna())
+    routes = route_counts(flights)
+    nodes = route_nodes(routes)
+    roots = connected_components(route_edges(routes).select("src", "dst"))
     labels = nodes.join(roots, nodes["id"] == roots["node"], "left").select(
         "id", F.coalesce("root", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -130,10 +129,10 @@ def route_components(flights: DataFrame) -> DataFrame:
         "component_size")
 
 
-def busiest_origin(flights: DataFrame) -> DataFrame:
-    """One row: the origin airport with most rows (any status), ties to the smaller id."""
-    per = flights.where(F.col("OriginAirportID").isNotNull()).groupBy(
-        F.col("OriginAirportID").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+def busiest_origin(routes: DataFrame) -> DataFrame:
+    """One row: the origin airport with most flights (any status), ties to the smaller id."""
+    per = routes.where(F.col("src").isNotNull()).groupBy(F.col("src").alias("id")).agg(
+        F.sum("n").alias("n"))
     return per.orderBy(F.col("n").desc(), F.col("id").asc()).limit(1).select("id")
 
 
@@ -146,9 +145,10 @@ def min_hops_from_hub(flights: DataFrame, source: int | None = None) -> DataFram
     """
     spark = flights.sparkSession
     checkpoint_dir(spark)
-    edges = route_edges(flights).select("src", "dst").checkpoint()
+    routes = route_counts(flights)
+    edges = route_edges(routes).select("src", "dst")
     if source is None:
-        start = busiest_origin(flights)
+        start = busiest_origin(routes)
     else:
         start = spark.createDataFrame([(int(source),)], "id int")
     reached = start.select(F.col("id"), F.lit(0).alias("hops"),

@@ -7,18 +7,17 @@ traffic skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolap.functions.expressions import cancellation_reason, count_if
+from aerolap.functions.expressions import CANCELLATION_REASONS, cancellation_reason, count_if
 from aerolap.operators.filters import cancelled_predicate
 from aerolap.operators.joins import with_continental_flag, with_region
-from aerolap.operators.keys import FLIGHT_KEY, row_copies, rows_of_repeated_keys
+from aerolap.operators.keys import FLIGHT_KEY, row_copies
 from aerolap.operators.metrics import capacity_bounds, delay_bounds
 from aerolap.operators.ranking import asc_last
 
-KNOWN_CODES = tuple("ABCD")
-
+KNOWN_CODES = tuple(CANCELLATION_REASONS)
 
 
 def _codes(lookup: DataFrame, name: str) -> DataFrame:
@@ -30,37 +29,34 @@ def ontime_quality_by_year(flights: DataFrame, airports: DataFrame,
                            carriers: DataFrame) -> DataFrame:
     """Per year: rows, repeated rows, NULL flags, stray or unknown codes and ids.
 
-    The per-row conditions are one conditional aggregate over the facts, with
-    the lookups joined map-side by broadcast.  Repeated rows (rows minus
-    distinct rows) are counted among the rows of repeated natural keys only.
+    Equal rows are counted first, copies combined before the shuffle; every figure is then
+    a sum of those counts, with the lookups joined map-side by broadcast.  The facts are
+    scanned once.
     """
     ap_o, ap_d, cr = _codes(airports, "_o"), _codes(airports, "_d"), _codes(carriers, "_c")
-    tagged = (flights.join(ap_o, flights["OriginAirportID"] == ap_o["_o"], "left")
-              .join(ap_d, flights["DestAirportID"] == ap_d["_d"], "left")
-              .join(cr, flights["Reporting_Airline"] == cr["_c"], "left"))
+    rows = row_copies(flights)
+    tagged = (rows.join(ap_o, rows["OriginAirportID"] == ap_o["_o"], "left")
+              .join(ap_d, rows["DestAirportID"] == ap_d["_d"], "left")
+              .join(cr, rows["Reporting_Airline"] == cr["_c"], "left"))
     code = F.col("CancellationCode")
     cancelled = F.col("Cancelled")
-    conditions = tagged.groupBy(F.col("Year").alias("year")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_if(F.col("DepDelay").isNull()).alias("null_delay"),
-        count_if(cancelled.isNull()).alias("null_cancelled"),
-        count_if((cancelled == 1) & code.isNull()).alias("cancelled_no_code"),
-        count_if(code.isNotNull() & (cancelled.isNull() | (cancelled != 1))).alias(
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_copies")).otherwise(0))
+
+    return tagged.groupBy(F.col("Year").alias("year")).agg(
+        F.sum("_copies").alias("rows"),
+        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        rows_where(F.col("DepDelay").isNull()).alias("null_delay"),
+        rows_where(cancelled.isNull()).alias("null_cancelled"),
+        rows_where((cancelled == 1) & code.isNull()).alias("cancelled_no_code"),
+        rows_where(code.isNotNull() & (cancelled.isNull() | (cancelled != 1))).alias(
             "code_not_cancelled"),
-        count_if(code.isNotNull() & ~code.isin(*KNOWN_CODES)).alias("unknown_code"),
-        count_if(F.col("OriginStateName").isNull()).alias("null_origin_state"),
-        count_if(F.col("_o").isNull() | F.col("_d").isNull()).alias("unknown_airport"),
-        count_if(F.col("_c").isNull()).alias("unknown_carrier"),
+        rows_where(code.isNotNull() & ~code.isin(*KNOWN_CODES)).alias("unknown_code"),
+        rows_where(F.col("OriginStateName").isNull()).alias("null_origin_state"),
+        rows_where(F.col("_o").isNull() | F.col("_d").isNull()).alias("unknown_airport"),
+        rows_where(F.col("_c").isNull()).alias("unknown_carrier"),
     )
-    repeats = (row_copies(rows_of_repeated_keys(flights))
-               .groupBy(F.col("Year").alias("year"))
-               .agg(F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows")))
-    joined = conditions.join(repeats, conditions["year"].eqNullSafe(repeats["year"]), "left")
-    return joined.select(
-        conditions["year"], "rows",
-        F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("long").alias("repeated_rows"),
-        "null_delay", "null_cancelled", "cancelled_no_code", "code_not_cancelled",
-        "unknown_code", "null_origin_state", "unknown_airport", "unknown_carrier")
 
 
 ONTIME_QUALITY_BY_YEAR_SQL = """
@@ -166,9 +162,11 @@ FROM v WHERE variants >= 2
 
 
 def duplicate_flight_keys(flights: DataFrame) -> DataFrame:
-    """Natural keys (date, carrier, flight number, origin) held by two or more rows."""
-    copies = row_copies(rows_of_repeated_keys(flights))
-    per_key = copies.groupBy(*FLIGHT_KEY).agg(
+    """Natural keys (date, carrier, flight number, origin) held by two or more rows.
+
+    Equal rows are counted first; keys then add up those counts, without a join.
+    """
+    per_key = row_copies(flights).groupBy(*FLIGHT_KEY).agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.where(F.col("rows") >= 2).select(

@@ -348,16 +348,19 @@ def delay_rollup(flights: DataFrame, states: DataFrame) -> DataFrame:
     """Flights and mean delay by region, year and carrier, rolled up to the grand total.
 
     ``level`` counts the grouping columns kept (3 down to 0), telling a rolled-up
-    NULL from a NULL in the data.  The rollup expands rows before the partial
-    aggregate, so each level is combined map-side.
+    NULL from a NULL in the data.  Flights are first added up by state, year and
+    carrier; only that small table is joined and rolled up.
     """
     rm = F.broadcast(joins.region_map(states))
-    rows = flights.join(rm, flights["OriginStateFips"] == rm["_rg_fips"], "left").select(
-        F.col("_rg_region").alias("region"), F.col("Year").alias("year"),
-        F.col("Reporting_Airline").alias("carrier"), "DepDelay")
+    sums = flights.groupBy("OriginStateFips", F.col("Year").alias("year"),
+                           F.col("Reporting_Airline").alias("carrier")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("DepDelay").alias("minutes"),
+        F.count("DepDelay").alias("delays"))
+    rows = sums.join(rm, sums["OriginStateFips"] == rm["_rg_fips"], "left").withColumnRenamed(
+        "_rg_region", "region")
     out = rows.rollup("region", "year", "carrier").agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("flights"),
-        F.avg("DepDelay").alias("avg_delay"))
+        F.grouping_id().alias("_gid"), F.sum("n").alias("flights"),
+        F.try_divide(F.sum("minutes"), F.sum("delays")).alias("avg_delay"))
     level = (F.lit(3) - F.bit_count(F.col("_gid"))).cast("int")
     return out.select(level.alias("level"), "region", "year", "carrier", "flights", "avg_delay")
 
