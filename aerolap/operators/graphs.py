@@ -27,21 +27,27 @@ def _to_smallest(edges: DataFrame, small: bool) -> DataFrame:
     return links.where(F.col("u") > F.col("v")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one link down or is only linked to, never both."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("_down"), F.lit(0).alias("_up")).unionByName(
+        links.select(F.col("v").alias("node"), F.lit(0).alias("_down"), F.lit(1).alias("_up")))
+    between = ends.groupBy("node").agg(F.sum("_down").alias("_down"), F.max("_up").alias("_up")).where(
+        "_down > 1 or (_down = 1 and _up = 1)")
+    return between.agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` that is not its component's smallest.
 
     ``edges`` has two columns of one orderable type; direction, loops and repeats do not
-    matter.  Alternates the two steps above until the edges no longer change; they are
-    then stars around the smallest node of each component.  The number of rounds grows
-    with the logarithm of the longest path.  The driver reads two numbers a round.
+    matter.  Alternates the two steps above until the edges are stars around the smallest
+    node of each component; edges that come as such stars take no step at all.  The number
+    of rounds grows with the logarithm of the longest path.  The driver reads one number a
+    round.
     """
     a, b = edges.columns
     links = stored(edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "edges")
-    digest = None
-    while True:
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == digest:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        digest = now
+    while not _are_stars(links):
         links = stored(_to_smallest(_to_smallest(links, small=False), small=True), "edges")
+    return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
