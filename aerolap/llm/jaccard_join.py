@@ -273,7 +273,7 @@ def similar_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b")).distinct()
     tried = anchors.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     more = compared(rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
-    return connected_components(links.unionByName(more))
+    return connected_components(roots.toDF("a", "b").unionByName(more))
 
 
 def link_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
