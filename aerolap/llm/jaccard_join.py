@@ -93,33 +93,57 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in part["text"]]
 
 
+def _is_new(key: int, seen: set[int]) -> bool:
+    """Whether ``key`` is not among the remembered ones, which it joins."""
+    if key in seen:
+        return False
+    if len(seen) >= SETS_HELD:
+        seen.clear()
+    seen.add(key)
+    return True
+
+
 def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
     """(set id, set) of the texts; most repeats within the task are left out."""
     shingler, seen = Shingler(width), set()
     for _, texts in _texts(batches):
         for text in texts:
             found = shingler.shingles(text)
-            if len(found) and (key := set_id(found)) not in seen:
-                if len(seen) >= SETS_HELD:
-                    seen.clear()
-                seen.add(key)
+            if len(found) and _is_new(key := set_id(found), seen):
                 yield key, found
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, key, n (set size) and set (its id, null when empty) of every document."""
+    """The sets of all documents and how common their shingles are, in one pass.
+
+    Rows with a ``key`` are documents: doc_id, key, n (set size) and set (its id, null when
+    empty).  Rows with a ``slice`` are a task's part of the frequency sketch.
+    """
+    kind = "doc_id long, key long, n long, set long, slice long, counts binary"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
+        shingler, seen = Shingler(width), set()
+        counts = np.zeros(SLOTS, dtype=np.uint32)
         for part, texts in _texts(batches):
-            sets = [shingler.shingles(t) for t in texts]
+            sizes, ids = [], []
+            for text in texts:
+                found = shingler.shingles(text)
+                sizes.append(len(found))
+                ids.append(set_id(found) if len(found) else None)
+                if len(found) and _is_new(ids[-1], seen):
+                    counts[found % np.uint64(SLOTS)] += 1
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["key"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())],
-                ["doc_id", "key", "n", "set"])
+                [part["doc_id"], part["key"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.binary())],
+                ["doc_id", "key", "n", "set", "slice", "counts"])
+        for n, part in enumerate(counts.reshape(-1, SLICE)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(1, pa.int64())] * 4
+                    + [pa.array([n]), pa.array([zlib.compress(part.tobytes(), 1)])],
+                    ["doc_id", "key", "n", "set", "slice", "counts"])
 
-    return docs.select("doc_id", document_key(docs).alias("key"), "text").mapInArrow(
-        describe, "doc_id long, key long, n long, set long")
+    return docs.select("doc_id", document_key(docs).alias("key"), "text").mapInArrow(describe, kind)
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -127,17 +151,11 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def frequency_sketch(texts: DataFrame, width: int) -> np.ndarray:
-    """How common shingles are, on a log scale, by hash: one byte for each of ``SLOTS``."""
+def frequency_sketch(parts: DataFrame) -> np.ndarray:
+    """How common shingles are, on a log scale, by hash: one byte for each of ``SLOTS``.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, dtype=np.uint32)
-        for _, found in _distinct_sets(batches, width):
-            counts[found % np.uint64(SLOTS)] += 1
-        for n, part in enumerate(counts.reshape(-1, SLICE)):
-            if part.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([n]), pa.array([zlib.compress(part.tobytes(), 1)])], ["slice", "counts"])
+    ``parts`` are the slices that ``document_sets`` counted.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -150,17 +168,17 @@ def frequency_sketch(texts: DataFrame, width: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([n]), pa.array([scaled.tobytes()])], ["slice", "counts"])
 
-    kind = "slice long, counts binary"
-    parts = texts.select("text").mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind)
+    totals = parts.select("slice", "counts").repartition("slice").mapInArrow(
+        add, "slice long, counts binary")
     sketch = np.zeros((SLOTS // SLICE, SLICE), dtype=np.uint8)
-    for row in parts.collect():
+    for row in totals.collect():
         sketch[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
     return sketch.reshape(-1)
 
 
-def index_entries(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def index_entries(texts: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
     """shingle, set, n and left (entries from here on) for the first shingles of each set."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequency_sketch(texts, width))
+    shared = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, held, size = shared.value, [], 0
@@ -243,9 +261,10 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         ["set"]).join(wanted, "set", "left_semi")
 
 
-def similar_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def similar_sets(texts: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
     """(node, root) for every set linked to another, as ``connected_components`` gives it."""
-    lists = stored(shared_lists(index_entries(texts, width, percent), percent), "index-lists")
+    entries = stored(index_entries(texts, frequencies, width, percent), "index-entries")
+    lists = stored(shared_lists(entries, percent), "index-lists")
     sets = stored(_sets_of(texts, lists.select("set").distinct(), width), "compared-sets")
     of_list = ["shingle", "block"]
     # The anchor of a list shares most entries with other sets, that of a set is the best
@@ -285,14 +304,16 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFr
     has no other.  Columns other than doc_id and text are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = stored(document_sets(docs, width), "document-sets")
-    roots = similar_sets(docs, width, percent)
+    found = stored(document_sets(docs, width), "document-sets")
+    described = found.where(F.col("key").isNotNull()).drop("slice", "counts")
+    frequencies = frequency_sketch(found.where(F.col("slice").isNotNull()))
+    roots = similar_sets(docs, frequencies, width, percent)
     first = described.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc_id").alias("_first"))
     rooted = stored(first.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "root", F.coalesce("root", "set")), "set-roots")
     least = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
-    found = rooted.join(least, "root").select("set", "component_id", "root")
-    return described.join(found, "set", "left").select(
+    placed = rooted.join(least, "root").select("set", "component_id", "root")
+    return described.join(placed, "set", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
         .alias("component_id"), "key", "root")
