@@ -52,10 +52,14 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _relative_name(path: Column, root: str) -> Column:
-    """Path relative to ``root``, whatever URI scheme prefix the reader added."""
+    """Path relative to ``root``, whatever URI scheme prefix the reader added.
+
+    The reader gives paths as URIs; their escapes are undone, and a plus stays a plus.
+    """
     bare = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
     bare = "/" + bare.strip("/") + "/"
-    return F.regexp_replace(path, "^.*?" + _regex_quote(bare), "")
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, "^.*?" + _regex_quote(bare), "")
 
 
 def _regex_quote(text: str) -> str:

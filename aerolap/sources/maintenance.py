@@ -118,15 +118,19 @@ def _null_safe_match(columns: list[str], prefix: str) -> Column:
 def new_rows_to_insert(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     """Distinct delivered rows that match no existing row (all columns, NULL equal NULL).
 
-    Only existing rows on the delivered flight dates can match, so the table is
-    first cut to those (year, date) pairs with a semi join, and only the rows of
-    the delivered days reach the anti join.
+    Only existing rows on the delivered flight dates can match.  The delivered years,
+    one value each, become a filter that skips the other years' files; a semi join then
+    leaves only the rows of the delivered days to the anti join.
     """
     columns = list(ONTIME_COLUMN_NAMES)
     fresh = delivered.select(*columns).dropDuplicates()
+    years = [r["Year"] for r in delivered.select("Year").distinct().collect()]
+    of_years = F.col("Year").isin([y for y in years if y is not None])
+    if None in years:
+        of_years = of_years | F.col("Year").isNull()
     days = delivered.select(F.col("Year").alias("_y"), F.col("FlightDate").alias("_d")).distinct()
-    old = existing.select(*[F.col(c).alias("_old_" + c) for c in columns])
-    old = old.join(F.broadcast(days), F.col("_old_Year").eqNullSafe(F.col("_y"))
+    old = existing.where(of_years).select(*[F.col(c).alias("_old_" + c) for c in columns])
+    old = old.join(days, F.col("_old_Year").eqNullSafe(F.col("_y"))
                    & F.col("_old_FlightDate").eqNullSafe(F.col("_d")), "left_semi")
     return fresh.join(old, _null_safe_match(columns, "_old_"), "left_anti")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -127,6 +128,27 @@ def test_merge_inserts_once(spark, tmp_path, sf001):
     assert (second.existing_rows, second.inserted_rows) == (3000 + expected, 0)
 
 
+def test_merge_reads_only_delivered_years(spark, tmp_path, sf001):
+    flights = tables.ontime(spark, sf001)
+    table = str(tmp_path / "table")
+    flights.write.partitionBy("Year").parquet(table)
+    year = flights.agg(F.max("Year")).first()[0]
+    delivered = flights.where(F.col("Year") == year)
+    new = maintenance.new_rows_to_insert(spark.read.parquet(table), delivered)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^\]]*Year#\d+ (= {year}|IN \({year}\))", plan)
+    assert new.count() == 0
+
+
+def test_file_names_come_back_unchanged(spark, tmp_path):
+    root = tmp_path / "some extracts"
+    names = ["a b.csv", "c+d%20.csv"]
+    for name in names:
+        write(str(root / name), "\n".join([HEADER, GOOD]))
+    typed = extract.read_extract_typed(spark, str(root))
+    assert sorted(r.file_name for r in typed.collect()) == names
+
+
 def test_check_columns(spark, sf001):
     flights = tables.ontime(spark, sf001)
     rows = {r.column_name: r for r in maintenance.check_ontime_columns(flights).collect()}
