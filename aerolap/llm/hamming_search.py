@@ -115,8 +115,13 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = K, block_rows: int =
     """
     blocks = _packs(vectors, block_rows).withColumn("_block", F.monotonically_increasing_id())
     blocks = stored(blocks, "code-blocks")
-    packs = stored(_packs(queries, pack_rows).withColumnsRenamed(
-        {"ids": "query_ids", "codes": "query_codes"}), "query-packs")
+    # The signs stand for the code, and NaN is not positive.
+    asked_once = queries.select("vec_id", F.transform(
+        F.col("embedding").cast("array<double>"), lambda x: (x > 0) & ~F.isnan(x))
+        .alias("embedding")).distinct()
+    packs = _packs(asked_once, pack_rows).withColumnsRenamed(
+        {"ids": "query_ids", "codes": "query_codes"})
+    packs = stored(packs.withColumn("pack", F.monotonically_increasing_id()), "query-packs")
     # One short list of block numbers: a block stands for up to a million rows.
     numbers = [r[0] for r in blocks.select("_block").collect()]
     sent = packs.withColumn("_to", F.explode(F.array(*map(F.lit, numbers)).cast("array<long>")))
@@ -132,15 +137,19 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = K, block_rows: int =
                 asked = np.frombuffer(row.query_ids, dtype=np.int64)
                 codes = np.frombuffer(row.query_codes, dtype=np.uint16).reshape(len(asked), -1)
                 found = [index.nearest(code, k) for code in codes]
+                sizes = [len(f[0]) for f in found]
                 yield pd.DataFrame({
-                    "query_id": np.repeat(asked, [len(f[0]) for f in found]),
+                    "pack": row.pack, "place": np.repeat(np.arange(len(asked)), sizes),
+                    "query_id": np.repeat(asked, sizes),
                     "vec_id": np.concatenate([f[0] for f in found]),
                     "distance": np.concatenate([f[1] for f in found])})
 
     pairs = sent.join(blocks, F.col("_to") == F.col("_block")).select(
-        F.col("_block").alias("block"), "ids", "codes", "query_ids", "query_codes")
-    near = pairs.mapInPandas(answer, "query_id long, vec_id long, distance long")
-    order = Window.partitionBy("query_id").orderBy("distance", "vec_id")
+        F.col("_block").alias("block"), "ids", "codes", "pack", "query_ids", "query_codes")
+    near = pairs.mapInPandas(
+        answer, "pack long, place long, query_id long, vec_id long, distance long")
+    # One id can ask with several codes; its place in a pack tells them apart.
+    order = Window.partitionBy("pack", "place").orderBy("distance", "vec_id")
     return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "distance"))
 

@@ -175,6 +175,22 @@ def test_nearest_codes_match_brute_force(spark):
     assert hamming_search.search(table.limit(0), table).count() == 0
 
 
+def test_repeated_queries_are_answered_once(spark):
+    vectors = np.random.default_rng(4).normal(size=(60, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    # Id 3 asks three times with one code and once with another.
+    asked = [(3, vectors[3]), (3, vectors[3]), (3, vectors[3] * 2), (3, vectors[8])]
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in asked], table.schema)
+    got = hamming_search.search(queries, table, k=5, block_rows=25).collect()
+    want = []
+    for q in (3, 8):
+        away = ((vectors > 0) != (vectors[q] > 0)).sum(axis=1)
+        want += [(rank, i, d) for rank, (d, i) in
+                 enumerate(sorted(zip(away.tolist(), range(60)))[:5], 1)]
+    assert sorted((r["rank"], r.vec_id, r.distance) for r in got) == sorted(want)
+
+
 def test_url_rules_and_model(spark):
     urls = [f"https://a{i}.example.net/{'en' if i % 2 else 'de'}/{i}?q" for i in range(40)]
     odd = ["HTTP://X.ORG/fr/1#a", "no scheme", None, "http://net", "http://bet.com/a"]
