@@ -2,9 +2,11 @@
 
 The automaton accepts every run of words that stands in some notice.  Streaming a text
 through it gives matching statistics: at each word, the longest run ending there that some
-notice contains.  Long matches that follow each other in the same notice are chained into
-spans, and a span that covers enough of its notice labels the document.  Short phrases that
-name a licence are part of the automaton too, so their places come out of the same pass.
+notice contains, and with it every place in the notices where the last few words stand.
+Those places grow into matches, one list for each notice.  Matches that follow each other in
+the same notice are chained into spans, and a span that covers enough of its notice labels
+the document.  Short phrases that name a licence are part of the automaton too, so their
+places come out of the same pass.
 
 The automaton is small and fixed, so it travels with the task; texts are never moved.
 """
@@ -48,7 +50,7 @@ NOTICES = (
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 )
 #: Words that a match needs to count in a chain, words that may lie between two matches,
-#: and the share of a notice that a span must cover.
+#: and the share of a notice that a span must cover after those words are taken off.
 MIN_MATCH = 4
 MAX_GAP = 12
 MIN_COVERED = 0.7
@@ -64,13 +66,22 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
-@dataclass
+@dataclass(slots=True)
 class _State:
     length: int = 0
     link: int = -1
     next: dict[int, int] = field(default_factory=dict)
-    #: (sequence, place after the last word) wherever the state's runs end.
-    ends: set[tuple[int, int]] = field(default_factory=set)
+
+
+@dataclass(slots=True)
+class _Match:
+    """Words of a text that stand in a notice, and the best chain that ends with them."""
+
+    last: int
+    place: int
+    length: int
+    first: int = 0
+    covered: int = 0
 
 
 class LicenseAutomaton:
@@ -83,14 +94,22 @@ class LicenseAutomaton:
         self.lengths = [len(t) for t in texts]
         self.words = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t), 1)}
         self.states = [_State()]
+        ends = []
         for n, text in enumerate(texts):
             last = 0
             for at, word in enumerate(text, 1):
                 last = self._extend(last, self.words[word])
-                self.states[last].ends.add((n, at))
-        # A run ends wherever a longer run that it closes ends.
-        for s in sorted(self.states[1:], key=lambda s: -s.length):
-            self.states[s.link].ends |= s.ends
+                if at >= MIN_MATCH and n < len(notices):
+                    ends.append((last, n, at))
+        #: By state: (notice, place) wherever the last MIN_MATCH words of its runs end.
+        self.ends: list[list[tuple[int, int]]] = [[] for _ in self.states]
+        by_length = sorted(range(1, len(self.states)), key=lambda i: self.states[i].length)
+        for i in by_length:
+            link = self.states[i].link
+            if self.states[link].length >= MIN_MATCH:
+                self.ends[i] = self.ends[link]
+        for last, n, at in ends:
+            self.ends[last].append((n, at))
         first_phrase = len(notices)
         of_phrase = {}
         for p in range(first_phrase, len(texts)):
@@ -100,7 +119,7 @@ class LicenseAutomaton:
             of_phrase.setdefault(at, []).append((self.lengths[p], p - first_phrase))
         #: By state: the phrases that close its runs, as (words, phrase).
         self.phrases: list[list[tuple[int, int]]] = [[] for _ in self.states]
-        for i in sorted(range(1, len(self.states)), key=lambda i: self.states[i].length):
+        for i in by_length:
             self.phrases[i] = of_phrase.get(i, []) + self.phrases[self.states[i].link]
 
     def _extend(self, last: int, word: int) -> int:
@@ -135,22 +154,20 @@ class LicenseAutomaton:
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[tuple]]:
         """(phrase places, spans): (first word, phrase) and (label, first, last, covered).
 
-        A span runs from word ``first`` to ``last`` and covers that share of its notice.
+        A span runs from word ``first`` to ``last`` and covers that share of its notice,
+        less the words between its matches.
         """
         ids = np.fromiter((self.words.get(w, 0) for w in words), dtype=np.int64, count=len(words))
         known = np.flatnonzero(ids)
         places: list[tuple[int, int]] = []
-        matches: list[tuple[int, int, int]] = []
+        matches: dict[int, list[_Match]] = {}
+        growing: dict[tuple[int, int], _Match] = {}  # by notice and shift of the text
         state = length = 0
         before = -2
         states = self.states
         for at, word in zip(known.tolist(), ids[known].tolist()):
             if at != before + 1:
-                if length >= MIN_MATCH:
-                    matches.append((before, length, state))
                 state = length = 0
-            elif word not in states[state].next and length >= MIN_MATCH:
-                matches.append((before, length, state))
             while state and word not in states[state].next:
                 state = states[state].link
                 length = states[state].length
@@ -158,38 +175,58 @@ class LicenseAutomaton:
             for n, phrase in self.phrases[state]:
                 if n <= length:
                     places.append((at - n + 1, phrase))
-        if length >= MIN_MATCH:
-            matches.append((before, length, state))
-        return sorted(places), self._chain(matches)
+            if length >= MIN_MATCH:
+                for notice, place in self.ends[state]:
+                    match = growing.get((notice, at - place))
+                    if match and match.last == at - 1:
+                        match.last, match.place, match.length = at, place, match.length + 1
+                    else:
+                        match = growing[notice, at - place] = _Match(at, place, MIN_MATCH)
+                        matches.setdefault(notice, []).append(match)
+        return sorted(places), self._spans(matches)
 
-    def _chain(self, matches: list[tuple[int, int, int]]) -> list[tuple]:
+    def _spans(self, matches: dict[int, list[_Match]]) -> list[tuple]:
+        """Spans that cover enough of a notice; of overlapping ones, the best covered."""
+        found = []
+        for notice, parts in matches.items():
+            size = self.lengths[notice]
+            if sum(m.length for m in parts) < MIN_COVERED * size:
+                continue
+            found += [(m.covered, m.covered / size, m.first, m.last, notice)
+                      for m in _chained(parts) if m.covered >= MIN_COVERED * size]
         spans = []
-        chains: dict[int, list[int]] = {}  # by notice: first word, last word, place, covered
-
-        def close(notice: int) -> None:
-            first, last, _, covered = chains.pop(notice)
-            if covered >= MIN_COVERED * self.lengths[notice]:
-                spans.append((self.labels[notice], first, last, covered / self.lengths[notice]))
-
-        for last, length, state in matches:
-            for notice, place in sorted(self.states[state].ends):
-                if notice >= len(self.labels):
-                    continue
-                if notice in chains:
-                    begun, end, reached, covered = chains[notice]
-                    new = min(length, place - reached, last - end)
-                    if new > 0 and last - length - end <= MAX_GAP:
-                        chains[notice] = [begun, last, place, covered + new]
-                        continue
-                    if last == end:
-                        continue
-                    close(notice)
-                chains[notice] = [last - length + 1, last, place, length]
-        for notice in list(chains):
-            close(notice)
+        taken: set[int] = set()
+        for covered, share, first, last, notice in sorted(
+                found, key=lambda s: (-s[0], -s[1], *s[2:])):
+            words = range(first, last + 1)
+            # Neighbours may share a few words; a span mostly inside better ones gives way.
+            if 2 * sum(w in taken for w in words) < len(words):
+                taken.update(words)
+                spans.append((self.labels[notice], first, last, share))
         return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
 
 
+def _chained(matches: list[_Match]) -> list[_Match]:
+    """``matches`` of one notice, each with the best chain that it ends.
+
+    A match carries on the earlier one that covers most with it, less the words between
+    them, or starts anew where that covers more.
+    """
+    matches = sorted(matches, key=lambda m: m.last)
+    for i, match in enumerate(matches):
+        start = match.last - match.length + 1
+        match.first, match.covered = start, match.length
+        for j in range(i - 1, -1, -1):
+            other = matches[j]
+            if start - other.last - 1 > MAX_GAP:
+                break
+            new = min(match.length, match.place - other.place, match.last - other.last)
+            covered = other.covered + 2 * new - (match.last - other.last)
+            if new > 0 and covered > match.covered:
+                match.first, match.covered = other.first, covered
+    return matches
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence mentions of every document.
 

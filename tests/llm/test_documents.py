@@ -121,6 +121,14 @@ def test_license_phrases_and_notices(docs):
     assert not places and spans == [("cc-by-nc", 1, 7, 1.0)]
 
 
+def test_license_notice_after_a_fragment_of_itself():
+    text = (b"Use is permitted with or without modification. Redistribution and use in source and "
+            b"binary forms, with or without modification, are permitted provided that the "
+            b"following conditions are met")
+    _, spans = license_scan.LicenseAutomaton().scan(license_scan.split_words(text))
+    assert spans == [("bsd", 7, 27, 1.0)]
+
+
 def test_token_file_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
