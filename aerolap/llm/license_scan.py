@@ -1,5 +1,7 @@
 """Licence scans: a generalised suffix automaton over the words of licence notices.
 
+Notices are the passages of the standard licence texts in ``licenses``, so that any part of a
+licence is found, and the sentences that name a licence or a Creative Commons variant.
 The automaton accepts every run of words that stands in some notice.  Streaming a text
 through it gives matching statistics: at each word, the longest run ending there that some
 notice contains, and with it every place in the notices where the last few words stand.
@@ -8,13 +10,18 @@ the same notice are chained into spans, and a span that covers enough of its not
 the document.  Short phrases that name a licence are part of the automaton too, so their
 places come out of the same pass.
 
-The automaton is small and fixed, so it travels with the task; texts are never moved.
+The notices are few and fixed, so they travel with the task, and each worker builds the
+automaton once; texts are never moved.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +36,28 @@ PHRASES = {
     "apache license": "apache",
     "general public license": "gpl",
 }
-#: Opening notices of common licences, by label.
-NOTICES = (
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files, to deal in the Software without "
-            "restriction, including without limitation the rights to use, copy, modify, merge, "
-            "publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except "
-               "in compliance with the License."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+#: Names under which works are licensed, by label.
+NAMES = (
+    ("mit", "MIT License"), ("isc", "ISC License"), ("zlib", "zlib License"),
+    ("boost", "Boost Software License, Version 1.0"), ("apache", "Apache License, Version 2.0"),
+    ("bsd", "BSD License"), ("bsd", "BSD 2-Clause License"), ("bsd", "BSD 3-Clause License"),
+    ("gpl", "GNU General Public License, version 2"), ("gpl", "GNU General Public License, version 3"),
+    ("lgpl", "GNU Lesser General Public License, version 2.1"),
+    ("lgpl", "GNU Lesser General Public License, version 3"),
+    ("agpl", "GNU Affero General Public License, version 3"),
+    ("gfdl", "GNU Free Documentation License"), ("mpl", "Mozilla Public License, version 2.0"),
+    ("epl", "Eclipse Public License"), ("ofl", "SIL Open Font License"),
+    ("artistic", "Artistic License"),
 )
+CC_VARIANTS = {
+    "by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives",
+    "by-nc": "Attribution-NonCommercial", "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported",
+               "4.0": "International"}
+#: Shorter passages of a licence text, such as headings, do not tell that it is a licence.
+MIN_PASSAGE = 11
 #: Words that a match needs to count in a chain, words that may lie between two matches,
 #: and the share of a notice that a span must cover after those words are taken off.
 MIN_MATCH = 4
@@ -66,6 +75,40 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def _passages(text: str) -> Iterator[str]:
+    """Paragraphs and list items of a licence text."""
+    for passage in re.split(r"\n\s*\n|\n(?=\s*(?:\d+\.|\*|\(?[a-z]\))\s)", text):
+        if len(split_words(passage.encode())) >= MIN_PASSAGE:
+            yield passage
+
+
+@cache
+def standard_notices() -> tuple[tuple[str, str], ...]:
+    """(label, notice) of every standard licence; a notice may stand under several labels."""
+    found = [(label, f"under the {name}") for label, name in NAMES]
+    found += [("cc0", "CC0 1.0 Universal"),
+              ("cc0", "has waived all copyright and related or neighboring rights to this work")]
+    for short, name in CC_VARIANTS.items():
+        for version, scope in CC_VERSIONS.items():
+            found += [(f"cc-{short}", f"Licensed under CC {short} {version}"),
+                      (f"cc-{short}", "This work is licensed under a Creative Commons "
+                                      f"{name} {version} {scope} License"),
+                      (f"cc-{short}", f"Creative Commons {name} {version} {scope} License")]
+    for file in sorted(resources.files("aerolap.llm").joinpath("licenses").iterdir(),
+                       key=lambda f: f.name):
+        label = re.sub(r"-\d.*", "", file.name.removesuffix(".txt"))
+        text = file.read_text("utf-8")
+        if label != "cc-by-sa":
+            found += [(label, p) for p in _passages(text)]
+            continue
+        # The variants share this text, apart from their names and the passages on sharing alike.
+        for short, name in CC_VARIANTS.items():
+            found += [(f"cc-{short}", p) for p in _passages(
+                          text.replace("Attribution-ShareAlike 4.0", f"{name} 4.0"))
+                      if short.endswith("sa") or not re.search("ShareAlike|BY-SA", p)]
+    return tuple(found)
+
+
 @dataclass(slots=True)
 class _State:
     length: int = 0
@@ -87,10 +130,14 @@ class _Match:
 class LicenseAutomaton:
     """Suffix automaton of all notices and phrases, with words as symbols."""
 
-    def __init__(self, notices=NOTICES, phrases=PHRASES):
-        self.labels = [label for label, _ in notices]
+    def __init__(self, notices=None, phrases=PHRASES):
+        labels: dict[tuple[bytes, ...], dict[str, None]] = {}
+        for label, text in standard_notices() if notices is None else notices:
+            labels.setdefault(tuple(split_words(text.encode())), {})[label] = None
+        #: By notice: the labels of all licences that contain it.
+        self.labels = [list(names) for names in labels.values()]
         self.phrase_labels = list(phrases.values())
-        texts = [split_words(t.encode()) for t in (*(t for _, t in notices), *phrases)]
+        texts = [*labels, *(split_words(p.encode()) for p in phrases)]
         self.lengths = [len(t) for t in texts]
         self.words = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t), 1)}
         self.states = [_State()]
@@ -99,7 +146,7 @@ class LicenseAutomaton:
             last = 0
             for at, word in enumerate(text, 1):
                 last = self._extend(last, self.words[word])
-                if at >= MIN_MATCH and n < len(notices):
+                if at >= MIN_MATCH and n < len(labels):
                     ends.append((last, n, at))
         #: By state: (notice, place) wherever the last MIN_MATCH words of its runs end.
         self.ends: list[list[tuple[int, int]]] = [[] for _ in self.states]
@@ -110,7 +157,7 @@ class LicenseAutomaton:
                 self.ends[i] = self.ends[link]
         for last, n, at in ends:
             self.ends[last].append((n, at))
-        first_phrase = len(notices)
+        first_phrase = len(labels)
         of_phrase = {}
         for p in range(first_phrase, len(texts)):
             at = 0
@@ -192,18 +239,24 @@ class LicenseAutomaton:
             size = self.lengths[notice]
             if sum(m.length for m in parts) < MIN_COVERED * size:
                 continue
-            found += [(m.covered, m.covered / size, m.first, m.last, notice)
+            found += [(m.covered / size, m.covered, m.first, m.last, notice)
                       for m in _chained(parts) if m.covered >= MIN_COVERED * size]
         spans = []
         taken: set[int] = set()
-        for covered, share, first, last, notice in sorted(
+        for share, _, first, last, notice in sorted(
                 found, key=lambda s: (-s[0], -s[1], *s[2:])):
             words = range(first, last + 1)
             # Neighbours may share a few words; a span mostly inside better ones gives way.
             if 2 * sum(w in taken for w in words) < len(words):
                 taken.update(words)
                 spans.append((self.labels[notice], first, last, share))
-        return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
+        # A passage of several licences belongs to those that the text has most of.
+        words_of = Counter()
+        for labels, first, last, _ in spans:
+            words_of.update(dict.fromkeys(labels, last - first + 1))
+        return sorted(((label, *place) for labels, *place in spans for label in labels
+                       if words_of[label] == max(words_of[x] for x in labels)),
+                      key=lambda s: (s[1], s[2], s[0]))
 
 
 def _chained(matches: list[_Match]) -> list[_Match]:
@@ -227,16 +280,23 @@ def _chained(matches: list[_Match]) -> list[_Match]:
     return matches
 
 
+@cache
+def _automaton(notices: tuple[tuple[str, str], ...]) -> LicenseAutomaton:
+    return LicenseAutomaton(notices)
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence mentions of every document.
 
     Returns doc_id, n_words, places (first word and label of each phrase) and spans
     (label, first_word, last_word, covered).  Words are counted from 0.  A missing or
-    empty text has no words and no mentions; other columns are not read.
+    empty text has no words and no mentions; other columns are not read.  A passage that
+    several licences share gives one span for each that fits the text equally well.
     """
+    notices = standard_notices()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = LicenseAutomaton()
+        automaton = _automaton(notices)
         names = automaton.phrase_labels
         for batch in batches:
             found = {"n_words": [], "places": [], "spans": []}

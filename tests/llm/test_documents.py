@@ -8,6 +8,7 @@ import re
 import string
 import zlib
 from collections import Counter, defaultdict
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -129,6 +130,29 @@ def test_license_notice_after_a_fragment_of_itself():
     assert spans == [("bsd", 7, 27, 1.0)]
 
 
+def test_whole_license_texts_and_variants():
+    automaton = license_scan.LicenseAutomaton()
+
+    def labels(text):
+        return {s[0] for s in automaton.scan(license_scan.split_words(text.encode()))[1]}
+
+    folder = resources.files("aerolap.llm").joinpath("licenses")
+    for name in ("isc", "zlib", "boost-1.0", "artistic-1.0", "cc0-1.0", "unlicense", "mit",
+                 "bsd-2-clause", "bsd-3-clause", "cc-by-sa-4.0", "lgpl-2.1", "gpl-3.0"):
+        text = folder.joinpath(f"{name}.txt").read_text("utf-8")
+        assert labels(text) == {re.sub(r"-\d.*", "", name)}, name
+    # Later paragraphs alone.
+    assert labels("The above copyright notice and this permission notice shall be included in all "
+                  "copies or substantial portions of the Software.") == {"mit"}
+    assert labels("Redistributions in binary form must reproduce the above copyright notice, this "
+                  "list of conditions and the following disclaimer in the documentation and/or "
+                  "other materials provided with the distribution.") == {"bsd"}
+    for short, name in license_scan.CC_VARIANTS.items():
+        assert labels(f"This work is licensed under a Creative Commons {name} 4.0 International "
+                      "License") == {f"cc-{short}"}
+    assert not labels("This work is licensed under the terms of the house, version 3.")
+
+
 def test_token_file_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
