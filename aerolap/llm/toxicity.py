@@ -31,12 +31,9 @@ DISCOUNT = 0.75
 #: Share of a character never seen.
 UNSEEN = 1 / 65536
 PASSAGE = 4
-#: Labelled documents used for fitting, at most about this many (drawn by a hash).
-TRAINING_ROWS = 200_000
+#: Labelled documents that fit the logistic curve, at most about this many (drawn by a hash).
+CURVE_ROWS = 50_000
 THRESHOLD = 0.7
-#: Ratios are held in two tables of fixed size, by hash.
-GRAM_SLOTS = 1 << 22
-CONTEXT_SLOTS = 1 << 20
 #: Distinct words that a task counts or remembers at a time.
 WORDS_HELD = 1 << 19
 
@@ -53,10 +50,10 @@ def _spelled(word: str) -> str:
     return "^" * (ORDER - 1) + re.sub(r"[\W_]+", "", word) + "$"
 
 
-def _slots(codes: np.ndarray, slots: int) -> np.ndarray:
-    """Table places of grams, given one row of code points each."""
+def _keys(codes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of grams, given one row of code points each."""
     mixed = (codes.astype(np.uint64) * _MIX[:codes.shape[1]]).sum(axis=1, dtype=np.uint64)
-    return ((mixed ^ (mixed >> np.uint64(29))) * _MIX[0] >> np.uint64(40)) % np.uint64(slots)
+    return ((mixed ^ (mixed >> np.uint64(29))) * _MIX[0]).view(np.int64)
 
 
 def _codes(grams: pd.Series, size: int) -> np.ndarray:
@@ -120,12 +117,28 @@ def _backoff(grams: DataFrame) -> DataFrame:
     return lower
 
 
+@dataclass
+class RatioTable:
+    """Log ratios (toxic / ordinary) of grams by their hashes, which are sorted."""
+
+    keys: np.ndarray
+    ratios: np.ndarray
+
+    def find(self, codes: np.ndarray, missing: float) -> np.ndarray:
+        """The ratio of each gram, or ``missing`` where the table does not have it."""
+        if not len(self.keys):
+            return np.full(len(codes), missing)
+        keys = _keys(codes)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ratios[at], missing)
+
+
 @dataclass
 class RatioTables:
-    """Log ratios (toxic / ordinary) by hash: of grams, and of contexts for unseen grams."""
+    """Ratios of grams, and of contexts for unseen grams."""
 
-    grams: np.ndarray
-    contexts: np.ndarray
+    grams: RatioTable
+    contexts: RatioTable
 
     def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(sum of log ratios, characters) of each word."""
@@ -139,9 +152,9 @@ class RatioTables:
         first = np.cumsum(counts) - counts
         at = np.repeat(starts - first, counts) + np.arange(counts.sum())
         grams = codes[at[:, None] + np.arange(ORDER)]
-        ratio = self.grams[_slots(grams, GRAM_SLOTS)]
+        ratio = self.grams.find(grams, np.nan)
         unseen = np.isnan(ratio)
-        ratio[unseen] = self.contexts[_slots(grams[unseen, :-1], CONTEXT_SLOTS)]
+        ratio[unseen] = self.contexts.find(grams[unseen, :-1], 0.0)
         return np.add.reduceat(ratio.astype(np.float64), first), counts.astype(np.float64)
 
 
@@ -166,24 +179,22 @@ def train_ratios(docs: DataFrame) -> RatioTables:
               .join(shared, F.substring("gram", 2, ORDER - 1) == F.col("_short"))
               .select("gram", F.log(p(1) / p(0)).alias("ratio")))
     return RatioTables(
-        _table(ratios, ORDER, GRAM_SLOTS, np.nan),
+        _table(ratios, ORDER),
         _table(contexts.select(F.col("_context").alias("gram"), F.log(F.col("b1") / F.col("b0"))
-                               .alias("ratio")), ORDER - 1, CONTEXT_SLOTS, 0.0))
+                               .alias("ratio")), ORDER - 1))
 
 
-def _table(ratios: DataFrame, size: int, slots: int, missing: float) -> np.ndarray:
-    """``ratios`` as an array of ``slots`` places; grams that share a place are averaged."""
+def _table(ratios: DataFrame, size: int) -> RatioTable:
+    """``ratios`` (gram, ratio) as a table; each gram of ``size`` characters is there once."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"slot": _slots(_codes(batch["gram"], size), slots).astype(np.int32),
-                                "ratio": batch["ratio"]})
+            yield pd.DataFrame({"key": _keys(_codes(batch["gram"], size)), "ratio": batch["ratio"]})
 
-    rows = ratios.mapInPandas(place, "slot int, ratio double").groupBy("slot").agg(
-        F.avg("ratio").cast("float").alias("ratio")).toArrow()
-    table = np.full(slots, missing, dtype=np.float32)
-    table[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
-    return table
+    rows = ratios.mapInPandas(place, "key long, ratio float").toArrow()
+    keys, found = rows["key"].to_numpy(), rows["ratio"].to_numpy()
+    order = np.argsort(keys)
+    return RatioTable(keys[order], found[order])
 
 
 def passage_ratio(spark: SparkSession, tables: RatioTables) -> Callable[[Column], Column]:
@@ -245,28 +256,30 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def toxicity_score(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
+def toxicity_score(docs: DataFrame, labels: DataFrame, curve_rows: int = CURVE_ROWS
                    ) -> Callable[[Column], Column]:
     """Learn from ``labels`` (doc_id, toxic) and return a column function: score of a text.
 
     ``docs`` supplies the texts of the labelled rows and the shared counts of all rows.
-    About ``training_rows`` labels are used at most: three quarters for the class counts,
-    a quarter for the logistic curve.  Missing labels and ids are ignored.  Without labels
+    A quarter of the labels, about ``curve_rows`` at most, fits the logistic curve; all
+    others go into the class counts.  Missing labels and ids are ignored.  Without labels
     of both kinds in both parts every text scores 0.
     """
     spark = docs.sparkSession
     usable = stored(labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
                     .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("_toxic")), "labels")
-    share = min(1.0, training_rows / max(usable.count(), 1))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    sample = usable.where(drawn < int(share * (1 << 20))).select(
+    share = min(1.0, 4 * curve_rows / max(usable.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
+    marks = usable.select(
         F.col("doc_id").alias("_labelled"), "_toxic",
-        (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("_curve"))
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(sample), F.col("doc_id") == F.col("_labelled"), "left")
-    tables = train_ratios(marked.select("text", F.when(~F.col("_curve"), F.col("_toxic")).alias("toxic")))
+        (drawn & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0)).alias("_curve"))
+    texts = docs.select("doc_id", "text")
+    of_label = F.col("doc_id") == F.col("_labelled")
+    tables = train_ratios(texts.join(marks, of_label, "left").select(
+        "text", F.when(~F.col("_curve"), F.col("_toxic")).alias("toxic")))
     ratio = passage_ratio(spark, tables)
-    held = marked.where("_curve").select(ratio("text").alias("x"), F.col("_toxic").alias("y")).toPandas()
+    held = texts.join(F.broadcast(marks.where("_curve")), of_label).select(
+        ratio("text").alias("x"), F.col("_toxic").alias("y")).toPandas()
     if held["y"].nunique() < 2:
         return lambda text: F.lit(0.0)
     slope, offset = fit_logistic(held["x"].to_numpy(), held["y"].to_numpy())

@@ -256,3 +256,22 @@ def test_toxicity_on_held_out_documents(spark):
     right = [(got[i] >= toxicity.THRESHOLD) == bool(labels[i]) for i in range(300, 400)]
     assert np.mean(right) >= 0.95
     assert got[500] < 0.5 and got[501] < 0.5
+
+
+def test_toxicity_learns_from_every_label(spark):
+    rng = np.random.default_rng(5)
+    common = ["".join(rng.choice(list("aeinrst"), 5)) for _ in range(200)]
+    rare = ["".join(rng.choice(list("bdfghjklmopquvwxyz"), 8)) for _ in range(60)]  # invented insults
+    texts, labels = [], []
+    for i in range(720):
+        words = list(rng.choice(common, 40))
+        labels.append(int(i % 2 == 0))
+        if labels[-1]:
+            words[5:9] = [rare[i // 2 % 60]] * 4
+        texts.append(" ".join(words))
+    rows = [*enumerate(texts), *((1000 + i, f"{w} {w} {w} {w}") for i, w in enumerate(rare))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    score = toxicity.toxicity_score(docs, known, 20)
+    got = docs.where("doc_id >= 1000").select(score(docs.text).alias("s")).toPandas()["s"]
+    assert (got >= toxicity.THRESHOLD).all()
