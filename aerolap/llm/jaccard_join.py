@@ -322,15 +322,21 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFr
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest id.
 
-    All columns stay.  Documents without words are all kept.
+    All columns stay.  Of rows that repeat the same id and text, one is kept.  Documents
+    without words are all kept.
     """
     linked = stored(link_documents(docs, width, percent), "linked-documents")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     groups = linked.where(F.col("root").isNotNull()).groupBy("root").agg(
         F.min(rank).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    dropped = linked.join(groups, "root").where(F.col("key") != F.col("_first.key")).select(
-        F.col("key").alias("_dropped"))
-    return docs.join(dropped, document_key(docs) == F.col("_dropped"), "left_anti")
+    keys = stored(linked.join(groups, "root").groupBy("key").agg(
+        F.first(F.col("key") == F.col("_first.key")).alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+        .where("not _kept or _rows > 1").withColumnRenamed("key", "_key"), "copied-keys")
+    of_key = document_key(docs) == F.col("_key")
+    # Only repeated rows are grouped; all others stay where they are.
+    repeated = docs.join(keys.where("_kept"), of_key).dropDuplicates(["_key"]).select(
+        *[docs[c] for c in docs.columns])
+    return docs.join(keys, of_key, "left_anti").unionByName(repeated)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

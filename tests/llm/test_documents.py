@@ -84,6 +84,16 @@ def test_components_match_every_pair(docs, nothing):
     assert jaccard_join.link_documents(nothing).count() == 0
 
 
+def test_near_copies_leave_one_row(spark):
+    other = BASE.replace("word", "term")
+    rows = [(1, BASE, "a"), (1, BASE, "a"), (1, BASE, "a"), (2, BASE + " more", "b"), (3, other, "a"),
+            (3, other, "a"), (4, "just one", "b"), (5, "", "a"), (5, "", "a"), (6, None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    left = jaccard_join.drop_near_copies(docs)
+    assert left.columns == docs.columns
+    assert Counter(map(tuple, left.collect())) == Counter([rows[0], rows[4], *rows[6:]])
+
+
 def test_mix_reaches_targets(docs, nothing):
     plan = mixing.queue_documents(docs).collect()
     assert len(plan) == len(ROWS)
