@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
@@ -47,55 +47,91 @@ def running_total(df: DataFrame, keys: list[str], bucket: str, order: list[Colum
                          (F.col("_before") + F.col("_within")).alias(name))
 
 
-class WordIds:
-    """Ids of word lists, through an encoder that sees each distinct word once.
+class _Numbers(dict):
+    """Numbers given to keys as they appear; ``new`` lists the keys not seen before."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list = []
+
+    def __missing__(self, word):
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
+class WordMemory:
+    """Words numbered as they appear, in bounded memory.
 
-    Words are numbered as they appear and their ids kept in flat arrays.  At ``held``
-    distinct words the memory is cleared, so it stays bounded.  ``encode`` takes a list of
-    words and returns all their ids in a row and the number of ids of each word.
+    When more than ``held`` words are known, ``trim`` forgets those that came up in one
+    call only.  What a caller keeps per word it gathers by the numbers that ``trim`` returns.
     """
 
-    class _Numbers(dict):
-        def __init__(self):
-            super().__init__()
-            self.new: list = []
+    def __init__(self, held: int):
+        self.held = held
+        self.numbers = _Numbers()
+        self.again = np.zeros(0, dtype=bool)
+
+    def trim(self) -> np.ndarray | None:
+        """The old numbers of the words that stay, in their new order; None if all stay."""
+        if len(self.numbers) <= self.held:
+            return None
+        # Frequent words appear early, so the first half is the better one to keep.
+        kept = np.flatnonzero(self.again)[:self.held // 2]
+        words = list(self.numbers)
+        self.numbers = _Numbers()
+        self.numbers.update(zip(map(words.__getitem__, kept), range(len(kept))))
+        self.again = np.zeros(len(kept), dtype=bool)
+        return kept
+
+    def look_up(self, words: Iterable, count: int) -> tuple[np.ndarray, list]:
+        """The numbers of ``count`` words, and the words that are new, in order."""
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, count)
+        new, self.numbers.new = self.numbers.new, []
+        self.again[found[found < known]] = True
+        self.again = np.append(self.again, np.zeros(len(new), dtype=bool))
+        return found, new
 
-        def __missing__(self, word):
-            number = self[word] = len(self)
-            self.new.append(word)
-            return number
+
+class WordIds:
+    """Ids of word lists, through an encoder that sees most distinct words once.
+
+    The ids of known words are kept in flat arrays.  ``encode`` takes a list of words and
+    returns all their ids in a row and the number of ids of each word.
+    """
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]],
                  held: int = 1 << 20):
-        self.encode, self.held = encode, held
-        self._clear()
-
-    def _clear(self) -> None:
-        self.numbers = self._Numbers()
+        self.encode, self.words = encode, WordMemory(held)
         self.ids = np.empty(1 << 16, dtype=np.int32)
         self.ends = np.zeros(1, dtype=np.int64)
 
-    def __call__(self, texts: list[list]) -> list[np.ndarray]:
-        """One array of ids per list of words."""
-        if len(self.numbers) > self.held:
-            self._clear()
-        number = self.numbers.__getitem__
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        words = np.fromiter(map(number, chain.from_iterable(texts)), np.int64, sizes.sum())
-        if self.numbers.new:
-            self._learn(self.numbers.new)
-            self.numbers.new = []
+    def _ids_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of numbered words in a row, and where each word's ids end."""
         begins = self.ends[words]
         counts = self.ends[words + 1] - begins
         after = np.cumsum(counts)
-        ids = self.ids[np.repeat(begins - after + counts, counts) + np.arange(after[-1] if len(after) else 0)]
+        total = after[-1] if len(after) else 0
+        return self.ids[np.repeat(begins - after + counts, counts) + np.arange(total)], after
+
+    def __call__(self, texts: list[list]) -> list[np.ndarray]:
+        """One array of ids per list of words."""
+        if (kept := self.words.trim()) is not None:
+            self.ids, after = self._ids_of(kept)
+            self.ends = np.append(0, after)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        words, new = self.words.look_up(chain.from_iterable(texts), sizes.sum())
+        if new:
+            self._learn(new)
+        ids, after = self._ids_of(words)
         return np.split(ids, np.append(0, after)[np.cumsum(sizes)[:-1]])
 
     def _learn(self, words: list) -> None:
         ids, sizes = self.encode(words)
         ends = self.ends[-1] + np.cumsum(sizes)
         while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+            self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), 1 << 16), np.int32)])
         self.ids[self.ends[-1]:ends[-1]] = ids
         self.ends = np.concatenate([self.ends, ends])
 

@@ -16,14 +16,16 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import read_table
+from aerolap.llm.common import WordMemory, read_table
 from aerolap.session import stored
 
 ORDER = 5
@@ -34,8 +36,11 @@ PASSAGE = 4
 #: Labelled documents that fit the logistic curve, at most about this many (drawn by a hash).
 CURVE_ROWS = 50_000
 THRESHOLD = 0.7
-#: Distinct words that a task counts or remembers at a time.
-WORDS_HELD = 1 << 19
+#: Labelled documents that the models learn from, at most about this many (drawn by a hash).
+TRAINING_ROWS = 1 << 22
+#: Distinct words that a task counts, and that it remembers, at a time.
+WORDS_COUNTED = 1 << 17
+WORDS_HELD = 1 << 18
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
@@ -56,41 +61,82 @@ def _keys(codes: np.ndarray) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(29))) * _MIX[0]).view(np.int64)
 
 
+def _gram_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of all grams of ``words``, how many each word has, and where they start."""
+    spelled = [_spelled(w) for w in words]
+    sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+    codes = np.frombuffer("".join(spelled).encode("utf-32-le"), dtype=np.uint32)
+    counts = sizes - ORDER + 1
+    first = np.cumsum(counts) - counts
+    at = np.repeat(np.cumsum(sizes) - sizes - first, counts) + np.arange(counts.sum())
+    return codes[at[:, None] + np.arange(ORDER)], counts, first
+
+
 def _codes(grams: pd.Series, size: int) -> np.ndarray:
     return np.frombuffer("".join(grams).encode("utf-32-le"), dtype=np.uint32).reshape(-1, size)
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """gram, n0 and n1 for all grams of ``docs`` (text, toxic).
-
-    n0 and n1 count ordinary and toxic training documents' grams; a gram seen only in
-    documents without a label has zeros.
+@dataclass
+class Labels:
+    """Training labels by document: ascending ids, and whether each document is toxic."""
+
+    ids: np.ndarray
+    toxic: np.ndarray
+
+    def of(self, ids: pa.Array) -> np.ndarray:
+        """1 (toxic), 0 (ordinary) or -1 (no label) for each id."""
+        if not len(self.ids):
+            return np.full(len(ids), -1)
+        wanted = ids.fill_null(0).to_numpy(zero_copy_only=False)
+        at = np.minimum(np.searchsorted(self.ids, wanted), len(self.ids) - 1)
+        known = (self.ids[at] == wanted) & ids.is_valid().to_numpy(zero_copy_only=False)
+        return np.where(known, self.toxic[at], -1)
+
+
+def _gram_counts(words: dict[int, Counter]) -> pa.RecordBatch:
+    """gram, n0 and n1 of the counted words of each class."""
+    codes, ordinary, toxic = [], [], []
+    for label, counted in words.items():
+        if counted:
+            grams, sizes, _ = _gram_codes(list(counted))
+            n = np.repeat(np.fromiter(counted.values(), np.int64, len(counted)), sizes)
+            codes.append(grams)
+            ordinary.append(n * (label == 0))
+            toxic.append(n * (label == 1))
+    grams = np.concatenate(codes)
+    _, first, place = np.unique(_keys(grams), return_index=True, return_inverse=True)
+    text = grams[first].tobytes().decode("utf-32-le")
+    n0, n1 = (np.bincount(place, np.concatenate(n)).astype(np.int64) for n in (ordinary, toxic))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([text[i:i + ORDER] for i in range(0, len(text), ORDER)], pa.string()),
+         pa.array(n0), pa.array(n1)], ["gram", "n0", "n1"])
+
+
+def count_grams(docs: DataFrame, labels: Labels) -> DataFrame:
+    """gram, n0 and n1 for all grams of ``docs`` (doc_id, text).
+
+    n0 and n1 count the grams of ordinary and toxic documents; a gram seen only in
+    documents without a label has zeros.  Texts stay where they are: the labels, sorted
+    arrays of bounded size, travel to them.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(labels)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         words: dict[int, Counter] = {-1: Counter(), 0: Counter(), 1: Counter()}
-
-        def grams() -> pd.DataFrame:
-            total = {c: Counter() for c in words}
-            for c, counted in words.items():
-                for word, n in counted.items():
-                    s = _spelled(word)
-                    for i in range(len(s) - ORDER + 1):
-                        total[c][s[i:i + ORDER]] += n
-                counted.clear()
-            seen = list(set().union(*total.values()))
-            return pd.DataFrame({"gram": seen, "n0": [total[0][g] for g in seen],
-                                 "n1": [total[1][g] for g in seen]})
-
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                words[toxic].update(split_words(text))
-                if sum(map(len, words.values())) > WORDS_HELD:
-                    yield grams()
-        yield grams()
-
-    return docs.select("text", F.coalesce(F.col("toxic").cast("int"), F.lit(-1)).alias("toxic")
-                       ).mapInPandas(count, "gram string, n0 long, n1 long").groupBy("gram").agg(
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                for text, toxic in zip(part["text"].to_pylist(), known.of(part["doc_id"]).tolist()):
+                    words[toxic].update(split_words(text))
+                if sum(map(len, words.values())) > WORDS_COUNTED:
+                    yield _gram_counts(words)
+                    words = {c: Counter() for c in words}
+        if any(words.values()):
+            yield _gram_counts(words)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        count, "gram string, n0 long, n1 long").groupBy("gram").agg(
         F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
@@ -144,23 +190,16 @@ class RatioTables:
         """(sum of log ratios, characters) of each word."""
         if not words:
             return np.zeros(0), np.zeros(0)
-        spelled = [_spelled(w) for w in words]
-        sizes = np.array([len(s) for s in spelled])
-        codes = np.frombuffer("".join(spelled).encode("utf-32-le"), dtype=np.uint32)
-        starts = np.cumsum(sizes) - sizes
-        counts = sizes - ORDER + 1
-        first = np.cumsum(counts) - counts
-        at = np.repeat(starts - first, counts) + np.arange(counts.sum())
-        grams = codes[at[:, None] + np.arange(ORDER)]
+        grams, counts, first = _gram_codes(words)
         ratio = self.grams.find(grams, np.nan)
         unseen = np.isnan(ratio)
         ratio[unseen] = self.contexts.find(grams[unseen, :-1], 0.0)
         return np.add.reduceat(ratio.astype(np.float64), first), counts.astype(np.float64)
 
 
-def train_ratios(docs: DataFrame) -> RatioTables:
-    """The model from ``docs`` (text, toxic: 1, 0 or null where the label is not to be used)."""
-    grams = stored(count_grams(docs), "character-grams")
+def train_ratios(docs: DataFrame, labels: Labels) -> RatioTables:
+    """The model from all ``docs`` (doc_id, text) and the ``labels`` of some."""
+    grams = stored(count_grams(docs, labels), "character-grams")
     seen = grams.where(F.col("n0") + F.col("n1") > 0).withColumn(
         "_context", F.substring("gram", 1, ORDER - 1))
     contexts = stored(seen.groupBy("_context").agg(*[
@@ -207,22 +246,20 @@ def passage_ratio(spark: SparkSession, tables: RatioTables) -> Callable[[Column]
     @F.pandas_udf("double")
     def ratio(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = RatioTables(*shared.value)
-        places: dict[str, int] = {}
+        memory = WordMemory(WORDS_HELD)
         sums = sizes = np.zeros(0)
         for batch in texts:
             out = np.zeros(len(batch))
             for at in range(0, len(batch), 256):
+                if (kept := memory.trim()) is not None:
+                    sums, sizes = sums[kept], sizes[kept]
                 part = [split_words(t) for t in batch.iloc[at:at + 256]]
-                new = list(set().union(*part).difference(places))
-                if len(places) + len(new) > WORDS_HELD:
-                    places, sums, sizes = {}, np.zeros(0), np.zeros(0)
-                    new = list(set().union(*part))
-                places.update(zip(new, range(len(places), len(places) + len(new))))
-                for held in [model.words(new)]:
-                    sums, sizes = np.append(sums, held[0]), np.append(sizes, held[1])
-                for i, words in enumerate(part, at):
-                    if words:
-                        ids = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+                ends = np.cumsum([len(words) for words in part])
+                places, new = memory.look_up(chain.from_iterable(part), ends[-1])
+                learnt = model.words(new)
+                sums, sizes = np.append(sums, learnt[0]), np.append(sizes, learnt[1])
+                for i, ids in enumerate(np.split(places, ends[:-1]), at):
+                    if len(ids):
                         n = min(PASSAGE, len(ids))
                         s, c = (np.cumsum(np.append(0.0, x[ids])) for x in (sums, sizes))
                         out[i] = ((s[n:] - s[:-n]) / (c[n:] - c[:-n])).max()
@@ -256,28 +293,33 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def toxicity_score(docs: DataFrame, labels: DataFrame, curve_rows: int = CURVE_ROWS
-                   ) -> Callable[[Column], Column]:
+def toxicity_score(docs: DataFrame, labels: DataFrame, curve_rows: int = CURVE_ROWS,
+                   training_rows: int = TRAINING_ROWS) -> Callable[[Column], Column]:
     """Learn from ``labels`` (doc_id, toxic) and return a column function: score of a text.
 
     ``docs`` supplies the texts of the labelled rows and the shared counts of all rows.
     A quarter of the labels, about ``curve_rows`` at most, fits the logistic curve; all
-    others go into the class counts.  Missing labels and ids are ignored.  Without labels
-    of both kinds in both parts every text scores 0.
+    others, about ``training_rows`` at most, go into the class counts.  Missing labels and
+    ids are ignored.  Without labels of both kinds in both parts every text scores 0.
     """
     spark = docs.sparkSession
     usable = stored(labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-                    .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("_toxic")), "labels")
-    share = min(1.0, 4 * curve_rows / max(usable.count(), 1))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    marks = usable.select(
-        F.col("doc_id").alias("_labelled"), "_toxic",
-        (drawn & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0)).alias("_curve"))
+                    .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+                    .agg(F.max("toxic").cast("int").alias("_toxic")), "labels")
+    known = max(usable.count(), 1)
+
+    def drawn(rows: int, seed: int) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(
+            min(1.0, rows / known) * (1 << 20))
+
+    for_curve = drawn(min(curve_rows, -(-known // 4)), 1)
+    marks = usable.select(F.col("doc_id").alias("_labelled"), "_toxic", for_curve.alias("_curve"))
+    learnt = usable.where(~for_curve & drawn(training_rows, 2)).orderBy("doc_id").toArrow()
+    tables = train_ratios(docs, Labels(learnt["doc_id"].to_numpy(),
+                                       learnt["_toxic"].to_numpy().astype(np.int8)))
+    ratio = passage_ratio(spark, tables)
     texts = docs.select("doc_id", "text")
     of_label = F.col("doc_id") == F.col("_labelled")
-    tables = train_ratios(texts.join(marks, of_label, "left").select(
-        "text", F.when(~F.col("_curve"), F.col("_toxic")).alias("toxic")))
-    ratio = passage_ratio(spark, tables)
     held = texts.join(F.broadcast(marks.where("_curve")), of_label).select(
         ratio("text").alias("x"), F.col("_toxic").alias("y")).toPandas()
     if held["y"].nunique() < 2:

@@ -15,6 +15,7 @@ import pytest
 
 from aerolap.llm import (exact_dedup, hamming_search, jaccard_join, license_scan, mixing,
                          sentence_pieces, sharding, token_file, toxicity, url_filter)
+from aerolap.llm.common import WordIds, WordMemory, in_a_row
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 #: Made up for the tests: copies, near copies, missing and odd texts, repeated ids.
@@ -285,3 +286,32 @@ def test_toxicity_learns_from_every_label(spark):
     score = toxicity.toxicity_score(docs, known, 20)
     got = docs.where("doc_id >= 1000").select(score(docs.text).alias("s")).toPandas()["s"]
     assert (got >= toxicity.THRESHOLD).all()
+
+
+def test_toxicity_with_more_partitions_than_rows(spark, docs, nothing):
+    known = spark.createDataFrame([(i, i % 2) for i in range(1, 13)], "doc_id long, toxic int")
+    for rows, labels in ((docs.repartition(40), known), (docs, known.limit(0)), (nothing, known)):
+        score = toxicity.toxicity_score(rows, labels)
+        scores = [r.s for r in rows.select(score(rows["text"]).alias("s")).collect()]
+        assert len(scores) == rows.count() and all(0 <= s <= 1 for s in scores)
+
+
+def test_word_memory_keeps_repeated_words():
+    memory = WordMemory(held=4)
+    first, new = memory.look_up(["a", "b", "a", "c"], 4)
+    assert first.tolist() == [0, 1, 0, 2] and new == ["a", "b", "c"]
+    assert memory.trim() is None
+    memory.look_up(["c", "d", "e", "b"], 4)
+    assert memory.trim().tolist() == [1, 2]
+    again, new = memory.look_up(["c", "a", "b"], 3)
+    assert again.tolist() == [1, 2, 0] and new == ["a"]
+
+
+def test_word_ids_survive_forgetting():
+    # A made-up encoder: every word's ids are its length and its letters.
+    ids = WordIds(lambda words: in_a_row([[len(w), *map(ord, w)] for w in words]), held=3)
+    texts = [["ab", "c"], [], ["def", "ab"], ["c", "x", "y"], ["ab", "zz"], ["c", "ab", "q"]]
+    for at in range(0, 6, 2):
+        got = ids(texts[at:at + 2])
+        assert [g.tolist() for g in got] == [
+            [i for w in t for i in (len(w), *map(ord, w))] for t in texts[at:at + 2]]
