@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolap.plans import (
-    aircraft, distributions, menu, models, network, quality, regional, traffic)
+    aircraft, distributions, menu, models, network, quality, regional, schedule, spells, traffic)
 from aerolap.session import scratch_path
 from aerolap.sources import lookups, maintenance, tables
 
@@ -74,6 +74,12 @@ def airport_inefficiency(spark: SparkSession, data_dir: str,
                      "inefficiency_index nulls first", "airport_id")
 
 
+def airport_pair_inefficiency(spark: SparkSession, data_dir: str,
+                              states: Iterable[str] | str = menu.DEFAULT_STATES) -> DataFrame:
+    return menu.airport_pair_inefficiency(tables.ontime(spark, data_dir),
+                                          tables.airports(spark, data_dir), states)
+
+
 def airport_inefficiency_by_year(spark: SparkSession, data_dir: str,
                                  states: Iterable[str] | str = menu.DEFAULT_STATES) -> DataFrame:
     return _in_order(menu.airport_inefficiency_by_year(tables.ontime(spark, data_dir),
@@ -283,6 +289,33 @@ def sample_flights_by_carrier(spark: SparkSession, data_dir: str, fraction: floa
     return distributions.sample_flights_by_carrier(tables.ontime(spark, data_dir), fraction, seed)
 
 
+# ---- flight times, and runs of days and months ------------------------------------------
+
+def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.aircraft_rotations(tables.flight_times(spark, data_dir))
+
+
+def missed_connections_by_airport(spark: SparkSession, data_dir: str, shortest: int = 30,
+                                  longest: int = 180) -> DataFrame:
+    return schedule.missed_connections_by_airport(tables.flight_times(spark, data_dir), shortest, longest)
+
+
+def carrier_time_lost_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.carrier_time_lost_by_phase(tables.flight_times(spark, data_dir))
+
+
+def taxi_out_congestion(spark: SparkSession, data_dir: str, free_percent: int = 10) -> DataFrame:
+    return schedule.taxi_out_congestion(tables.flight_times(spark, data_dir), free_percent)
+
+
+def airport_disruption_events(spark: SparkSession, data_dir: str, share: float = 0.25) -> DataFrame:
+    return spells.airport_disruption_events(tables.ontime(spark, data_dir), share)
+
+
+def carrier_route_service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spells.carrier_route_service_spells(tables.ontime(spark, data_dir))
+
+
 # ---- jobs that write ----------------------------------------------------------------
 
 def regional_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

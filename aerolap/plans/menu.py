@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from aerolap.functions.expressions import (
     cancellation_reason, count_if, inefficiency_index, penalty_score, percentage)
 from aerolap.operators.filters import (
-    cancelled_predicate, departure_status_predicate, distinct_years, filter_origin_states,
-    filter_year_range, filter_years)
+    cancelled_predicate, clean_state_names, departure_status_predicate, distinct_years,
+    filter_origin_states, filter_year_range, filter_years)
 from aerolap.operators.joins import lookup_description
 from aerolap.operators.metrics import count_where
 from aerolap.operators.ranking import (
@@ -343,3 +343,49 @@ SELECT r1.year, r1.airport_id, a.d AS airport_name, r1.avg_delay, r1.cancellatio
 FROM r1 JOIN r2 ON r1.airport_id = r2.airport_id AND r1.year = r2.year
 JOIN a ON a.Code = r1.airport_id
 """
+
+
+def airport_pair_inefficiency(flights: DataFrame, airports: DataFrame,
+                              states: Iterable[str] | str = DEFAULT_STATES) -> DataFrame:
+    """Rank the directed routes between airports of the chosen states and combine the ranks.
+
+    The steps of ``airport_inefficiency`` with a route in place of an airport: flights count
+    when both ends lie in the chosen states, and capacity is the route's operated flights.
+    """
+    pair = ["origin_airport_id", "dest_airport_id"]
+    chosen = clean_state_names(states)
+    routes = flights.where(F.col("OriginStateName").isin(chosen) & F.col("DestStateName").isin(chosen)
+                           ).groupBy(F.col("OriginAirportID").alias(pair[0]),
+                                     F.col("DestAirportID").alias(pair[1])).agg(
+        F.avg("DepDelay").alias("avg_delay"), F.avg("Cancelled").alias("cancellation_rate"),
+        count_if(cancelled_predicate(False)).alias("capacity"))
+    ties = [asc_last(c) for c in pair]
+    ranked = global_position(routes, [asc_first("avg_delay"), *ties], "delay_rank")
+    ranked = global_position(ranked, [asc_first("cancellation_rate"), *ties], "cancellation_rank")
+    ranked = global_position(ranked.where(F.col("capacity") > 0), [F.col("capacity").desc(), *ties],
+                             "capacity_rank")
+    named = lookup_description(ranked, airports, pair[0], "origin_name", how="inner")
+    named = lookup_description(named, airports, pair[1], "dest_name", how="inner")
+    return named.select(
+        *pair, "origin_name", "dest_name", "avg_delay", "cancellation_rate", "capacity", "delay_rank",
+        "cancellation_rank", "capacity_rank",
+        inefficiency_index("delay_rank", "cancellation_rank", "capacity_rank").alias("inefficiency_index"))
+
+
+AIRPORT_PAIR_INEFFICIENCY_SQL = """
+WITH d AS (SELECT OriginAirportID AS o, DestAirportID AS t, avg(DepDelay) AS avg_delay,
+                  avg(Cancelled) AS cancellation_rate, count(CASE WHEN Cancelled = 0 THEN 1 END) AS capacity
+           FROM ontime WHERE OriginStateName IN ('California', 'Texas')
+            AND DestStateName IN ('California', 'Texas') GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (ORDER BY avg_delay NULLS FIRST, o, t) - 1 AS dr,
+                row_number() OVER (ORDER BY cancellation_rate NULLS FIRST, o, t) - 1 AS cr FROM d),
+k AS (SELECT *, row_number() OVER (ORDER BY capacity DESC, o, t) - 1 AS kr FROM r WHERE capacity > 0),
+a AS (SELECT Code, min(Description) AS d FROM l_airport_id GROUP BY Code)
+SELECT o AS origin_airport_id, t AS dest_airport_id, x.d AS origin_name, y.d AS dest_name, avg_delay,
+       cancellation_rate, CAST(capacity AS BIGINT) AS capacity, CAST(dr AS BIGINT) AS delay_rank,
+       CAST(cr AS BIGINT) AS cancellation_rank, CAST(kr AS BIGINT) AS capacity_rank,
+       CAST(dr + cr + kr AS DOUBLE)
+         + sqrt(CAST(3 * (dr * dr + cr * cr + kr * kr) - (dr + cr + kr) * (dr + cr + kr) AS DOUBLE)) / 3.0
+         AS inefficiency_index
+FROM k JOIN a x ON x.Code = o JOIN a y ON y.Code = t
+"""

@@ -68,3 +68,4 @@ AIRPORTS = "l_airport_id"
 CARRIERS = "l_unique_carriers"
 STATES = "us_states"
 EXTRACT_LINES = "extract_lines"
+FLIGHT_TIMES = "flight_times"

@@ -108,7 +108,36 @@ def local_os_path(path: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists where Spark itself would look for it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """(file system, path) as Hadoop objects."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name in one step; fail if ``target`` exists."""
+    fs, new = _file_system(spark, target)
+    if fs.exists(new) or not fs.rename(_file_system(spark, source)[1], new):
+        raise FileExistsError(f"cannot rename {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling function has made itself."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names directly inside ``path``."""
+    fs, hpath = _file_system(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without relative parts."""
+    fs, hpath = _file_system(spark, path)
+    return fs.makeQualified(hpath).toString()

@@ -16,11 +16,12 @@ with the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolap.schema import ONTIME_COLUMNS
+from aerolap.session import stored
 
 SUPPLEMENTARY_FOLDER = "SupplementaryCSVs/"
 FIELD_COUNT = len(ONTIME_COLUMNS) + 1
@@ -37,18 +38,34 @@ _DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def read_text_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` (any depth, any suffix) as (file_name, content).
+def text_lines(reader, root: str) -> DataFrame:
+    """Every line of the files under ``root`` with its file and the start of its split.
 
-    ``file_name`` is the path relative to ``root``.  Each file is read whole by
-    one task, which keeps line numbers exact; executors need memory for a few
-    times the largest file (monthly extracts are a few hundred megabytes).
+    ``reader`` is ``spark.read`` or ``spark.readStream``.
     """
-    root = root.rstrip("/")
-    files = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-             .select(F.col("_metadata.file_path").alias("_path"), "value"))
-    return files.select(_relative_name(F.col("_path"), root).alias("file_name"),
-                        F.col("value").alias("content"))
+    return (reader.text(root, lineSep="\n", recursiveFileLookup=True)
+            .select(F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_block_start").alias("_split"), "value"))
+
+
+def number_lines(lines: DataFrame, root: str) -> DataFrame:
+    """``text_lines`` as file_name (relative to ``root``), line_no (1-based), line and header.
+
+    Large files are read by many tasks, each of which sees only its own split.  So lines
+    are first numbered within their split as the task reads them, and stored; the totals of
+    all earlier splits of the file are then added.
+    """
+    read = stored(lines.select(
+        "_path", "_split", F.monotonically_increasing_id().alias("_at"),
+        F.regexp_replace("value", "\r$", "").alias("line")), "text-lines")
+    splits = read.groupBy("_path", "_split").agg(
+        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return lines_with_header(read.join(splits, ["_path", "_split"]).select(
+        _relative_name(F.col("_path"), root.rstrip("/")).alias("file_name"),
+        number.alias("line_no"), "line"))
 
 
 def _relative_name(path: Column, root: str) -> Column:
@@ -66,20 +83,6 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in text)
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """(file_name, content) to one row per line: file_name, line_no (1-based), line, header.
-
-    Every line carries its file's first line, so a repeated header is found
-    without a join.
-    """
-    lines = files.select("file_name", F.split(F.col("content"), "\r?\n", -1).alias("_lines"))
-    # Take the header out before exploding, so that no output row keeps the whole array.
-    lines = lines.select("file_name", F.col("_lines")[0].alias("header"), "_lines")
-    return lines.select(
-        "file_name", "header", F.posexplode("_lines").alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "header")
-
-
 def lines_with_header(lines: DataFrame) -> DataFrame:
     """Attach each file's first line to a table of (file_name, line_no, line)."""
     headers = lines.where(F.col("line_no") == 1).select(
@@ -169,7 +172,7 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 def read_extract_files(spark: SparkSession, root: str) -> DataFrame:
     """Classified lines of every flight extract file under ``root``."""
-    return classify_lines(flight_lines(split_lines(read_text_files(spark, root))))
+    return classify_lines(flight_lines(number_lines(text_lines(spark.read, root), root)))
 
 
 def read_extract_typed(spark: SparkSession, root: str) -> DataFrame:

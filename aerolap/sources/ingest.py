@@ -18,16 +18,19 @@ Run as a batch job (with the package on the Python path)::
 from __future__ import annotations
 
 import argparse
+import hashlib
 import posixpath
+import re
 import sys
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolap.session import build_session, path_exists
+from aerolap.session import build_session, full_path, path_exists
 from aerolap.sources.tables import read_csv, write_parquet
 
 CSV_SUFFIX = ".csv"
@@ -77,6 +80,33 @@ def plan_ingest(spark: SparkSession, sources: Sequence[str], target: str) -> lis
     return plan
 
 
+def convert_files(spark: SparkSession, plan: Sequence[tuple[str, str]], target: str,
+                  parallel_files: int, schema: T.StructType | str | None) -> list[int]:
+    """Write each (source file, dataset path) of ``plan`` under ``target``; rows per dataset.
+
+    Fails before writing anything when a dataset exists.  Rows are counted as they are
+    written.
+    """
+    taken = [ds for _, ds in plan if path_exists(spark, f"{target}/{ds}")]
+    if taken:
+        raise FileExistsError(f"target datasets already exist: {', '.join(taken)}")
+
+    def convert(item: tuple[str, str]) -> int:
+        source, dataset = item
+        written = Observation()
+        write_parquet(read_csv(spark, literal_path(source), schema).observe(
+            written, F.count(F.lit(1)).alias("rows")), f"{target}/{dataset}")
+        return written.get["rows"]
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel_files))) as pool:
+        return list(pool.map(convert, plan))
+
+
+def literal_path(path: str) -> str:
+    """``path`` for readers that would take some of its characters as wildcards."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def ingest_csv_dirs(spark: SparkSession, sources: Sequence[str], target: str,
                     parallel_files: int = 4, schema: T.StructType | str | None = None) -> DataFrame:
     """Convert each CSV file of the sources to its own Parquet dataset under ``target``.
@@ -85,30 +115,46 @@ def ingest_csv_dirs(spark: SparkSession, sources: Sequence[str], target: str,
     concurrent Spark jobs.  Column types are inferred from each file's text,
     which costs a full extra pass over it; pass ``schema`` when every file has
     the same known layout to read each file once.  Returns one row per dataset:
-    ``dataset`` (path relative to the target) and ``row_count`` (records
-    written, counted from the written dataset).
+    ``dataset`` (path relative to the target) and ``row_count`` (records written).
     """
     target = target.rstrip("/")
     plan = plan_ingest(spark, sources, target)
-    taken = [ds for _, ds in plan if path_exists(spark, f"{target}/{ds}")]
-    if taken:
-        raise FileExistsError(f"target datasets already exist: {', '.join(taken)}")
+    counts = convert_files(spark, plan, target, parallel_files, schema)
+    return spark.createDataFrame([(ds, n) for (_, ds), n in zip(plan, counts)],
+                                 "dataset string, row_count bigint")
 
-    def convert(item: tuple[str, str]) -> None:
-        src, ds = item
-        write_parquet(read_csv(spark, src, schema), f"{target}/{ds}", mode="errorifexists")
 
-    with ThreadPoolExecutor(max_workers=max(1, int(parallel_files))) as pool:
-        for done in [pool.submit(convert, item) for item in plan]:
-            done.result()
-    manifest = None
-    for _, ds in plan:
-        counted = spark.read.parquet(f"{target}/{ds}").agg(
-            F.count(F.lit(1)).alias("row_count")).select(F.lit(ds).alias("dataset"), "row_count")
-        manifest = counted if manifest is None else manifest.unionByName(counted)
-    if manifest is None:
-        return spark.createDataFrame([], "dataset string, row_count bigint")
-    return manifest
+def separate_dataset(folder: str, file_name: str) -> str:
+    """A dataset path of its own for a file of ``folder``, given as a full path.
+
+    The folder's name is followed by a digest of its whole path, so folders that share a
+    name never share a dataset.  Characters with a meaning in paths are escaped, and no
+    name starts as hidden ones do.
+    """
+    def plain(name: str) -> str:
+        return re.sub("^[._]", lambda m: f"%{ord(m[0]):02X}", quote(name, safe=" "))
+
+    digest = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return f"{plain(posixpath.basename(folder))}-{digest}/{plain(dataset_name(file_name))}"
+
+
+def ingest_scattered_sources(spark: SparkSession, sources: Sequence[str], target: str,
+                             parallel_files: int = 4,
+                             schema: T.StructType | str | None = None) -> DataFrame:
+    """Convert the CSV files of unrelated delivery folders, same-named ones included.
+
+    Works like ``ingest_csv_dirs``, but every folder has its own place under ``target``
+    wherever it lies (see ``separate_dataset``).  A folder named twice is read once.  A
+    second run into the same target fails and changes nothing.  Returns one row per
+    dataset: ``source`` (the full path of the file), ``dataset`` and ``row_count``.
+    """
+    target = target.rstrip("/")
+    folders = dict.fromkeys(full_path(spark, source) for source in sources)
+    plan = [(f"{folder}/{name}", separate_dataset(folder, name)) for folder in folders
+            for name in list_files(spark, folder) if dataset_name(name)]
+    counts = convert_files(spark, plan, target, parallel_files, schema)
+    return spark.createDataFrame([(*item, n) for item, n in zip(plan, counts)],
+                                 "source string, dataset string, row_count bigint")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

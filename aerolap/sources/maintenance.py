@@ -7,12 +7,15 @@ target that already exists makes the job fail before it writes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolap.schema import ONTIME_COLUMN_NAMES, REQUIRED_COLUMNS
-from aerolap.session import path_exists, scratch_path
+from aerolap.schema import ONTIME_COLUMN_NAMES, ONTIME_SCHEMA, REQUIRED_COLUMNS
+from aerolap.session import (
+    list_folder, path_exists, remove_own_folder, rename_folder, stored)
 from aerolap.sources.tables import write_parquet
 
 _KINDS = {
@@ -135,35 +138,59 @@ def new_rows_to_insert(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     return fresh.join(old, _null_safe_match(columns, "_old_"), "left_anti")
 
 
-def merge_into_table(spark: SparkSession, table_path: str, delivered: DataFrame,
-                     partition_by: list[str] | None = None) -> DataFrame:
-    """Append the delivered rows the table does not hold yet; a rerun inserts nothing.
+DELIVERY = "delivery"
+
+
+def create_table(flights: DataFrame, table_path: str) -> None:
+    """Store ``flights`` as delivery 0 of a new table that later deliveries can be merged into.
+
+    Every delivery is a folder ``delivery=<number>`` of the table, partitioned by Year.
+    """
+    write_parquet(flights.hint("rebalance", "Year"), f"{table_path.rstrip('/')}/{DELIVERY}=0",
+                  partition_by=["Year"])
+
+
+def read_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """All rows of a table of deliveries, with the number of the delivery they came with."""
+    schema = T.StructType([*ONTIME_SCHEMA.fields, T.StructField(DELIVERY, T.IntegerType())])
+    return spark.read.schema(schema).parquet(table_path)
+
+
+def delivery_numbers(spark: SparkSession, table_path: str) -> list[int]:
+    """The deliveries that a table holds, in order."""
+    prefix = DELIVERY + "="
+    found = sorted(int(name[len(prefix):]) for name in list_folder(spark, table_path)
+                   if name.startswith(prefix))
+    if not found:
+        raise ValueError(f"not a table of deliveries: {table_path}")
+    return found
+
+
+def merge_into_table(spark: SparkSession, table_path: str, delivered: DataFrame) -> DataFrame:
+    """Add the delivered rows that the table does not hold yet; a rerun adds nothing.
 
-    The delivery is first staged once in the shared scratch folder (parsing an
-    extract is not repeated for each count and join), the rows to insert are
-    written to a second staging table (so the decision is computed once, from
-    the table as it was), and those are appended in one committed job.  A
-    failure before that commit leaves the table unchanged.  Returns one row:
-    existing_rows, inserted_rows, skipped_rows (delivered rows not added: already
-    present or repeated).
+    The table is one that ``create_table`` made, and one merge runs on it at a time.  The
+    delivery is first staged in the shared scratch folder, so an extract is parsed once.
+    The new rows are written to a folder of the table that readers skip, and renaming it
+    makes all of them visible in one step: a merge that fails before leaves the table as
+    it was.  (On object stores a rename is not one step.)  Returns one row: existing_rows,
+    inserted_rows, skipped_rows (delivered rows not added: already present or repeated).
     """
-    staged = scratch_path(spark, "merge-delivery")
-    write_parquet(delivered, staged)
-    delivered = spark.read.parquet(staged)
-    existing = spark.read.parquet(table_path)
+    number = delivery_numbers(spark, table_path)[-1] + 1
+    delivered = stored(delivered, "merge-delivery")
+    existing = read_table(spark, table_path)
     existing_rows = existing.count()
-    delivered_rows = delivered.count()
-    staging = scratch_path(spark, "merge-staging")
-    write_parquet(new_rows_to_insert(existing, delivered), staging)
-    inserted = spark.read.parquet(staging)
-    inserted_rows = inserted.count()
+    incoming = f"{table_path.rstrip('/')}/_incoming-{uuid.uuid4().hex[:12]}"
+    inserted = Observation()
+    write_parquet(new_rows_to_insert(existing, delivered).observe(
+        inserted, F.count(F.lit(1)).alias("rows")), incoming, partition_by=["Year"])
+    inserted_rows = inserted.get["rows"]
     if inserted_rows:
-        writer = inserted.select(*existing.columns).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(table_path)
+        rename_folder(spark, incoming, f"{table_path.rstrip('/')}/{DELIVERY}={number}")
+    else:
+        remove_own_folder(spark, incoming)
     return spark.createDataFrame(
-        [(existing_rows, inserted_rows, delivered_rows - inserted_rows)],
+        [(existing_rows, inserted_rows, delivered.count() - inserted_rows)],
         "existing_rows bigint, inserted_rows bigint, skipped_rows bigint")
 
 

@@ -63,3 +63,7 @@ def states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, schema.EXTRACT_LINES)
+
+
+def flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, schema.FLIGHT_TIMES)

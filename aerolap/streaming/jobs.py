@@ -6,8 +6,7 @@ Progress (which files were read) and aggregation state live in the checkpoint
 folder, so a query stopped at any point and started again with the same
 checkpoint neither loses nor double-counts a row.  No watermark is set: rows
 are never dropped as late, however late they arrive, and the state keeps one
-entry per key (years, carrier-years, airport-days, or distinct rows for
-de-duplication).
+entry per key (years, carrier-years or airport-days).
 
 For large state use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClassName``), which
@@ -18,14 +17,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolap.functions.expressions import count_if, penalty_score
 from aerolap.operators.filters import cancelled_predicate, departure_status_predicate
 from aerolap.schema import ONTIME_COLUMN_NAMES, ONTIME_SCHEMA
+from aerolap.session import path_exists, stored
 from aerolap.sources import extract
-from aerolap.streaming.upsert import (
-    bucketed_upsert, read_latest, read_upserted, versioned_upsert)
+from aerolap.sources.maintenance import new_rows_to_insert
+from aerolap.streaming.upsert import read_upserted, upsert
 
 
 def fact_stream(spark: SparkSession, source: str,
@@ -45,9 +46,13 @@ def _start(df: DataFrame, checkpoint: str, foreach_batch, trigger: dict | None,
     return writer.start()
 
 
+def _staging(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/upsert-staging"
+
+
 # ---- running flights per year -------------------------------------------------------
 
-FLIGHTS_PER_YEAR_COLUMNS = ["year", "flights"]
+FLIGHTS_PER_YEAR_SCHEMA = "year int, flights bigint"
 
 
 def start_flights_per_year(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -55,16 +60,18 @@ def start_flights_per_year(spark: SparkSession, source: str, table: str, checkpo
     """Keep flights per year (cancelled and repeated rows included) in ``table``."""
     counts = fact_stream(spark, source).groupBy(F.col("Year").alias("year")).agg(
         F.count(F.lit(1)).alias("flights"))
-    return _start(counts, checkpoint, versioned_upsert(table), trigger, "flights_per_year")
+    sink = upsert(table, ["year"], _staging(checkpoint), F.lit("all"))
+    return _start(counts, checkpoint, sink, trigger, "flights_per_year")
 
 
 def read_flights_per_year(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["year"], FLIGHTS_PER_YEAR_COLUMNS)
+    return read_upserted(spark, table, FLIGHTS_PER_YEAR_SCHEMA)
 
 
 # ---- carrier penalty per year ---------------------------------------------------------
 
-CARRIER_PENALTY_COLUMNS = ["carrier", "year", "flights", "delayed", "cancelled", "score"]
+CARRIER_PENALTY_SCHEMA = ("carrier string, year int, flights bigint, delayed bigint, "
+                          "cancelled bigint, score double")
 
 
 def _with_score(batch: DataFrame) -> DataFrame:
@@ -79,18 +86,18 @@ def start_carrier_penalty(spark: SparkSession, source: str, table: str, checkpoi
         F.count(F.lit(1)).alias("flights"),
         count_if(departure_status_predicate("late")).alias("delayed"),
         count_if(cancelled_predicate(True)).alias("cancelled"))
-    return _start(counts, checkpoint, versioned_upsert(table, _with_score), trigger,
-                  "carrier_penalty")
+    sink = upsert(table, ["carrier", "year"], _staging(checkpoint), F.lit("all"), _with_score)
+    return _start(counts, checkpoint, sink, trigger, "carrier_penalty")
 
 
 def read_carrier_penalty(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ["carrier", "year"], CARRIER_PENALTY_COLUMNS)
+    return read_upserted(spark, table, CARRIER_PENALTY_SCHEMA)
 
 
 # ---- daily status per origin airport ------------------------------------------------
 
-AIRPORT_DAILY_COLUMNS = ["airport_id", "flight_date", "flights", "cancelled", "late",
-                         "delay_sum", "delay_count", "avg_delay"]
+AIRPORT_DAILY_SCHEMA = ("airport_id int, flight_date date, flights bigint, cancelled bigint, "
+                        "late bigint, delay_sum double, delay_count bigint, avg_delay double")
 
 
 def _with_avg(batch: DataFrame) -> DataFrame:
@@ -99,12 +106,11 @@ def _with_avg(batch: DataFrame) -> DataFrame:
 
 
 def start_airport_daily_status(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               trigger: dict | None = None, buckets: int = 16) -> StreamingQuery:
+                               trigger: dict | None = None) -> StreamingQuery:
     """Upsert each changed (origin airport, day) with its running figures into ``table``.
 
-    The table holds one row per airport and day, bucketed by key; each batch
-    rewrites only the buckets it changed (see ``bucketed_upsert``).  Its
-    staging copies go under ``<checkpoint>/upsert-staging``.
+    The table holds one row per airport and day, partitioned by month.  Deliveries mostly
+    hold recent days, so a batch rewrites the last months and the months of late rows.
     """
     counts = fact_stream(spark, source).groupBy(
         F.col("OriginAirportID").alias("airport_id"), F.col("FlightDate").alias("flight_date")).agg(
@@ -113,33 +119,41 @@ def start_airport_daily_status(spark: SparkSession, source: str, table: str, che
         count_if(departure_status_predicate("late")).alias("late"),
         F.sum("DepDelay").alias("delay_sum"),
         F.count("DepDelay").alias("delay_count"))
-    sink = bucketed_upsert(table, ["airport_id", "flight_date"],
-                           f"{checkpoint.rstrip('/')}/upsert-staging", buckets, _with_avg)
+    sink = upsert(table, ["airport_id", "flight_date"], _staging(checkpoint),
+                  F.date_format("flight_date", "yyyy-MM"), _with_avg)
     return _start(counts, checkpoint, sink, trigger, "airport_daily_status")
 
 
 def read_airport_daily_status(spark: SparkSession, table: str) -> DataFrame:
-    return read_upserted(spark, table, AIRPORT_DAILY_COLUMNS)
+    return read_upserted(spark, table, AIRPORT_DAILY_SCHEMA)
 
 
 # ---- de-duplication ----------------------------------------------------------------------
 
 def start_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
-    """Append the first copy of every distinct row to ``output`` (a Parquet file sink).
+    """Append the first copy of every distinct row to ``output``.
 
-    The rows already seen are the state of a streaming de-duplication on all
-    columns; the file sink's commit log makes each appended batch exactly-once.
+    What was seen before is the output itself: each batch is compared with the stored rows
+    of its own flight dates, so no state grows with the stream.  A batch writes below
+    ``batch_id=<n>``, and a replayed one replaces what it wrote.
     """
-    rows = fact_stream(spark, source).dropDuplicates()
-    writer = (rows.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).queryName("dedup_ontime"))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(output)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        delivered = stored(batch, "stream-delivery")
+        fresh = delivered.dropDuplicates()
+        if path_exists(session, output):
+            schema = T.StructType([*ONTIME_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+            earlier = session.read.schema(schema).parquet(output).where(F.col("batch_id") < batch_id)
+            fresh = new_rows_to_insert(earlier, delivered)
+        fresh.write.mode("overwrite").partitionBy("Year").parquet(
+            f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    return _start(fact_stream(spark, source), checkpoint, write, trigger, "dedup_ontime", "append")
 
 
 def read_dedup(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*ONTIME_COLUMN_NAMES)
+    return spark.read.schema(ONTIME_SCHEMA).parquet(output).select(*ONTIME_COLUMN_NAMES)
 
 
 # ---- continuous ingest of extract files -------------------------------------------------
@@ -149,8 +163,7 @@ def start_extract_ingest(spark: SparkSession, source: str, table: str, quarantin
                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """Parse extract files as they land in ``source``; typed rows and rejects to two tables.
 
-    Each file is read whole (exact line numbers) and classified like the batch
-    reader.  A micro-batch writes its typed rows and its rejected lines under
+    Files are read in splits, numbered and classified like the batch reader does.  A micro-batch writes its typed rows and its rejected lines under
     ``batch_id=<n>`` with overwrite, so a replayed batch replaces its own output;
     the file source's log in the checkpoint records which files are done.
     """
@@ -158,14 +171,11 @@ def start_extract_ingest(spark: SparkSession, source: str, table: str, quarantin
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.text(root, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("_path"), "value")
+    lines = extract.text_lines(reader, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        named = batch.select(extract._relative_name(F.col("_path"), root).alias("file_name"),
-                             F.col("value").alias("content"))
         classified = extract.classify_lines(
-            extract.flight_lines(extract.split_lines(named))).persist()
+            extract.flight_lines(extract.number_lines(batch, root))).persist()
         try:
             extract.typed_rows(classified).write.mode("overwrite").parquet(
                 f"{table.rstrip('/')}/batch_id={batch_id}")
@@ -174,7 +184,7 @@ def start_extract_ingest(spark: SparkSession, source: str, table: str, quarantin
         finally:
             classified.unpersist()
 
-    writer = (files.writeStream.option("checkpointLocation", checkpoint)
+    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(write).queryName("extract_ingest"))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import glob
 import os
 import re
 
@@ -117,7 +118,7 @@ def test_merge_inserts_once(spark, tmp_path, sf001):
     flights = tables.ontime(spark, sf001)
     table, ref = str(tmp_path / "table"), str(tmp_path / "ref")
     base = spark.read.parquet(sf001 + "/ontime.parquet").orderBy(*flights.columns).limit(3000)
-    base.write.parquet(table)
+    maintenance.create_table(base, table)
     base.write.parquet(ref)
     expected = flights.distinct().subtract(spark.read.parquet(ref)).count()
     delivered = flights.union(flights.limit(10))  # every row plus some re-deliveries
@@ -218,7 +219,7 @@ def test_regional_report_writes_each_result_once(spark, tmp_path, odd):
 def test_failed_merge_leaves_table_unchanged(spark, tmp_path, sf001):
     flights = tables.ontime(spark, sf001)
     table = str(tmp_path / "table")
-    flights.write.parquet(table)
+    maintenance.create_table(flights, table)
     before = sorted(os.listdir(table))
     # A delivery whose rows fail while being read, standing in for a broken run.
     broken = flights.withColumn("Year", F.raise_error(F.lit("delivery unreadable")).cast("int"))
@@ -245,3 +246,89 @@ def test_ingest_refuses_two_files_for_one_dataset(spark, tmp_path):
     with pytest.raises(ValueError, match="would both become"):
         ingest.ingest_csv_dirs(spark, sources, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_merge_that_fails_during_the_final_write(spark, tmp_path, sf001, monkeypatch):
+    flights = tables.ontime(spark, sf001)
+    table = str(tmp_path / "table")
+    maintenance.create_table(flights.where("Month < 7"), table)
+    rows = flights.where("Month < 7").count()
+
+    def lose_driver(spark, source, target):
+        # All files of the delivery are written, and none of them may be visible.
+        assert glob.glob(f"{source}/Year=*/*.parquet")
+        raise RuntimeError("driver lost")
+
+    with monkeypatch.context() as crash, pytest.raises(RuntimeError):
+        crash.setattr(maintenance, "rename_folder", lose_driver)
+        maintenance.merge_into_table(spark, table, flights)
+    assert maintenance.read_table(spark, table).count() == rows
+    again = maintenance.merge_into_table(spark, table, flights).first()
+    assert (again.existing_rows, again.inserted_rows) == (rows, flights.where("Month > 6").distinct().count())
+
+
+def test_files_read_in_splits_keep_line_numbers(spark, tmp_path):
+    lines = [HEADER] + [GOOD.replace("10.00", f"{i}.00") if i % 50 else "broken," for i in range(1, 900)]
+    write(str(tmp_path / "in" / "large.csv"), "\r\n".join(lines) + "\n")
+    write(str(tmp_path / "in" / "small.csv"), "\n".join([HEADER, "", GOOD]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        raw = extract.text_lines(spark.read, str(tmp_path / "in"))
+        assert raw.select("_path", "_split").distinct().count() > 10
+        typed = extract.read_extract_typed(spark, str(tmp_path / "in")).collect()
+        bad = extract.extract_quarantine(spark, str(tmp_path / "in")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.file_name, r.line_no) for r in typed) == sorted(
+        [("small.csv", 3)] + [("large.csv", i + 1) for i in range(1, 900) if i % 50])
+    assert sorted(r.line_no for r in bad) == [i + 1 for i in range(50, 900, 50)]
+
+
+def test_scattered_sources_never_share_a_dataset(spark, tmp_path):
+    folders = [tmp_path / f for f in ("main", "x/more", "y/more", "y/.more")]
+    for i, folder in enumerate(folders):
+        folder.mkdir(parents=True)
+        for name in ("f.csv", "_a[1]*.csv", "f.CSV", "...csv"):
+            (folder / name).write_text("a\n" + "1\n" * (i + 1))
+    sources = [str(f) for f in folders] + [f"{folders[0]}/"]
+    target = tmp_path / "out"
+    made = ingest.ingest_scattered_sources(spark, sources, str(target)).collect()
+    assert len(made) == 12 == len({r.dataset for r in made})
+    for r in made:
+        path = target / r.dataset
+        assert target in path.resolve().parents
+        assert spark.read.parquet(ingest.literal_path(str(path))).count() == r.row_count
+        assert r.row_count == 1 + [str(f) for f in folders].index(os.path.dirname(r.source.split(":", 1)[1]))
+    files = sorted(map(str, target.rglob("*")))
+    with pytest.raises(FileExistsError):
+        ingest.ingest_scattered_sources(spark, sources, str(target))
+    assert sorted(map(str, target.rglob("*"))) == files
+
+
+def test_summary_follows_the_deliveries(spark, tmp_path, sf001):
+    from aerolap.sources import summary
+    from tests.conftest import normalize
+
+    flights = tables.ontime(spark, sf001)
+    table, target = str(tmp_path / "table"), tmp_path / "summary"
+
+    def refresh():
+        got = summary.refresh_flight_summary(spark, table, str(target)).collect()
+        assert normalize(got) == normalize(
+            summary.summarise_flights(maintenance.read_table(spark, table)).collect())
+        return {str(p): p.stat().st_mtime_ns for p in target.rglob("year=*/*.parquet")}
+
+    maintenance.create_table(flights.where("Month <= 6"), table)
+    first = refresh()
+    years = [r[0] for r in flights.select("Year").distinct().orderBy("Year").collect()]
+    late = flights.where((F.col("Year") == years[0]) & (F.col("Month") > 6))
+    new_year = late.withColumn("Year", F.lit(2050))
+    maintenance.merge_into_table(spark, table, late.unionByName(new_year))
+    second = refresh()
+    changed = {p.split("year=")[1].split("/")[0] for p in second.keys() - first.keys()}
+    assert changed == {str(years[0]), "2050"}
+    assert refresh() == second
+    # The same delivery again adds no rows.
+    maintenance.merge_into_table(spark, table, late)
+    assert refresh() == second

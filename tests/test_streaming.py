@@ -6,6 +6,8 @@ import glob
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from aerolap.plans import menu, traffic
 from aerolap.sources import maintenance, tables
 from aerolap.streaming import jobs as stream
@@ -82,11 +84,9 @@ def test_extract_stream_equals_batch_reader(spark, tmp_path):
 
 
 def test_airport_day_upserts_keep_one_row_per_key(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-
     land, table, ckpt = str(tmp_path / "land"), str(tmp_path / "t"), str(tmp_path / "c")
     _arrive(_pieces(spark, sf001, tmp_path), land,
-            lambda: stream.start_airport_daily_status(spark, land, table, ckpt, buckets=4),
+            lambda: stream.start_airport_daily_status(spark, land, table, ckpt),
             replay_last=True)
     got = stream.read_airport_daily_status(spark, table)
     assert got.count() == got.select("airport_id", "flight_date").distinct().count()
@@ -101,18 +101,31 @@ def test_airport_day_upserts_keep_one_row_per_key(spark, sf001, tmp_path):
     assert normalize(got.collect()) == normalize(want.select(*got.columns).collect())
 
 
-def test_replayed_batch_comes_from_its_staged_copy(spark, tmp_path):
-    """A crash between the two steps of an overwrite leaves the table without its buckets."""
-    from aerolap.streaming.upsert import bucketed_upsert, read_upserted
+def test_replayed_batch_comes_from_its_staged_copy(spark, tmp_path, monkeypatch):
+    """A crash between the two steps of an overwrite leaves the table without its partitions."""
+    from aerolap.streaming import upsert as sinks
 
     staging = str(tmp_path / "staging")
     first = spark.createDataFrame([(i, 0) for i in range(20)], "k int, v int")
     change = spark.createDataFrame([(3, 1), (30, 1)], "k int, v int")
-    write = bucketed_upsert(str(tmp_path / "table"), ["k"], staging, buckets=1)
+    write = sinks.upsert(str(tmp_path / "table"), ["k"], staging, F.lit("all"))
     write(first, 0)
+    monkeypatch.setattr(sinks, "remove_own_folder", lambda *_: None)  # a crash before the clean-up
     write(change, 1)
     emptied = str(tmp_path / "emptied")
-    bucketed_upsert(emptied, ["k"], staging, buckets=1)(change, 1)
+    sinks.upsert(emptied, ["k"], staging, F.lit("all"))(change, 1)
     want = {**{i: 0 for i in range(20)}, 3: 1, 30: 1}
     for table in (str(tmp_path / "table"), emptied):
-        assert {r.k: r.v for r in read_upserted(spark, table, ["k", "v"]).collect()} == want
+        assert {r.k: r.v for r in sinks.read_upserted(spark, table, "k int, v int").collect()} == want
+
+
+def test_many_batches_leave_one_row_per_key(spark, tmp_path):
+    from aerolap.streaming import upsert as sinks
+
+    table, staging = tmp_path / "table", tmp_path / "staging"
+    write = sinks.upsert(str(table), ["k"], str(staging), F.col("k") % 2)
+    for batch in range(6):
+        write(spark.createDataFrame([(k, batch) for k in (0, 1, 2 * batch)], "k int, v int").distinct(), batch)
+    got = {r.k: r.v for r in sinks.read_upserted(spark, str(table), "k int, v int").collect()}
+    assert got == {0: 5, 1: 5, 2: 1, 4: 2, 6: 3, 8: 4, 10: 5}
+    assert len(glob.glob(f"{table}/part=*/*.parquet")) == 2 and not os.listdir(staging)
