@@ -38,11 +38,15 @@ PARQUET_SUFFIX = ".parquet"
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the plain files directly inside ``folder`` (any Hadoop file system)."""
+    """Names of the plain files directly inside ``folder`` (any Hadoop file system).
+
+    Names that start with an underscore or a dot are hidden files to Spark and left out.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isFile())
+    return sorted(st.getPath().getName() for st in fs.listStatus(path)
+                  if st.isFile() and st.getPath().getName()[0] not in "._")
 
 
 def dataset_name(file_name: str) -> str | None:

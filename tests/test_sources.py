@@ -289,12 +289,12 @@ def test_scattered_sources_never_share_a_dataset(spark, tmp_path):
     folders = [tmp_path / f for f in ("main", "x/more", "y/more", "y/.more")]
     for i, folder in enumerate(folders):
         folder.mkdir(parents=True)
-        for name in ("f.csv", "_a[1]*.csv", "f.CSV", "...csv"):
+        for name in ("f.csv", "a[1]*.csv", "f.CSV", "_hidden.csv"):
             (folder / name).write_text("a\n" + "1\n" * (i + 1))
     sources = [str(f) for f in folders] + [f"{folders[0]}/"]
     target = tmp_path / "out"
     made = ingest.ingest_scattered_sources(spark, sources, str(target)).collect()
-    assert len(made) == 12 == len({r.dataset for r in made})
+    assert len(made) == 8 == len({r.dataset for r in made})
     for r in made:
         path = target / r.dataset
         assert target in path.resolve().parents
