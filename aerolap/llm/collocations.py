@@ -20,7 +20,6 @@ hashes of their words and language.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import WordMemory, read_table
+from aerolap.llm.common import KeyFilter, WordMemory, key_filter, read_table
 from aerolap.session import stored
 
 MIN_COUNT = 100
@@ -38,10 +37,8 @@ TOP = 2000
 #: One document in so many proposes phrases.
 SAMPLE_ONE_IN = 16
 #: Words, and phrases, that a task counts before it passes the counts on.
-BUFFER = 1 << 22
-WORDS_HELD = 1 << 18
-#: Largest bitmap, in bits.
-MOST_BITS = 1 << 28
+BUFFER = 1 << 21
+WORDS_HELD = 1 << 17
 
 #: Ends a piece; no byte of UTF-8 text has this value.
 _BREAK = b"\xff"
@@ -114,29 +111,6 @@ def encode_words(docs: DataFrame) -> DataFrame:
     ).mapInArrow(encode, "lang string, place long, words binary, key long, word string, n long")
 
 
-@dataclass
-class KeyFilter:
-    """Which keys may belong to a set; never wrong about those that do."""
-
-    bits: np.ndarray
-
-    def has(self, keys: np.ndarray) -> np.ndarray:
-        at = keys % np.uint64(len(self.bits) * 8)
-        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def key_filter(keys: DataFrame) -> KeyFilter:
-    """A bitmap of the column ``key``: 16 bits or more per key up to ``MOST_BITS`` in all."""
-    bits = 1 << 16
-    while bits < min(16 * keys.count(), MOST_BITS):
-        bits *= 2
-    set_bytes = keys.groupBy(F.shiftright(F.col("key").bitwiseAND(F.lit(bits - 1)), 3).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1, int((key & {bits - 1}L) & 7))")).cast("int").alias("value")).toArrow()
-    found = np.zeros(bits // 8, dtype=np.uint8)
-    found[set_bytes["at"].to_numpy()] = set_bytes["value"].to_numpy()
-    return KeyFilter(found)
-
-
 def possible_phrases(words: np.ndarray, frequent: KeyFilter, known: KeyFilter | None
                      ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places and keys of all phrases whose parts are known, for two words, then three, ...
@@ -172,9 +146,16 @@ def count_phrases(coded: DataFrame, frequent: KeyFilter, known: KeyFilter | None
         words_known, proposed, before = shared.value
         held, size = [], 0
 
-        def counts() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        def counts() -> Iterator[pa.RecordBatch]:
+            keys = np.concatenate(held)
+            held.clear()
+            keys.sort()
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            n = np.diff(np.append(first, len(keys)))
+            for at in range(0, len(first), 1 << 16):
+                part = slice(at, at + (1 << 16))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first[part]].view(np.int64)), pa.array(n[part])], ["key", "n"])
 
         for batch in (b.slice(at, 256) for b in batches for at in range(0, len(b), 256)):
             words = _flat_words(batch["words"])
@@ -185,10 +166,10 @@ def count_phrases(coded: DataFrame, frequent: KeyFilter, known: KeyFilter | None
             held += [keys for _, keys in found]
             size += sum(len(keys) for _, keys in found)
             if size > BUFFER:
-                yield counts()
-                held, size = [], 0
+                yield from counts()
+                size = 0
         if size:
-            yield counts()
+            yield from counts()
 
     return coded.select("words").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Largest bitmap of a key filter, in bits.
+MOST_BITS = 1 << 28
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -47,6 +52,29 @@ def running_total(df: DataFrame, keys: list[str], bucket: str, order: list[Colum
                          (F.col("_before") + F.col("_within")).alias(name))
 
 
+@dataclass
+class KeyFilter:
+    """Which keys may belong to a set; never wrong about those that do."""
+
+    bits: np.ndarray
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        at = keys % np.uint64(len(self.bits) * 8)
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def key_filter(keys: DataFrame) -> KeyFilter:
+    """A bitmap of the column ``key``: 16 bits or more per key up to ``MOST_BITS`` in all."""
+    bits = 1 << 16
+    while bits < min(16 * keys.count(), MOST_BITS):
+        bits *= 2
+    set_bytes = keys.groupBy(F.shiftright(F.col("key").bitwiseAND(F.lit(bits - 1)), 3).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1, int((key & {bits - 1}L) & 7))")).cast("int").alias("value")).toArrow()
+    found = np.zeros(bits // 8, dtype=np.uint8)
+    found[set_bytes["at"].to_numpy()] = set_bytes["value"].to_numpy()
+    return KeyFilter(found)
+
+
 class _Numbers(dict):
     """Numbers given to keys as they appear; ``new`` lists the keys not seen before."""
 

@@ -8,6 +8,9 @@ table.  Similar sets must share a shingle among the first few, so only those are
 Lists are cut into blocks by set size, and a block is never compared with one whose sizes,
 or whose shingles' positions, leave too little to share.
 
+Signatures.  A short bitmap of each set bounds how much two sets can share, so most pairs drop
+out before any set is fetched.
+
 Set relations.  Equal sets are one set.  Within a list, each set is first compared with one
 anchor, the set that shares most entries with others.  Sets similar to the same anchor take
 over its answer: they are in one component, and their pairs are skipped.  Only pairs of
@@ -27,15 +30,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import read_table
+from aerolap.llm.common import key_filter, read_table
 from aerolap.operators.graphs import connected_components
 from aerolap.session import stored
 
 #: Slots of the frequency sketch, and slots per row while it is added up.
 SLOTS = 1 << 24
 SLICE = 1 << 14
-#: Slots of the bitmap that tells which sets may take part in a comparison.
-BITS = 1 << 26
+#: Bits of a set's signature.
+SIGNATURE = 1 << 11
 #: Distinct words, and sets, that a task remembers.
 WORDS_HELD = 1 << 19
 SETS_HELD = 1 << 18
@@ -86,6 +89,13 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def signature(shingles: np.ndarray) -> bytes:
+    """A bit for every remainder of the set's shingles by ``SIGNATURE``."""
+    bits = np.zeros(SIGNATURE, dtype=bool)
+    bits[shingles % np.uint64(SIGNATURE)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     for batch in batches:
         for at in range(0, len(batch), 256):
@@ -116,34 +126,37 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tu
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
     """The sets of all documents and how common their shingles are, in one pass.
 
-    Rows with a ``key`` are documents: doc_id, key, n (set size) and set (its id, null when
-    empty).  Rows with a ``slice`` are a task's part of the frequency sketch.
+    Rows with a ``key`` are documents: doc_id, key, n (set size), set (its id, null when
+    empty) and sign (its signature, unless the task has just seen the set).  Rows with a
+    ``slice`` are a task's part of the frequency sketch.
     """
-    kind = "doc_id long, key long, n long, set long, slice long, counts binary"
+    kind = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("set", pa.int64()),
+                      ("sign", pa.binary()), ("slice", pa.int64()), ("counts", pa.binary())])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, seen = Shingler(width), set()
         counts = np.zeros(SLOTS, dtype=np.uint32)
         for part, texts in _texts(batches):
-            sizes, ids = [], []
+            sizes, ids, signs = [], [], []
             for text in texts:
                 found = shingler.shingles(text)
                 sizes.append(len(found))
                 ids.append(set_id(found) if len(found) else None)
+                signs.append(None)
                 if len(found) and _is_new(ids[-1], seen):
                     counts[found % np.uint64(SLOTS)] += 1
+                    signs[-1] = signature(found)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], part["key"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.binary())],
-                ["doc_id", "key", "n", "set", "slice", "counts"])
+                 pa.array(signs, pa.binary()), pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.binary())],
+                schema=kind)
         for n, part in enumerate(counts.reshape(-1, SLICE)):
             if part.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, pa.int64())] * 4
-                    + [pa.array([n]), pa.array([zlib.compress(part.tobytes(), 1)])],
-                    ["doc_id", "key", "n", "set", "slice", "counts"])
+                yield pa.RecordBatch.from_pylist(
+                    [{"slice": n, "counts": zlib.compress(part.tobytes(), 1)}], schema=kind)
 
-    return docs.select("doc_id", document_key(docs).alias("key"), "text").mapInArrow(describe, kind)
+    return docs.select("doc_id", document_key(docs).alias("key"), "text").mapInArrow(
+        describe, "doc_id long, key long, n long, set long, sign binary, slice long, counts binary")
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -237,35 +250,65 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         compare, "a long, b long")
 
 
-def _sets_of(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """set and shingles (binary, sorted) of the sets in ``wanted``.
+def likely_pairs(pairs: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose signatures allow the threshold; no pair that reaches it is lost.
+
+    Every bit that only one of two signatures has stands for a shingle that only this set has.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(len(batch), -1)
+                           for c in ("left", "right"))
+            n, m = (batch[c].to_numpy() for c in ("n", "m"))
+            common = np.minimum(n - np.bitwise_count(left & ~right).sum(axis=1, dtype=np.int64),
+                                m - np.bitwise_count(right & ~left).sum(axis=1, dtype=np.int64))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * (n + m - common)))
+
+    first = signs.select(F.col("set").alias("a"), "n", F.col("sign").alias("left"))
+    second = signs.select(F.col("set").alias("b"), F.col("n").alias("m"), F.col("sign").alias("right"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "n", "m", "left", "right").mapInArrow(
+        compare, "a long, b long")
+
+
+def _sets_of(docs: DataFrame, described: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """set and shingles (binary, sorted) of all sets in ``pairs``.
 
-    A bitmap of fixed size filters the texts where they lie; the join removes the rest.
+    One document stands for each set.  A bitmap picks those documents where they lie, and
+    only they are taken apart again; the join removes what the bitmap lets through.
     """
-    places = wanted.select(F.pmod("set", F.lit(BITS)).cast("int").alias("place"))
-    words = places.groupBy(F.expr("place div 32").cast("int").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, place % 32))").alias("bits")).toArrow()
-    bitmap = np.zeros(BITS // 32, dtype=np.uint32)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    wanted = stored(described.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set")
+                    .groupBy("set").agg(F.min("key").alias("key")), "wanted-sets")
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(wanted))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        for key, found in _distinct_sets(batches, width):
-            at = key % BITS
-            if int(bits[at // 32]) >> (at % 32) & 1:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key]), pa.array([found.tobytes()])], ["set", "shingles"])
+        def picked() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(shared.value.has(batch["key"].to_numpy().view(np.uint64))))
+
+        for key, found in _distinct_sets(picked(), width):
+            yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([found.tobytes()])], ["set", "shingles"])
 
-    return texts.select("text").mapInArrow(find, "set long, shingles binary").dropDuplicates(
-        ["set"]).join(wanted, "set", "left_semi")
+    return docs.select(document_key(docs).alias("key"), "text").mapInArrow(
+        find, "set long, shingles binary").join(wanted, "set", "left_semi").dropDuplicates(["set"])
 
 
-def similar_sets(texts: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(node, root) for every set linked to another, as ``connected_components`` gives it."""
-    entries = stored(index_entries(texts, frequencies, width, percent), "index-entries")
+def similar_sets(docs: DataFrame, described: DataFrame, frequencies: np.ndarray, width: int,
+                 percent: int) -> DataFrame:
+    """(node, root) for every set linked to another, as ``connected_components`` gives it.
+
+    ``described`` are the documents as ``document_sets`` gives them.
+    """
+    entries = stored(index_entries(docs, frequencies, width, percent), "index-entries")
     lists = stored(shared_lists(entries, percent), "index-lists")
-    sets = stored(_sets_of(texts, lists.select("set").distinct(), width), "compared-sets")
+    signs = stored(described.where(F.col("sign").isNotNull()).join(
+        lists.select("set").distinct(), "set").dropDuplicates(["set"]).select("set", "n", "sign"), "signatures")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        likely = stored(likely_pairs(pairs, signs, percent), f"likely-{name}")
+        if likely.isEmpty():
+            return likely
+        return compared(likely, stored(_sets_of(docs, described, likely, width), f"sets-of-{name}"), percent)
+
     of_list = ["shingle", "block"]
     # The anchor of a list shares most entries with other sets, that of a set is the best
     # anchor of its lists.
@@ -277,7 +320,7 @@ def similar_sets(texts: DataFrame, frequencies: np.ndarray, width: int, percent:
         weighed.join(best, of_list).groupBy("set").agg(F.max("_anchor").alias("_best"))
         .select(F.col("set").alias("a"), F.col("_best.set").alias("b")).where("a <> b"),
         "anchor-pairs")
-    links = stored(compared(anchors, sets, percent), "anchor-links")
+    links = stored(linked(anchors, "anchors"), "anchor-links")
     roots = connected_components(links)
     placed = lists.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "root", F.coalesce("root", "set"))
@@ -291,7 +334,7 @@ def similar_sets(texts: DataFrame, frequencies: np.ndarray, width: int, percent:
                   + [F.col("x.root") < F.col("y.root"), enough]).select(
         F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b")).distinct()
     tried = anchors.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = compared(rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    more = linked(rest.join(tried, ["a", "b"], "left_anti"), "others")
     return connected_components(roots.toDF("a", "b").unionByName(more))
 
 
@@ -307,7 +350,7 @@ def link_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFr
     found = stored(document_sets(docs, width), "document-sets")
     described = found.where(F.col("key").isNotNull()).drop("slice", "counts")
     frequencies = frequency_sketch(found.where(F.col("slice").isNotNull()))
-    roots = similar_sets(docs, frequencies, width, percent)
+    roots = similar_sets(docs, described, frequencies, width, percent)
     first = described.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc_id").alias("_first"))
     rooted = stored(first.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "root", F.coalesce("root", "set")), "set-roots")
@@ -332,11 +375,10 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     keys = stored(linked.join(groups, "root").groupBy("key").agg(
         F.first(F.col("key") == F.col("_first.key")).alias("_kept"), F.count(F.lit(1)).alias("_rows"))
         .where("not _kept or _rows > 1").withColumnRenamed("key", "_key"), "copied-keys")
-    of_key = document_key(docs) == F.col("_key")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), document_key(docs).alias("_key"))
     # Only repeated rows are grouped; all others stay where they are.
-    repeated = docs.join(keys.where("_kept"), of_key).dropDuplicates(["_key"]).select(
-        *[docs[c] for c in docs.columns])
-    return docs.join(keys, of_key, "left_anti").unionByName(repeated)
+    repeated = keyed.join(keys.where("_kept"), "_key").dropDuplicates(["_key"])
+    return keyed.join(keys, "_key", "left_anti").select("row.*").unionByName(repeated.select("row.*"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
