@@ -98,13 +98,12 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     Copies of frequent texts are removed before the shuffle; what is left of them (rows
     that share the winner's ``doc_id``) and all rare texts meet by digest, one row stays.
     """
-    keyed = docs.withColumn("_digest", text_digest(F.col("text")))
-    winners = _winners(keyed.select("doc_id", F.col("_digest").alias("digest")), counters)
-    left = (keyed.join(F.broadcast(winners), keyed["_digest"] == winners["digest"], "left")
-            .where(F.col("digest").isNull() | F.col("doc_id").eqNullSafe(F.col("_keep"))))
-    last = Window.partitionBy("_digest").orderBy(F.col("doc_id").desc_nulls_last())
-    return (left.withColumn("_nth", F.row_number().over(last)).where(F.col("_nth") == 1)
-            .select(*docs.columns))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), text_digest(F.col("text")).alias("digest"))
+    winners = _winners(keyed.select("row.doc_id", "digest"), counters)
+    left = keyed.join(F.broadcast(winners), "digest", "left").where(
+        F.col("_size").isNull() | F.col("row.doc_id").eqNullSafe(F.col("_keep")))
+    last = Window.partitionBy("digest").orderBy(F.col("row.doc_id").desc_nulls_last())
+    return left.withColumn("_nth", F.row_number().over(last)).where(F.col("_nth") == 1).select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,13 +112,14 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     # Rows equal in doc_id and text share a key; each of them takes one of the key's turns.
     turns = plan.groupBy(F.col("_key").alias("_turn_key")).agg(
         F.collect_list("finish").alias("_turns"))
-    nth = Window.partitionBy("_mix_key").orderBy("source")
-    keyed = docs.withColumn(
-        "_mix_key", F.xxhash64(F.lit(options.get("seed", SEED)), "doc_id", "text")
+    nth = Window.partitionBy("_mix_key").orderBy("row.source")
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("row"),
+        F.xxhash64(F.lit(options.get("seed", SEED)), "doc_id", "text").alias("_mix_key")
     ).withColumn("_nth", F.row_number().over(nth))
     sent = keyed.join(turns, F.col("_mix_key") == F.col("_turn_key"))
     return (sent.withColumn("_finish", F.explode(F.element_at("_turns", F.col("_nth"))))
-            .orderBy("_finish", "_mix_key").select(*docs.columns))
+            .orderBy("_finish", "_mix_key").select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def test_mix_reaches_targets(docs, nothing):
 
 def test_shards_are_even_and_whole(spark, docs, tmp_path):
     sharding.write_shards(docs, str(tmp_path / "shards"), shards=4, bucket_bytes=500)
-    got = sharding.read_shards(spark, str(tmp_path / "shards")).collect()
+    got = sharding.read_shards(spark, str(tmp_path / "shards"), docs.schema).collect()
     assert Counter((r.doc_id, r.text) for r in got) == Counter((i, t) for i, t, _ in ROWS)
     slots = defaultdict(list)
     for r in got:
@@ -123,6 +123,39 @@ def test_shards_are_even_and_whole(spark, docs, tmp_path):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_shards_of_no_documents(spark, nothing, tmp_path):
+    sharding.write_shards(nothing, str(tmp_path / "shards"))
+    assert sharding.read_shards(spark, str(tmp_path / "shards"), nothing.schema).count() == 0
+
+
+def test_columns_named_like_working_columns_survive(spark, tmp_path):
+    """Every stage keeps columns that bear the names it uses itself."""
+    names = ["digest", "row", "_key", "_digest", "_turns", "_finish", "_nth", "_mix_key", "_place", "_bucket", "n"]
+    rows = [(i, " ".join(f"{i}w{j}" for j in range(20)), "s", *(f"{c}{i}" for c in names)) for i in range(8)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    sharding.write_shards(docs, str(tmp_path / "shards"), shards=2)
+    sharded = sharding.read_shards(spark, str(tmp_path / "shards"), docs.schema).drop("slot", "shard")
+    for left in (exact_dedup.drop_copies(docs), jaccard_join.drop_near_copies(docs), sharded, mixing.mix(docs)):
+        assert left.columns == docs.columns
+        found = set(map(tuple, left.collect()))
+        assert found and found <= set(rows)
+
+
+def test_signatures_never_lose_a_pair(spark):
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 1 << 60, 900, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[i % 3 * 20:], rng.integers(0, 1 << 60, i * 5, dtype=np.uint64)]))
+            for i in range(40)]
+    signs = spark.createDataFrame([(i, len(s), bytearray(jaccard_join.signature(s))) for i, s in enumerate(sets)],
+                                  "set long, n long, sign binary")
+    pairs = [(a, b) for a in range(40) for b in range(a)]
+    left = {tuple(r) for r in jaccard_join.likely_pairs(
+        spark.createDataFrame(pairs, "a long, b long"), signs, 90).collect()}
+    linked = {(a, b) for a, b in pairs if 100 * len(np.intersect1d(sets[a], sets[b]))
+              >= 90 * len(np.union1d(sets[a], sets[b]))}
+    assert linked and linked <= left < set(pairs)
+
+
 def test_license_phrases_and_notices(docs):
     got = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     assert [(p.word, p.label) for p in got[10].places] == [(3, "mit"), (8, "mit"), (13, "mit")]
