@@ -204,22 +204,33 @@ def _part_keys(words: np.ndarray, start: int, size: int) -> np.ndarray:
 
 def phrase_parts(coded: DataFrame, phrases: DataFrame, frequent: KeyFilter) -> DataFrame:
     """key, size, start, part_size and part: every run of words inside each of ``phrases``."""
-    shared = coded.sparkSession.sparkContext.broadcast((frequent, key_filter(phrases)))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_known, wanted = shared.value
-        seen = np.zeros(0, dtype=np.uint64)
-        for batch in (b.slice(at, 4096) for b in batches for at in range(0, len(b), 4096)):
-            words = _flat_words(batch["words"])
-            for size, (at, keys) in enumerate(possible_phrases(words, words_known, wanted), 2):
-                keys, first = np.unique(keys, return_index=True)
-                new = wanted.has(keys) & ~np.isin(keys, seen, assume_unique=True)
-                if new.any():
-                    seen = np.concatenate([seen, keys[new]])[-BUFFER:]
-                    spelled = words[at[first[new]][:, None] + np.arange(size)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[new].view(np.int64)), pa.array(list(spelled.view(np.int64)))],
-                        ["key", "words"])
+    def spelled(texts: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+        """key and words of those ``wanted`` phrases that occur in ``texts``."""
+        shared = texts.sparkSession.sparkContext.broadcast((frequent, key_filter(known), key_filter(wanted)))
+
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words_known, parts_known, asked = shared.value
+            seen = np.zeros(0, dtype=np.uint64)
+            for batch in (b.slice(at, 4096) for b in batches for at in range(0, len(b), 4096)):
+                words = _flat_words(batch["words"])
+                for size, (at, keys) in enumerate(possible_phrases(words, words_known, parts_known), 2):
+                    keys, first = np.unique(keys, return_index=True)
+                    new = asked.has(keys) & ~np.isin(keys, seen, assume_unique=True)
+                    if new.any():
+                        seen = np.concatenate([seen, keys[new]])[-BUFFER:]
+                        runs = words[at[first[new]][:, None] + np.arange(size)]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(keys[new].view(np.int64)), pa.array(list(runs.view(np.int64)))],
+                            ["key", "words"])
+
+        return stored(texts.select("words").mapInArrow(spell, "key long, words array<long>").join(
+            wanted, "key", "left_semi").dropDuplicates(["key"]), name)
+
+    # The sample spells almost all of them, each a few times; the other texts only the rest.
+    known = phrases.select("key")
+    often = spelled(coded.where(F.col("place") % SAMPLE_ONE_IN == 0), known, "spelled-phrases")
+    rest = stored(known.join(often, "key", "left_anti"), "unspelled-phrases")
+    all_spelled = often if rest.isEmpty() else often.unionByName(spelled(coded, rest, "other-phrases"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -230,9 +241,7 @@ def phrase_parts(coded: DataFrame, phrases: DataFrame, frequent: KeyFilter) -> D
                         yield pd.DataFrame({"key": rows["key"], "size": size, "start": start, "part_size": part,
                                             "part": _part_keys(words, start, part).view(np.int64)})
 
-    spelled = coded.select("words").mapInArrow(spell, "key long, words array<long>").join(
-        phrases.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    return spelled.mapInPandas(cut, "key long, size int, start int, part_size int, part long")
+    return all_spelled.mapInPandas(cut, "key long, size int, start int, part_size int, part long")
 
 
 def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP,
