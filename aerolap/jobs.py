@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolap.plans import (
-    aircraft, distributions, menu, models, network, quality, regional, schedule, spells, traffic)
+    aircraft, distributions, history, menu, models, network, quality, regional, schedule, spells,
+    traffic, turnarounds)
 from aerolap.session import scratch_path
 from aerolap.sources import lookups, maintenance, tables
 
@@ -316,6 +317,27 @@ def carrier_route_service_spells(spark: SparkSession, data_dir: str) -> DataFram
     return spells.carrier_route_service_spells(tables.ontime(spark, data_dir))
 
 
+def one_stop_connections(spark: SparkSession, data_dir: str, shortest: int = 30,
+                         longest: int = 180) -> DataFrame:
+    return schedule.one_stop_connections(tables.flight_times(spark, data_dir), shortest, longest)
+
+
+def delay_source_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turnarounds.delay_source_airports(tables.flight_times(spark, data_dir))
+
+
+def airport_gate_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turnarounds.airport_gate_demand(tables.flight_times(spark, data_dir))
+
+
+def flight_delay_features(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    return history.flight_delay_features(tables.ontime(spark, data_dir), days)
+
+
+def rebooking_wait_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rebooking_wait_by_airport(tables.ontime(spark, data_dir))
+
+
 # ---- jobs that write ----------------------------------------------------------------
 
 def regional_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

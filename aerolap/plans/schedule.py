@@ -18,13 +18,12 @@ DAY_MINUTES = 24 * 60
 WESTWARD_MINUTES = 120
 
 
-def aircraft_rotations(flights: DataFrame) -> DataFrame:
-    """Unbroken chains of legs per aircraft and day.
+def numbered_legs(flights: DataFrame) -> DataFrame:
+    """Flown legs of known aircraft with their place ``leg`` in the day and their ``rotation``.
 
-    A chain ends where the next leg does not start at the airport where the last one ended,
-    so every further rotation of a day shows an unreported leg.  Repeated rows count once.
-    All steps use one shuffle by aircraft and day: removing repeats, ordering the legs and
-    collecting each chain.
+    A rotation ends where the next leg does not start at the airport where the last one ended.
+    Repeated rows count once.  One shuffle by aircraft and day serves all steps, and whatever
+    is grouped by aircraft and day afterwards.
     """
     day = ["Tail_Number", "FlightDate"]
     legs = (flights.where(cancelled_predicate(False) & F.col("Tail_Number").isNotNull())
@@ -33,17 +32,24 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
         "CRSDepTime", "CRSArrTime", "Flight_Number_Reporting_Airline", "OriginAirportID",
         "DestAirportID", "DepDelay", "ArrDelay")
     continues = F.col("OriginAirportID") == F.lag("DestAirportID").over(in_order)
-    numbered = legs.withColumn("_leg", F.row_number().over(in_order)).withColumn(
+    numbered = legs.withColumn("leg", F.row_number().over(in_order)).withColumn(
         "_starts", F.when(continues, 0).otherwise(1))
-    chained = numbered.withColumn("rotation", F.sum("_starts").over(
-        Window.partitionBy(*day).orderBy("_leg")).cast("int"))
-    stops = F.array_sort(F.collect_list(F.struct("_leg", "DestAirportID")))
-    return chained.groupBy(F.col("Tail_Number").alias("tail_number"),
-                           F.col("FlightDate").alias("flight_date"), "rotation").agg(
+    return numbered.withColumn("rotation", F.sum("_starts").over(
+        Window.partitionBy(*day).orderBy("leg")).cast("int")).drop("_starts")
+
+
+def aircraft_rotations(flights: DataFrame) -> DataFrame:
+    """Unbroken chains of legs per aircraft and day.
+
+    Every further rotation of a day shows an unreported leg.  Repeated rows count once.
+    """
+    stops = F.array_sort(F.collect_list(F.struct("leg", "DestAirportID")))
+    return numbered_legs(flights).groupBy(
+        F.col("Tail_Number").alias("tail_number"), F.col("FlightDate").alias("flight_date"), "rotation").agg(
         F.count(F.lit(1)).alias("legs"),
-        F.concat(F.array(F.min_by("OriginAirportID", "_leg")), stops["DestAirportID"]).alias("route"),
-        F.min_by("DepDelay", "_leg").alias("start_delay"),
-        F.max_by("ArrDelay", "_leg").alias("end_delay"),
+        F.concat(F.array(F.min_by("OriginAirportID", "leg")), stops["DestAirportID"]).alias("route"),
+        F.min_by("DepDelay", "leg").alias("start_delay"),
+        F.max_by("ArrDelay", "leg").alias("end_delay"),
         F.sum("Distance").alias("distance"))
 
 
@@ -70,41 +76,50 @@ def clock_minutes(hhmm: str) -> Column:
     return F.expr(f"{hhmm} div 100 * 60 + {hhmm} % 100").cast("long")
 
 
-def missed_connections_by_airport(flights: DataFrame, shortest: int = 30,
-                                  longest: int = 180) -> DataFrame:
-    """Same-carrier connections that each airport's schedule offers, and how many were lost.
+def scheduled_minutes(flights: DataFrame) -> DataFrame:
+    """Adds ``leaves`` and ``arrives``, the scheduled times in minutes since 1970."""
+    minute = F.unix_date("FlightDate").cast("long") * DAY_MINUTES
+    leaves, arrives = clock_minutes("CRSDepTime"), clock_minutes("CRSArrTime")
+    overnight = F.when(leaves - arrives > WESTWARD_MINUTES, DAY_MINUTES).otherwise(0)
+    return flights.withColumns({"leaves": minute + leaves, "arrives": minute + arrives + overnight})
+
+
+def offered_connections(flights: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Pairs of flights of one carrier that connect, with columns ``in_...`` and ``out_...``.
 
-    A connection leaves ``shortest`` to ``longest`` minutes after the scheduled arrival and
-    does not go back to where the first flight came from.  Repeated rows count once.
+    The second flight leaves ``shortest`` to ``longest`` minutes after the scheduled arrival of
+    the first and does not go back to where that came from.  Repeated rows count once.
 
     Flights meet by carrier, airport and time slot.  A slot is as long as the span of
     possible departures, so every arrival looks into two slots at most, and a hub's
     traffic is spread over all slots of all days.
     """
-    minute = F.unix_date("FlightDate").cast("long") * DAY_MINUTES
-    leaves, arrives = clock_minutes("CRSDepTime"), clock_minutes("CRSArrTime")
-    overnight = F.when(leaves - arrives > WESTWARD_MINUTES, DAY_MINUTES).otherwise(0)
     slot = max(longest - shortest, 0) + 1
-    once = flights.dropDuplicates().select(
-        F.col("Reporting_Airline").alias("carrier"), "OriginAirportID", "DestAirportID",
-        (minute + leaves).alias("leaves"), (minute + arrives + overnight).alias("arrives"),
-        "DepDelay", "ArrDelay", (F.col("Cancelled") == 1).alias("cancelled"))
+    once = scheduled_minutes(flights.dropDuplicates())
     arriving = once.select(
-        "carrier", F.col("DestAirportID").alias("airport_id"), F.col("OriginAirportID").alias("_from"),
-        "arrives", F.when(~F.col("cancelled"), F.col("arrives") + F.col("ArrDelay")).alias("_here"),
+        *[F.col(c).alias(f"in_{c}") for c in once.columns],
         F.explode(F.sequence(F.floor((F.col("arrives") + shortest) / slot),
-                             F.floor((F.col("arrives") + longest) / slot))).alias("slot"))
-    leaving = once.select(
-        "carrier", F.col("OriginAirportID").alias("airport_id"), F.col("DestAirportID").alias("_to"),
-        "leaves", F.when(~F.col("cancelled"), F.col("leaves") + F.col("DepDelay")).alias("_gone"),
-        F.floor(F.col("leaves") / slot).alias("slot"))
-    wait = F.col("leaves") - F.col("arrives")
-    pairs = arriving.join(leaving, ["carrier", "airport_id", "slot"]).where(
-        wait.between(shortest, longest) & (F.col("_to") != F.col("_from")))
-    return pairs.groupBy("airport_id").agg(
+                             F.floor((F.col("arrives") + longest) / slot))).alias("in_slot"))
+    leaving = once.select(*[F.col(c).alias(f"out_{c}") for c in once.columns],
+                          F.floor(F.col("leaves") / slot).alias("out_slot"))
+    meet = ((F.col("in_Reporting_Airline") == F.col("out_Reporting_Airline"))
+            & (F.col("in_DestAirportID") == F.col("out_OriginAirportID"))
+            & (F.col("in_slot") == F.col("out_slot")))
+    return arriving.join(leaving, meet).where(
+        (F.col("out_leaves") - F.col("in_arrives")).between(shortest, longest)
+        & (F.col("out_DestAirportID") != F.col("in_OriginAirportID")))
+
+
+def missed_connections_by_airport(flights: DataFrame, shortest: int = 30,
+                                  longest: int = 180) -> DataFrame:
+    """Same-carrier connections that each airport's schedule offers, and how many were lost."""
+    here = F.when(F.col("in_Cancelled") != 1, F.col("in_arrives") + F.col("in_ArrDelay"))
+    gone = F.when(F.col("out_Cancelled") != 1, F.col("out_leaves") + F.col("out_DepDelay"))
+    return offered_connections(flights, shortest, longest).groupBy(
+        F.col("in_DestAirportID").alias("airport_id")).agg(
         F.count(F.lit(1)).alias("connections"),
-        count_if(F.col("_here").isNull() | F.col("_gone").isNull()).alias("not_flown"),
-        count_if(F.col("_here") > F.col("_gone")).alias("missed")).withColumn(
+        count_if(here.isNull() | gone.isNull()).alias("not_flown"),
+        count_if(here > gone).alias("missed")).withColumn(
         "lost_pct", percentage(F.col("not_flown") + F.col("missed"), "connections"))
 
 
@@ -129,6 +144,54 @@ SELECT airport_id, CAST(count(*) AS BIGINT) AS connections,
 FROM p GROUP BY 1
 """
 
+def one_stop_connections(flights: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
+    """One-stop itineraries between airports that no flight links directly, and the fastest stop.
+
+    Cancelled flights count, as it is the schedule that is asked.  ``minutes`` is the time from
+    the first departure to the last arrival on the shortest itinerary; of equally fast stops the
+    smallest airport id is named.  Itineraries are first totalled per stop, so that only
+    one row per route and stop is left to compare.
+    """
+    minutes = (F.col("in_CRSElapsedTime") + F.col("out_CRSElapsedTime")
+               + F.col("out_leaves") - F.col("in_arrives"))
+    moves = ((F.col("in_OriginAirportID") != F.col("in_DestAirportID"))
+             & (F.col("out_OriginAirportID") != F.col("out_DestAirportID")))
+    per_stop = offered_connections(flights, shortest, longest).where(moves).groupBy(
+        F.col("in_OriginAirportID").alias("origin_airport_id"),
+        F.col("out_DestAirportID").alias("dest_airport_id"),
+        F.col("in_DestAirportID").alias("via_airport_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(minutes).alias("minutes"))
+    best = F.min(F.struct("minutes", "via_airport_id"))
+    routes = per_stop.groupBy("origin_airport_id", "dest_airport_id").agg(
+        F.sum("n").alias("itineraries"), F.count(F.lit(1)).alias("hubs"), best.alias("_best"))
+    nonstop = flights.select(F.col("OriginAirportID").alias("origin_airport_id"),
+                             F.col("DestAirportID").alias("dest_airport_id")).distinct()
+    return routes.join(nonstop, ["origin_airport_id", "dest_airport_id"], "left_anti").select(
+        "origin_airport_id", "dest_airport_id", "itineraries", "hubs", "_best.via_airport_id",
+        "_best.minutes")
+
+
+ONE_STOP_CONNECTIONS_SQL = """
+WITH f AS (
+  SELECT *, epoch(FlightDate) // 60 + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS leaves,
+         epoch(FlightDate) // 60 + CRSArrTime // 100 * 60 + CRSArrTime % 100
+         + CASE WHEN (CRSDepTime // 100 * 60 + CRSDepTime % 100)
+                   - (CRSArrTime // 100 * 60 + CRSArrTime % 100) > 120 THEN 1440 ELSE 0 END AS arrives
+  FROM (SELECT DISTINCT * FROM flight_times)),
+p AS (
+  SELECT f.OriginAirportID AS a, f.DestAirportID AS h, g.DestAirportID AS b,
+         f.CRSElapsedTime + g.CRSElapsedTime + g.leaves - f.arrives AS minutes
+  FROM f JOIN f g ON g.Reporting_Airline = f.Reporting_Airline AND g.OriginAirportID = f.DestAirportID
+   AND g.leaves BETWEEN f.arrives + 30 AND f.arrives + 180
+  WHERE g.DestAirportID <> f.OriginAirportID AND f.OriginAirportID <> f.DestAirportID
+    AND g.OriginAirportID <> g.DestAirportID)
+SELECT a AS origin_airport_id, b AS dest_airport_id, CAST(count(*) AS BIGINT) AS itineraries,
+       CAST(count(DISTINCT h) AS BIGINT) AS hubs, first(h ORDER BY minutes, h) AS via_airport_id,
+       CAST(min(minutes) AS DOUBLE) AS minutes
+FROM p WHERE NOT EXISTS (SELECT 1 FROM flight_times n WHERE n.OriginAirportID = a AND n.DestAirportID = b)
+GROUP BY 1, 2
+"""
+
 # Column of each phase between the gates, and the name of its result.
 PHASES = {"TaxiOut": "taxi_out_lost", "AirTime": "air_lost", "TaxiIn": "taxi_in_lost"}
 

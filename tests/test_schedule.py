@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from aerolap.plans import menu, schedule, spells
+from aerolap.plans import history, menu, schedule, spells, turnarounds
 from tests.test_cases import facts
 
 COLUMNS = {
     "FlightDate": "date", "Reporting_Airline": "string", "Tail_Number": "string",
     "Flight_Number_Reporting_Airline": "bigint", "OriginAirportID": "bigint", "DestAirportID": "bigint",
     "CRSDepTime": "int", "CRSArrTime": "int", "DepDelay": "double", "ArrDelay": "double",
-    "TaxiOut": "double", "AirTime": "double", "TaxiIn": "double", "Cancelled": "double", "Distance": "double"}
+    "TaxiOut": "double", "AirTime": "double", "TaxiIn": "double", "Cancelled": "double", "Distance": "double",
+    "CRSElapsedTime": "double"}
 DAY = date(2020, 1, 31)
 
 
@@ -119,3 +120,68 @@ def test_pair_index(spark):
            menu.airport_pair_inefficiency(facts(spark, rows), names, " Texas ").collect()}
     # The cancelled route 1-1 has the first delay rank; 1-3 keeps its ranks but has no name.
     assert got == {(1, 2): ("One", "B", 6.0, 0.5, 2, 3, 2, 0), (2, 1): ("B", "One", 1.0, 0.0, 1, 2, 1, 2)}
+
+
+def test_fastest_stop_between_unlinked_airports(spark):
+    def leg(o, d, leaves, lands, minutes, **more):
+        return o, d, leaves, lands, {"CRSElapsedTime": float(minutes), **more}
+
+    rows = flights(
+        spark, leg(1, 5, 600, 700, 60), leg(5, 2, 730, 830, 60), leg(5, 2, 730, 830, 60),   # repeated row
+        leg(5, 2, 1000, 1100, 60, Cancelled=1.0), leg(5, 2, 729, 830, 61),                  # 29 minutes: too short
+        leg(1, 4, 600, 700, 50), leg(4, 2, 740, 830, 60), leg(5, 1, 800, 900, 60),
+        leg(5, 3, 800, 900, 60), leg(1, 3, 100, 200, 60),                                   # 1 to 3 has a nonstop flight
+        leg(5, 6, 800, 900, 60, Reporting_Airline="BB"), leg(5, 5, 800, 830, 30))
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in schedule.one_stop_connections(rows).collect()}
+    # 60 + 30 + 60 over airport 5 and 50 + 40 + 60 over airport 4 are equally fast.
+    assert got == {(1, 2): (3, 2, 4, 150.0)}
+
+
+def test_late_runs_are_charged_to_their_first_airport(spark):
+    rows = flights(
+        spark, (1, 2, 600, 700, {"DepDelay": 20.0}), (2, 1, 800, 900, {"DepDelay": 15.0}),
+        (1, 3, 1000, 1100, {"DepDelay": 40.0}), (1, 3, 1000, 1100, {"DepDelay": 40.0}),
+        (3, 2, 1200, 1300, {"DepDelay": 14.0}), (2, 3, 1400, 1500, {"DepDelay": 30.0}),
+        (7, 2, 1600, 1700, {"DepDelay": 50.0}),                 # a leg is missing before: a new rotation
+        (2, 7, 1800, 1900, {"DepDelay": None}), (7, 2, 2000, 2100, {"DepDelay": 16.0}))
+    got = {r.airport_id: tuple(r)[1:] for r in turnarounds.delay_source_airports(rows).collect()}
+    assert got == {1: (1, 20.0, 2, 55.0, 1), 2: (1, 30.0, 0, 0.0, 0), 7: (2, 66.0, 0, 0.0, 0)}
+
+
+def test_gate_demand_over_midnight(spark):
+    tomorrow, later = date(2020, 2, 1), date(2020, 2, 3)
+    rows = flights(
+        spark, (1, 5, 600, 700, {}), (5, 1, 800, 900, {}),                                  # stays 7:00 to 8:00
+        (2, 5, 700, 800, {"Tail_Number": "N2"}),                                            # comes as N1 leaves
+        (5, 2, 2400, 100, {"Tail_Number": "N2"}),                                           # leaves at midnight
+        (3, 5, 2200, 2300, {"Tail_Number": "N3"}), (5, 3, 100, 200, {"Tail_Number": "N3", "FlightDate": later}),
+        (4, 5, 600, 700, {"Tail_Number": "N4"}), (6, 4, 900, 1000, {"Tail_Number": "N4"}))  # leaves from elsewhere
+    got = {(r.airport_id, r.date): tuple(r)[2:] for r in turnarounds.airport_gate_demand(rows).collect()}
+    assert got == {(5, DAY): (3, 2, 1380), (5, tomorrow): (1, 1, 0), (5, date(2020, 2, 2)): (1, 1, 0),
+                   (5, later): (1, 1, 0)}
+
+
+def test_features_do_not_look_ahead(spark):
+    def flight(day, delay, origin=1, dest=2, carrier="AA", cancelled=0.0):
+        return {"FlightDate": day, "DepDelay": delay, "OriginAirportID": origin, "DestAirportID": dest,
+                "Reporting_Airline": carrier, "Cancelled": cancelled}
+
+    rows = [flight(date(2020, 1, 2), 90.0), flight(date(2020, 1, 3), 10.0), flight(date(2020, 1, 3), 10.0),
+            flight(date(2020, 1, 30), None, dest=3, cancelled=1.0), flight(date(2020, 1, 30), 20.0, carrier="BB"),
+            flight(DAY, 99.0), flight(DAY, 98.0)]
+    got = [tuple(r)[6:] for r in history.flight_delay_features(facts(spark, rows)).collect() if r.dep_delay == 99.0]
+    # 2 January is 29 days back; the repeated row of 3 January counts once.
+    assert got == [(2, 15.0, 2, 15.0, 1, 10.0, 1 / 3, 99.0, 0.0)]
+
+
+def test_waits_after_cancellations(spark):
+    def flight(day, time, cancelled, dest=2, **more):
+        return {"FlightDate": date(2020, 1, day), "CRSDepTime": time, "Cancelled": cancelled,
+                "OriginAirportID": 1, "DestAirportID": dest, **more}
+
+    rows = [flight(1, 2300, 1.0), flight(1, 2300, 0.0),                     # leaves in the same minute: not later
+            flight(1, 2330, None), flight(1, 2400, 0.0, Reporting_Airline="BB"),
+            flight(2, 100, 1.0), flight(2, 100, 1.0), flight(4, 100, 0.0),  # repeated row; 2880 minutes
+            flight(4, 200, 1.0), flight(5, 100, 0.0, dest=3)]
+    got = [tuple(r) for r in history.rebooking_wait_by_airport(facts(spark, rows)).collect()]
+    assert got == [(1, 3, 1, 1, 1470.0, 2880)]
