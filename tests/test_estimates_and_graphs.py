@@ -73,6 +73,18 @@ def test_heavy_routes_bounds(spark, sf01):
                 assert pair in got[year]
 
 
+def test_heavy_routes_with_a_full_sketch(spark):
+    # Made-up flights: 3 busy routes among 5,000 that are flown once or twice.
+    busy = {(1, 2): 3000, (2, 1): 2000, (1, 3): 1000}
+    pairs = [p for p, n in busy.items() for _ in range(n)] + [(10 + i % 5000, 7) for i in range(7500)]
+    rows = spark.createDataFrame([(2000, a, b, 0.0) for a, b in pairs],
+                                 "Year int, OriginAirportID int, DestAirportID int, Cancelled double")
+    got = distributions.approx_busiest_routes(rows.repartition(4), 3, tracked=512).collect()
+    assert [(r.rank, r.origin_airport_id, r.dest_airport_id) for r in got] == [(1, 1, 2), (2, 2, 1), (3, 1, 3)]
+    for r in got:
+        assert abs(r.operated_estimate - busy[r.origin_airport_id, r.dest_airport_id]) <= 3.5 / 512 * len(pairs)
+
+
 def test_sample_is_reproducible_and_proportional(spark, sf01):
     flights = tables.ontime(spark, sf01)
     a = distributions.sample_flights_by_carrier(flights, 0.1, seed=7)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import duckdb
+import pytest
 
 from aerolap.plans import models, network
 from aerolap.sources import tables
@@ -44,6 +45,25 @@ def test_regressor_learns_hour_effect(spark):
         assert r.rmse < 2.0 and r.mae <= r.rmse
 
 
+def test_training_tells_its_iterations(spark):
+    rows = patterned_flights(spark)
+    assert {r.iterations < 500 for r in models.cancellation_classifier(rows, 2).collect()} == {True}
+    assert {r.iterations for r in models.cancellation_classifier(rows, 2, max_iter=2).collect()} == {2}
+
+
+@pytest.mark.parametrize("model", [models.cancellation_classifier, models.departure_delay_regressor])
+def test_no_year_left_to_train_on(spark, model):
+    with pytest.raises(ValueError, match="holdout_years=3"):
+        model(patterned_flights(spark, range(2000, 2003)), 3)
+
+
+def test_area_under_curve_counts_ties_half(spark):
+    scored = spark.createDataFrame([(2000, 1.0, 0.9), (2000, 0.0, 0.90001), (2000, 1.0, 0.5), (2000, 0.0, 0.5),
+                                    (2001, 1.0, 0.1)], "year int, label double, p double")
+    # Of the four pairs one is in order and one is a tie.
+    assert dict(models._auc_by_year(scored, "label", "p").collect()) == {2000: 0.375, 2001: None}
+
+
 def test_clusters_keep_similar_airports_together(spark):
     rows = []
     for airport, delay, cancelled in ((1, 0.0, 0.0), (2, 1.0, 0.0), (3, 60.0, 1.0), (4, 61.0, 1.0)):
