@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolap.plans import (
-    aircraft, distributions, history, menu, models, network, quality, regional, schedule, spells,
-    traffic, turnarounds)
+    aircraft, distributions, effects, forecasts, history, menu, models, network, quality, regional,
+    schedule, spells, traffic, turnarounds)
 from aerolap.session import scratch_path
-from aerolap.sources import lookups, maintenance, tables
+from aerolap.sources import lookups, maintenance, tables, warehouse
 
 
 def _in_order(df: DataFrame, *columns: str) -> DataFrame:
@@ -338,6 +338,14 @@ def rebooking_wait_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rebooking_wait_by_airport(tables.ontime(spark, data_dir))
 
 
+def carrier_airport_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return effects.carrier_airport_delay_effects(tables.ontime(spark, data_dir))
+
+
+def airport_departures_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.airport_departures_forecast(tables.ontime(spark, data_dir))
+
+
 # ---- jobs that write ----------------------------------------------------------------
 
 def regional_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -364,6 +372,13 @@ def dedup_ontime_rows(spark: SparkSession, data_dir: str, target: str | None = N
     return maintenance.dedup_ontime_rows(tables.ontime(spark, data_dir), target)
 
 
+def build_flight_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fact and dimension tables under ``target`` (default: a new scratch folder)."""
+    target = target or scratch_path(spark, "warehouse")
+    return warehouse.build_flight_warehouse(tables.ontime(spark, data_dir), tables.airports(spark, data_dir),
+                                            tables.carriers(spark, data_dir), target)
+
+
 # ---- route network -----------------------------------------------------------------------
 
 def route_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
