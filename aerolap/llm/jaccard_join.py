@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolap.llm.common import key_filter, read_table
@@ -37,6 +37,8 @@ from aerolap.session import stored
 #: Slots of the frequency sketch, and slots per row while it is added up.
 SLOTS = 1 << 24
 SLICE = 1 << 14
+#: Sets of one list that a task takes; longer lists are dealt to several tasks.
+PART_SETS = 1 << 14
 #: Bits of a set's signature.
 SIGNATURE = 1 << 11
 #: Distinct words, and sets, that a task remembers.
@@ -189,24 +191,39 @@ def frequency_sketch(parts: DataFrame) -> np.ndarray:
     return sketch.reshape(-1)
 
 
+def list_parts(frequencies: np.ndarray) -> np.ndarray:
+    """Into how many parts a shingle's list is cut, for each value of the frequency sketch.
+
+    Slots fill up with unrelated shingles as tables grow, so only those far above the mean
+    count as long lists.
+    """
+    sets = np.exp2(np.arange(256) / 8) - 1
+    mean = np.bincount(frequencies, minlength=256) @ sets / len(frequencies)
+    return np.ceil(sets / max(PART_SETS, 8 * mean)).astype(np.int64).clip(1)
+
+
 def index_entries(texts: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
-    """shingle, set, n and left (entries from here on) for the first shingles of each set."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequencies)
+    """shingle, part, set, n and left (entries from here on) for the first shingles of each set.
+
+    ``part`` is 0 where a list is in one part.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((frequencies, list_parts(frequencies)))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch, held, size = shared.value, [], 0
+        (sketch, parts), held, size = shared.value, [], 0
 
         def flush() -> pa.RecordBatch:
             columns = [np.concatenate(c) for c in zip(*held)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in columns], ["shingle", "set", "n", "left"])
+                [pa.array(c) for c in columns], ["shingle", "part", "set", "n", "left"])
 
         for key, found in _distinct_sets(batches, width):
             n = len(found)
             first = n - -(-percent * n // 100) + 1
             rarest = found[np.argsort(sketch[found % np.uint64(SLOTS)], kind="stable")[:first]]
-            held.append((rarest.view(np.int64), np.full(first, key), np.full(first, n),
-                         n - np.arange(first)))
+            cut = parts[sketch[rarest % np.uint64(SLOTS)]]
+            held.append((rarest.view(np.int64), np.where(cut > 1, key % cut + 1, 0), np.full(first, key),
+                         np.full(first, n), n - np.arange(first)))
             size += first
             if size > 100_000:
                 yield flush()
@@ -214,21 +231,23 @@ def index_entries(texts: DataFrame, frequencies: np.ndarray, width: int, percent
         if held:
             yield flush()
 
-    return (texts.select("text").mapInArrow(entries, "shingle long, set long, n long, left long")
-            .groupBy("shingle", "set").agg(F.min("n").alias("n"), F.min("left").alias("left")))
+    return texts.select("text").mapInArrow(entries, "shingle long, part long, set long, n long, left long")
 
 
 def shared_lists(entries: DataFrame, percent: int) -> DataFrame:
     """The blocks of lists that hold more than one set: shingle, block, set, n, left.
 
     Sets of similar sizes are in the same or in neighbouring size classes; a block holds
-    two neighbouring classes.
+    two neighbouring classes.  All entries move once, to the task of their part of a list, where
+    repeated sets and lists of a single set drop out.
     """
-    kept = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
+    of_part = ["shingle", "part"]
+    once = entries.repartition(*of_part).groupBy(*of_part, "set").agg(
+        F.min("n").alias("n"), F.min("left").alias("left"))
+    shared = once.withColumn("_sets", F.count(F.lit(1)).over(Window.partitionBy(*of_part))).where(
+        "_sets > 1 OR part > 0")
     size_class = F.floor(F.log("n") / F.lit(math.log(100 / percent) * 1.001))
-    blocks = entries.join(kept.select("shingle"), "shingle").withColumn(
-        "block", F.explode(F.array(size_class, size_class + 1)))
-    return blocks
+    return shared.select("shingle", F.explode(F.array(size_class, size_class + 1)).alias("block"), "set", "n", "left")
 
 
 def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -298,8 +317,7 @@ def similar_sets(docs: DataFrame, described: DataFrame, frequencies: np.ndarray,
 
     ``described`` are the documents as ``document_sets`` gives them.
     """
-    entries = stored(index_entries(docs, frequencies, width, percent), "index-entries")
-    lists = stored(shared_lists(entries, percent), "index-lists")
+    lists = stored(shared_lists(index_entries(docs, frequencies, width, percent), percent), "index-lists")
     signs = stored(described.where(F.col("sign").isNotNull()).join(
         lists.select("set").distinct(), "set").dropDuplicates(["set"]).select("set", "n", "sign"), "signatures")
 

@@ -64,7 +64,10 @@ def test_copies_keep_the_largest_id(docs, nothing):
     assert exact_dedup.label_copies(nothing).count() == 0
 
 
-def test_components_match_every_pair(docs, nothing):
+@pytest.mark.parametrize("part_sets", [1 << 14, 2])
+def test_components_match_every_pair(docs, nothing, monkeypatch, part_sets):
+    monkeypatch.setattr(jaccard_join, "PART_SETS", part_sets)
+
     def shingles(text, width):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         n = min(width, len(words))
