@@ -6,6 +6,8 @@ import collections
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from aerolap.plans import models, network
 from aerolap.sources import tables
@@ -38,6 +40,13 @@ def test_classifier_separates_cancelling_carrier(spark):
         assert r.auc > 0.9 and 0.0 <= r.accuracy <= 1.0
 
 
+def test_classifier_scores_in_a_session_that_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert models.cancellation_classifier(patterned_flights(spark), 2).count() == 2
+
+
 def test_regressor_learns_hour_effect(spark):
     out = models.departure_delay_regressor(patterned_flights(spark), 2).collect()
     assert len(out) == 2
