@@ -2,18 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolap.session import stored
+
+# So many hashes of repeated rows go to every task at most, about 50 bytes each.
+MOST_HASHES = 4_000_000
+
 # The natural key of a scheduled flight.
 FLIGHT_KEY = ["FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline",
               "OriginAirportID"]
 
 
-def row_copies(flights: DataFrame) -> DataFrame:
-    """One row per distinct row with its number of copies (NULL equals NULL).
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """64-bit hash of a row: equal rows have equal hashes, and NULLs count where they stand."""
+    return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])
+
+
+def row_copies(flights: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per distinct row (NULL equals NULL) its ``columns`` (default: all) and its number of copies.
+
+    Rows are told apart by 128 bits of hashes beside ``columns``, so the other columns are
+    never shuffled.  Copies combine map-side: a row delivered many times costs one partial
+    row per task.
+    """
+    rows = flights.select(*(columns or flights.columns), row_hash(flights.columns).alias("_hash"),
+                          row_hash(flights.columns, 1).alias("_hash2"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_hash", "_hash2")
+
+
+def distinct_rows(flights: DataFrame) -> DataFrame:
+    """One row per distinct row (every column equal, NULL equal to NULL).
 
-    Grouping by every column combines copies map-side, so a row delivered many
-    times costs one partial row per task before the shuffle.
+    The hashes of all rows are counted first.  A row whose hash occurs once has no copy and
+    stays where it is; only the others are shuffled and compared in full.  With very many
+    repeated rows all are.  ``flights`` is read several times and must give the same rows.
     """
-    return flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    hashed = flights.withColumn("_hash", row_hash(flights.columns))
+    repeated = stored(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                      .select("_hash"), "repeated-hashes")
+    if repeated.count() > MOST_HASHES:
+        return flights.dropDuplicates()
+    repeated = F.broadcast(repeated)
+    single = hashed.join(repeated, "_hash", "left_anti").select(*flights.columns)
+    return single.unionByName(
+        hashed.join(repeated, "_hash", "left_semi").select(*flights.columns).dropDuplicates())

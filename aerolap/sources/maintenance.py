@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolap.operators.keys import distinct_rows
 from aerolap.schema import ONTIME_COLUMN_NAMES, ONTIME_SCHEMA, REQUIRED_COLUMNS
 from aerolap.session import (
     list_folder, path_exists, remove_own_folder, rename_folder, stored)
@@ -98,9 +99,9 @@ def write_ontime_by_year(flights: DataFrame, target: str) -> DataFrame:
 def dedup_rows(flights: DataFrame) -> DataFrame:
     """One row per distinct row (every column equal, NULL equal to NULL).
 
-    One scan and one shuffle; copies within a task combine before it.
+    Only rows that may have a copy are shuffled.
     """
-    return flights.dropDuplicates()
+    return distinct_rows(flights)
 
 
 def dedup_ontime_rows(flights: DataFrame, target: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from aerolap.functions.expressions import (
     cancellation_reason, delay_points, penalty_score, percentage)
-from aerolap.operators import filters, joins, metrics, ranking
+from aerolap.operators import filters, joins, keys, metrics, ranking
 from aerolap.sources import tables
 from tests.test_cases import facts, states
 
@@ -159,3 +159,15 @@ def test_repeated_keys_and_copies(spark):
     from aerolap.sources.maintenance import dedup_rows
     assert dedup_rows(df).count() == 3
     assert dedup_rows(df.drop("FlightDate")).count() == 3
+
+
+def test_only_possible_copies_are_shuffled_in_full(spark, monkeypatch):
+    rows = facts(spark, [{"Year": 2000, "DepDelay": d, "ArrDelay": a}
+                         for d, a in ((None, 1.0), (1.0, None), (0.0, 2.0), (-0.0, 2.0), (3.0, 3.0), (3.0, 3.0))])
+    assert keys.distinct_rows(rows).count() == 4
+    assert sorted(r._copies for r in keys.row_copies(rows, ["Year"]).collect()) == [1, 1, 2, 2]
+    plan = keys.distinct_rows(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "Union" in plan
+    # With too many repeated rows for a broadcast, all rows are compared in full.
+    monkeypatch.setattr(keys, "MOST_HASHES", 0)
+    assert keys.distinct_rows(rows).count() == 4
