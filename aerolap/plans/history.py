@@ -6,23 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolap.functions.expressions import count_if
+from aerolap.operators.keys import distinct_rows
 from aerolap.plans.schedule import DAY_MINUTES, clock_minutes
+from aerolap.session import stored
 
 
 def flight_delay_features(flights: DataFrame, days: int = 28) -> DataFrame:
     """Per flight, how its route, airport and carrier did in the ``days`` days before its date.
 
     The flight's own date never counts, so no feature knows what it is to predict.  Repeated rows
-    count once.  One summary per day, carrier and route is rolled up to daily totals
-    of each route, airport and carrier; the windows run over those totals, one row per date,
-    and the flights only look their history up.
+    count once; of each flight only the needed columns are then stored.  One summary per day,
+    carrier and route is rolled up to daily totals of each route, airport and carrier, and the
+    windows run over those totals, one row per date.  The histories of a route and its airport
+    are put together first, so the flights themselves move once to look both up.
     """
-    once = flights.dropDuplicates()
+    once = stored(distinct_rows(flights).select(
+        "FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "OriginAirportID",
+        "DestAirportID", "CRSDepTime", "DepDelay", "Cancelled"), "distinct-flights")
     keys = {"route": ["OriginAirportID", "DestAirportID"], "airport": ["OriginAirportID"],
             "carrier": ["Reporting_Airline"]}
-    daily = once.groupBy("FlightDate", "Reporting_Airline", "OriginAirportID", "DestAirportID").agg(
+    daily = stored(once.groupBy("FlightDate", "Reporting_Airline", "OriginAirportID", "DestAirportID").agg(
         F.count("DepDelay").alias("flights"), F.sum("DepDelay").alias("delay"),
-        F.count("Cancelled").alias("known"), F.sum("Cancelled").alias("cancelled"))
+        F.count("Cancelled").alias("known"), F.sum("Cancelled").alias("cancelled")), "daily-flights")
 
     def history(name: str) -> DataFrame:
         totals = daily.groupBy("FlightDate", *keys[name]).agg(
@@ -38,9 +43,10 @@ def flight_delay_features(flights: DataFrame, days: int = 28) -> DataFrame:
             columns.append(mean("cancelled", "known").alias("airport_cancelled"))
         return totals.select("FlightDate", *keys[name], *columns)
 
-    for name, key in keys.items():
-        once = once.join(history(name), ["FlightDate", *key])
-    return once.select(
+    places = history("route").join(history("airport"), ["FlightDate", *keys["airport"]])
+    # Stored, the few carriers' days have a known size, by which Spark can choose to broadcast them.
+    carriers = stored(history("carrier"), "carrier-history")
+    return once.join(carriers, ["FlightDate", *keys["carrier"]]).join(places, ["FlightDate", *keys["route"]]).select(
         F.col("FlightDate").alias("flight_date"), F.col("Reporting_Airline").alias("carrier"),
         F.col("Flight_Number_Reporting_Airline").alias("flight_number"),
         F.col("OriginAirportID").alias("origin_airport_id"), F.col("DestAirportID").alias("dest_airport_id"),
