@@ -166,7 +166,7 @@ def duplicate_flight_keys(flights: DataFrame) -> DataFrame:
 
     Equal rows are counted first; keys then add up those counts, without a join.
     """
-    per_key = row_copies(flights).groupBy(*FLIGHT_KEY).agg(
+    per_key = row_copies(flights, FLIGHT_KEY).groupBy(*FLIGHT_KEY).agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.where(F.col("rows") >= 2).select(
