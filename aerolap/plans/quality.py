@@ -29,34 +29,34 @@ def ontime_quality_by_year(flights: DataFrame, airports: DataFrame,
                            carriers: DataFrame) -> DataFrame:
     """Per year: rows, repeated rows, NULL flags, stray or unknown codes and ids.
 
-    Equal rows are counted first, copies combined before the shuffle; every figure is then
-    a sum of those counts, with the lookups joined map-side by broadcast.  The facts are
-    scanned once.
+    The lookups are joined map-side by broadcast, and the conditions of a row become the bits
+    of one number.  Equal rows are then counted by year, conditions and hash, copies combined
+    before the shuffle; every figure is a sum of those counts.  The facts are scanned once.
     """
     ap_o, ap_d, cr = _codes(airports, "_o"), _codes(airports, "_d"), _codes(carriers, "_c")
-    rows = row_copies(flights)
-    tagged = (rows.join(ap_o, rows["OriginAirportID"] == ap_o["_o"], "left")
-              .join(ap_d, rows["DestAirportID"] == ap_d["_d"], "left")
-              .join(cr, rows["Reporting_Airline"] == cr["_c"], "left"))
+    columns = flights.columns
+    tagged = (flights.join(ap_o, flights["OriginAirportID"] == ap_o["_o"], "left")
+              .join(ap_d, flights["DestAirportID"] == ap_d["_d"], "left")
+              .join(cr, flights["Reporting_Airline"] == cr["_c"], "left"))
     code = F.col("CancellationCode")
     cancelled = F.col("Cancelled")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("_copies")).otherwise(0))
-
-    return tagged.groupBy(F.col("Year").alias("year")).agg(
+    conditions = {
+        "null_delay": F.col("DepDelay").isNull(),
+        "null_cancelled": cancelled.isNull(),
+        "cancelled_no_code": (cancelled == 1) & code.isNull(),
+        "code_not_cancelled": code.isNotNull() & (cancelled.isNull() | (cancelled != 1)),
+        "unknown_code": code.isNotNull() & ~code.isin(*KNOWN_CODES),
+        "null_origin_state": F.col("OriginStateName").isNull(),
+        "unknown_airport": F.col("_o").isNull() | F.col("_d").isNull(),
+        "unknown_carrier": F.col("_c").isNull(),
+    }
+    found = sum((F.when(c, F.lit(1 << i)).otherwise(0) for i, c in enumerate(conditions.values())), F.lit(0))
+    rows = row_copies(tagged.select(*columns, found.alias("_found")), ["Year", "_found"])
+    return rows.groupBy(F.col("Year").alias("year")).agg(
         F.sum("_copies").alias("rows"),
         F.sum(F.col("_copies") - 1).alias("repeated_rows"),
-        rows_where(F.col("DepDelay").isNull()).alias("null_delay"),
-        rows_where(cancelled.isNull()).alias("null_cancelled"),
-        rows_where((cancelled == 1) & code.isNull()).alias("cancelled_no_code"),
-        rows_where(code.isNotNull() & (cancelled.isNull() | (cancelled != 1))).alias(
-            "code_not_cancelled"),
-        rows_where(code.isNotNull() & ~code.isin(*KNOWN_CODES)).alias("unknown_code"),
-        rows_where(F.col("OriginStateName").isNull()).alias("null_origin_state"),
-        rows_where(F.col("_o").isNull() | F.col("_d").isNull()).alias("unknown_airport"),
-        rows_where(F.col("_c").isNull()).alias("unknown_carrier"),
-    )
+        *[F.sum(F.when(F.col("_found").bitwiseAND(1 << i) != 0, F.col("_copies")).otherwise(0)).alias(name)
+          for i, name in enumerate(conditions)])
 
 
 ONTIME_QUALITY_BY_YEAR_SQL = """
