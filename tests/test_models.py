@@ -73,6 +73,21 @@ def test_area_under_curve_counts_ties_half(spark):
     assert dict(models._auc_by_year(scored, "label", "p").collect()) == {2000: 0.375, 2001: None}
 
 
+def test_area_under_curve_over_many_bands(spark):
+    rows = [(2000, float(i * 7 % 5 == 0), (i * 37 % 1000) / 1000) for i in range(3000)]
+    scored = spark.createDataFrame(rows, "year int, label double, p double")
+    ups, downs = ([p for _, label, p in rows if label == x] for x in (1.0, 0.0))
+    want = sum((u > d) + (u == d) / 2 for u in ups for d in downs) / (len(ups) * len(downs))
+    assert models._auc_by_year(scored, "label", "p").first().auc == pytest.approx(want, rel=1e-12)
+
+
+def test_training_rows_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    rows = spark.range(0, 1050, 1, 1)
+    assert models._spread(rows, 1050).rdd.getNumPartitions() == 11
+    assert models._spread(rows, 100).rdd.getNumPartitions() == 1
+
+
 def test_clusters_keep_similar_airports_together(spark):
     rows = []
     for airport, delay, cancelled in ((1, 0.0, 0.0), (2, 1.0, 0.0), (3, 60.0, 1.0), (4, 61.0, 1.0)):
