@@ -158,12 +158,18 @@ def read_dedup(spark: SparkSession, output: str) -> DataFrame:
 
 # ---- continuous ingest of extract files -------------------------------------------------
 
+#: Extract files are taken in batches of about this size.
+BATCH_BYTES = 16 * 1024 ** 3
+
+
 def start_extract_ingest(spark: SparkSession, source: str, table: str, quarantine: str,
                          checkpoint: str, trigger: dict | None = None,
-                         max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Parse extract files as they land in ``source``; typed rows and rejects to two tables.
 
-    Files are read in splits, numbered and classified like the batch reader does.  A micro-batch writes its typed rows and its rejected lines under
+    Files are read in splits, numbered and classified like the batch reader does.  A micro-batch
+    takes the files that have landed, up to ``BATCH_BYTES``, so many small files cost no more than
+    a few large ones; ``max_files_per_trigger`` limits their number instead.  It writes its typed rows and its rejected lines under
     ``batch_id=<n>`` with overwrite, so a replayed batch replaces its own output;
     the file source's log in the checkpoint records which files are done.
     """
@@ -171,6 +177,8 @@ def start_extract_ingest(spark: SparkSession, source: str, table: str, quarantin
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     lines = extract.text_lines(reader, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -129,3 +129,13 @@ def test_many_batches_leave_one_row_per_key(spark, tmp_path):
     got = {r.k: r.v for r in sinks.read_upserted(spark, str(table), "k int, v int").collect()}
     assert got == {0: 5, 1: 5, 2: 1, 4: 2, 6: 3, 8: 4, 10: 5}
     assert len(glob.glob(f"{table}/part=*/*.parquet")) == 2 and not os.listdir(staging)
+
+
+def test_small_extract_files_share_a_batch(spark, tmp_path):
+    from tests.test_sources import GOOD, HEADER, write
+    land, table, bad, ckpt = (str(tmp_path / name) for name in ("land", "t", "q", "c"))
+    for i in range(3):
+        write(f"{land}/extract-{i}.csv", "\n".join([HEADER, GOOD]))
+    stream.start_extract_ingest(spark, land, table, bad, ckpt).awaitTermination()
+    assert os.listdir(table) == ["batch_id=0"]
+    assert stream.read_extract_ingest(spark, table).count() == 3
