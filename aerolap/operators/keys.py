@@ -34,19 +34,34 @@ def row_copies(flights: DataFrame, columns: Sequence[str] | None = None) -> Data
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_hash", "_hash2")
 
 
-def distinct_rows(flights: DataFrame) -> DataFrame:
-    """One row per distinct row (every column equal, NULL equal to NULL).
+def distinct_rows(flights: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per distinct row (every column equal, NULL equal to NULL) that ``known`` does not hold.
 
     The hashes of all rows are counted first.  A row whose hash occurs once has no copy and
     stays where it is; only the others are shuffled and compared in full.  With very many
-    repeated rows all are.  ``flights`` is read several times and must give the same rows.
+    repeated rows all are.  Both inputs are read several times and must give the same rows.
     """
-    hashed = flights.withColumn("_hash", row_hash(flights.columns))
-    repeated = stored(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                      .select("_hash"), "repeated-hashes")
-    if repeated.count() > MOST_HASHES:
-        return flights.dropDuplicates()
-    repeated = F.broadcast(repeated)
-    single = hashed.join(repeated, "_hash", "left_anti").select(*flights.columns)
-    return single.unionByName(
-        hashed.join(repeated, "_hash", "left_semi").select(*flights.columns).dropDuplicates())
+    columns = flights.columns
+    hashed = flights.withColumn("_hash", row_hash(columns))
+    hashes = hashed.select("_hash", F.lit(1).alias("own"))
+    if known is not None:
+        held = known.select(*columns).withColumn("_hash", row_hash(columns))
+        hashes = hashes.unionAll(held.select("_hash", F.lit(0).alias("own")))
+    repeated = stored(hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
+                      .where("n > 1 AND own = 1").select("_hash"), "repeated-hashes")
+    few = repeated.count() <= MOST_HASHES
+    if few:
+        repeated = F.broadcast(repeated)
+
+    def several(rows: DataFrame) -> DataFrame:
+        return (rows.join(repeated, "_hash", "left_semi") if few else rows).select(*columns)
+
+    found = several(hashed)
+    if known is None:
+        found = found.dropDuplicates()
+    else:
+        found = (found.withColumn("_held", F.lit(0)).unionAll(several(held).withColumn("_held", F.lit(1)))
+                 .groupBy(*columns).agg(F.max("_held").alias("_held")).where("_held = 0").select(*columns))
+    if not few:
+        return found
+    return hashed.join(repeated, "_hash", "left_anti").select(*columns).unionByName(found)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,32 +111,26 @@ def dedup_ontime_rows(flights: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*flights.columns)
 
 
-def _null_safe_match(columns: list[str], prefix: str) -> Column:
-    cond = None
-    for c in columns:
-        term = F.col(c).eqNullSafe(F.col(prefix + c))
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def new_rows_to_insert(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     """Distinct delivered rows that match no existing row (all columns, NULL equal NULL).
 
     Only existing rows on the delivered flight dates can match.  The delivered years,
     one value each, become a filter that skips the other years' files; a semi join then
-    leaves only the rows of the delivered days to the anti join.
+    leaves only the rows of the delivered days.  Rows are compared by hash first, so only
+    those that may have a copy are shuffled.
     """
-    columns = list(ONTIME_COLUMN_NAMES)
-    fresh = delivered.select(*columns).dropDuplicates()
-    years = [r["Year"] for r in delivered.select("Year").distinct().collect()]
+    days = stored(delivered.select(F.col("Year").alias("_y"), F.col("FlightDate").alias("_d")).distinct(),
+                  "delivered-days")
+    years = [r[0] for r in days.select("_y").distinct().collect()]
     of_years = F.col("Year").isin([y for y in years if y is not None])
     if None in years:
         of_years = of_years | F.col("Year").isNull()
-    days = delivered.select(F.col("Year").alias("_y"), F.col("FlightDate").alias("_d")).distinct()
-    old = existing.where(of_years).select(*[F.col(c).alias("_old_" + c) for c in columns])
-    old = old.join(days, F.col("_old_Year").eqNullSafe(F.col("_y"))
-                   & F.col("_old_FlightDate").eqNullSafe(F.col("_d")), "left_semi")
-    return fresh.join(old, _null_safe_match(columns, "_old_"), "left_anti")
+    old = existing.where(of_years).join(days, F.col("Year").eqNullSafe(F.col("_y"))
+                                        & F.col("FlightDate").eqNullSafe(F.col("_d")), "left_semi")
+    # Equal values have equal hashes only where their types are the same.
+    alike = delivered.select(*[F.col(c).cast(existing.schema[c].dataType).alias(c)
+                               for c in ONTIME_COLUMN_NAMES])
+    return distinct_rows(alike, old)
 
 
 DELIVERY = "delivery"
@@ -182,10 +176,8 @@ def merge_into_table(spark: SparkSession, table_path: str, delivered: DataFrame)
     existing = read_table(spark, table_path)
     existing_rows = existing.count()
     incoming = f"{table_path.rstrip('/')}/_incoming-{uuid.uuid4().hex[:12]}"
-    inserted = Observation()
-    write_parquet(new_rows_to_insert(existing, delivered).observe(
-        inserted, F.count(F.lit(1)).alias("rows")), incoming, partition_by=["Year"])
-    inserted_rows = inserted.get["rows"]
+    write_parquet(new_rows_to_insert(existing, delivered), incoming, partition_by=["Year"])
+    inserted_rows = spark.read.schema(ONTIME_SCHEMA).parquet(incoming).count()
     if inserted_rows:
         rename_folder(spark, incoming, f"{table_path.rstrip('/')}/{DELIVERY}={number}")
     else:

@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolap.functions.expressions import count_if, penalty_score
 from aerolap.operators.filters import cancelled_predicate, departure_status_predicate
 from aerolap.schema import ONTIME_COLUMN_NAMES, ONTIME_SCHEMA
-from aerolap.session import path_exists, stored
+from aerolap.session import path_exists
 from aerolap.sources import extract
-from aerolap.sources.maintenance import new_rows_to_insert
+from aerolap.sources.maintenance import dedup_rows, new_rows_to_insert
 from aerolap.streaming.upsert import read_upserted, upsert
 
 
@@ -140,12 +140,12 @@ def start_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        delivered = stored(batch, "stream-delivery")
-        fresh = delivered.dropDuplicates()
         if path_exists(session, output):
             schema = T.StructType([*ONTIME_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
             earlier = session.read.schema(schema).parquet(output).where(F.col("batch_id") < batch_id)
-            fresh = new_rows_to_insert(earlier, delivered)
+            fresh = new_rows_to_insert(earlier, batch)
+        else:
+            fresh = dedup_rows(batch)
         fresh.write.mode("overwrite").partitionBy("Year").parquet(
             f"{output.rstrip('/')}/batch_id={batch_id}")
 

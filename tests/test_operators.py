@@ -171,3 +171,14 @@ def test_only_possible_copies_are_shuffled_in_full(spark, monkeypatch):
     # With too many repeated rows for a broadcast, all rows are compared in full.
     monkeypatch.setattr(keys, "MOST_HASHES", 0)
     assert keys.distinct_rows(rows).count() == 4
+
+
+def test_rows_held_elsewhere_are_left_out_without_moving_the_others(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a"), (None, "a"), (3, "b")], "k int, v string")
+    known = spark.createDataFrame([(2, "a"), (2, "a"), (None, "a"), (3, None), (4, "c")], "k int, v string")
+    for most in (keys.MOST_HASHES, 0):
+        monkeypatch.setattr(keys, "MOST_HASHES", most)
+        new = keys.distinct_rows(rows, known)
+        assert sorted(map(tuple, new.collect())) == [(1, None), (3, "b")]
+        plan = new._jdf.queryExecution().optimizedPlan().toString()
+        assert ("LeftAnti" in plan) == (most > 0)  # rows without a copy are written where they are

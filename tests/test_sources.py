@@ -129,6 +129,14 @@ def test_merge_inserts_once(spark, tmp_path, sf001):
     assert (second.existing_rows, second.inserted_rows) == (3000 + expected, 0)
 
 
+def test_merge_compares_in_full_only_rows_that_may_have_a_copy(spark, tmp_path, sf001):
+    flights = tables.ontime(spark, sf001)
+    new = maintenance.new_rows_to_insert(flights.where("Month < 7"), flights)
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftAnti, \(_hash#\d+L = _hash#\d+L\)", plan)
+    assert new.count() == flights.where("Month > 6").distinct().count()
+
+
 def test_merge_reads_only_delivered_years(spark, tmp_path, sf001):
     flights = tables.ontime(spark, sf001)
     table = str(tmp_path / "table")
