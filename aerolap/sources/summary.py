@@ -37,11 +37,12 @@ def summarise_flights(flights: DataFrame) -> DataFrame:
 def _add_delivery(spark: SparkSession, table: str, summary: str, number: int) -> None:
     """Count one delivery in the years that do not count it yet."""
     current = spark.read.parquet(summary)
-    years = current.groupBy(F.col("year").alias("_year")).agg(F.max(COUNTED).alias("_counted"))
-    gained = summarise_flights(read_table(spark, table).where(F.col(DELIVERY) == number))
-    gained = stored(gained.join(years, F.col("year").eqNullSafe(F.col("_year")), "left")
-                    .where(F.col("_counted").isNull() | (F.col("_counted") < number))
-                    .select(*KEYS, *FIGURES), "summary-gains")
+    counted = [r[0] for r in current.groupBy("year").agg(F.max(COUNTED).alias("_counted"))
+               .where(F.col("_counted") >= number).select("year").collect()]
+    # Years are folders of the table, so those that are counted already are not read again.
+    is_counted = F.coalesce(F.col("Year").isin([y for y in counted if y is not None]), F.lit(None in counted))
+    rows = read_table(spark, table).where((F.col(DELIVERY) == number) & ~is_counted)
+    gained = stored(summarise_flights(rows).select(*KEYS, *FIGURES), "summary-gains")
     if gained.isEmpty():
         return
     of_years = gained.select(F.col("year").alias("_year")).distinct()

@@ -340,3 +340,18 @@ def test_summary_follows_the_deliveries(spark, tmp_path, sf001):
     # The same delivery again adds no rows.
     maintenance.merge_into_table(spark, table, late)
     assert refresh() == second
+
+
+def test_refresh_reads_no_flights_of_counted_years(spark, tmp_path, sf001):
+    from aerolap.sources import summary
+
+    flights = tables.ontime(spark, sf001)
+    flights = flights.where("Month <= 6").unionByName(flights.limit(3).withColumn("Year", F.lit(None).cast("int")))
+    table, target = tmp_path / "table", str(tmp_path / "summary")
+    maintenance.create_table(flights, str(table))
+    before = summary.refresh_flight_summary(spark, str(table), target).collect()
+    # Damaged on purpose, for this test only: reading these files again would fail.
+    for file in table.rglob("*.parquet"):
+        file.write_bytes(b"damaged")
+    assert sorted(map(str, summary.refresh_flight_summary(spark, str(table), target).collect())) == sorted(
+        map(str, before))
