@@ -57,7 +57,9 @@ def _spelled(word: str) -> str:
 
 def _keys(codes: np.ndarray) -> np.ndarray:
     """64-bit hashes of grams, given one row of code points each."""
-    mixed = (codes.astype(np.uint64) * _MIX[:codes.shape[1]]).sum(axis=1, dtype=np.uint64)
+    mixed = np.zeros(len(codes), dtype=np.uint64)
+    for column, factor in zip(codes.T, _MIX):
+        mixed += column * factor
     return ((mixed ^ (mixed >> np.uint64(29))) * _MIX[0]).view(np.int64)
 
 
@@ -69,7 +71,7 @@ def _gram_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     counts = sizes - ORDER + 1
     first = np.cumsum(counts) - counts
     at = np.repeat(np.cumsum(sizes) - sizes - first, counts) + np.arange(counts.sum())
-    return codes[at[:, None] + np.arange(ORDER)], counts, first
+    return np.lib.stride_tricks.sliding_window_view(codes, ORDER)[at], counts, first
 
 
 def _codes(grams: pd.Series, size: int) -> np.ndarray:
