@@ -200,13 +200,11 @@ def count_tokens(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs in all of ``tokens``; one number per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1, dtype=np.int64)
+        counts = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                new = np.bincount(np.frombuffer(ids.as_buffer(), PACKED))
-                small, large = sorted((counts, new), key=len)
-                counts = large.copy()
-                counts[:len(small)] += small
+            for at in range(0, len(batch), 256):
+                ids = b"".join(batch["ids"].slice(at, 256).to_pylist())
+                counts += np.bincount(np.frombuffer(ids, PACKED), minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
