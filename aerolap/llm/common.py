@@ -100,12 +100,16 @@ class WordMemory:
         self.numbers = _Numbers()
         self.again = np.zeros(0, dtype=bool)
 
-    def trim(self) -> np.ndarray | None:
-        """The old numbers of the words that stay, in their new order; None if all stay."""
-        if len(self.numbers) <= self.held:
+    def trim(self, held: int | None = None) -> np.ndarray | None:
+        """The old numbers of the words that stay, in their new order; None if all stay.
+
+        ``held`` is a limit for this call only.
+        """
+        held = self.held if held is None else held
+        if len(self.numbers) <= held:
             return None
         # Frequent words appear early, so the first half is the better one to keep.
-        kept = np.flatnonzero(self.again)[:self.held // 2]
+        kept = np.flatnonzero(self.again)[:held // 2]
         words = list(self.numbers)
         self.numbers = _Numbers()
         self.numbers.update(zip(map(words.__getitem__, kept), range(len(kept))))
@@ -143,11 +147,15 @@ class WordIds:
         total = after[-1] if len(after) else 0
         return self.ids[np.repeat(begins - after + counts, counts) + np.arange(total)], after
 
-    def __call__(self, texts: list[list]) -> list[np.ndarray]:
-        """One array of ids per list of words."""
-        if (kept := self.words.trim()) is not None:
+    def trim(self, held: int | None = None) -> None:
+        """Forget words as ``WordMemory.trim`` does, and their ids."""
+        if (kept := self.words.trim(held)) is not None:
             self.ids, after = self._ids_of(kept)
             self.ends = np.append(0, after)
+
+    def __call__(self, texts: list[list]) -> list[np.ndarray]:
+        """One array of ids per list of words."""
+        self.trim()
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         words, new = self.words.look_up(chain.from_iterable(texts), sizes.sum())
         if new:

@@ -37,6 +37,8 @@ CHUNK_CHARS = 1 << 15
 #: Distinct words, and pairs of pieces, that a Python worker remembers.
 WORDS_HELD = 1 << 18
 PAIRS_HELD = 1 << 18
+#: Distinct words that may stay in memory when a task ends, for the next one.
+WORDS_KEPT = 1 << 16
 SPACE = "▁"
 #: No piece reaches over the end of these.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
@@ -268,6 +270,8 @@ def _encode_short(docs: DataFrame, model: str) -> DataFrame:
                 part = batch.slice(at, 256)
                 ids = pieces.encode([marked(t) for t in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(ids)], ["doc_id", "ids"])
+        # The worker may go on to other work, which needs the room.
+        pieces.known.trim(WORDS_KEPT)
 
     return docs.mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -39,7 +39,7 @@ THRESHOLD = 0.7
 #: Labelled documents that the models learn from, at most about this many (drawn by a hash).
 TRAINING_ROWS = 1 << 22
 #: Distinct words that a task counts, and that it remembers, at a time.
-WORDS_COUNTED = 1 << 17
+WORDS_COUNTED = 1 << 16
 WORDS_HELD = 1 << 18
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
@@ -95,6 +95,14 @@ class Labels:
         return np.where(known, self.toxic[at], -1)
 
 
+def _strings(codes: np.ndarray) -> pa.Array:
+    """One string for each row of code points, made without a Python object for each."""
+    sizes = 1 + sum((codes >= least).astype(np.int32) for least in (0x80, 0x800, 0x10000))
+    ends = np.append(0, np.cumsum(sizes.sum(axis=1))).astype(np.int32)
+    text = codes.tobytes().decode("utf-32-le").encode()
+    return pa.Array.from_buffers(pa.string(), len(codes), [None, pa.py_buffer(ends), pa.py_buffer(text)])
+
+
 def _gram_counts(words: dict[int, Counter]) -> pa.RecordBatch:
     """gram, n0 and n1 of the counted words of each class."""
     codes, ordinary, toxic = [], [], []
@@ -107,11 +115,9 @@ def _gram_counts(words: dict[int, Counter]) -> pa.RecordBatch:
             toxic.append(n * (label == 1))
     grams = np.concatenate(codes)
     _, first, place = np.unique(_keys(grams), return_index=True, return_inverse=True)
-    text = grams[first].tobytes().decode("utf-32-le")
     n0, n1 = (np.bincount(place, np.concatenate(n)).astype(np.int64) for n in (ordinary, toxic))
     return pa.RecordBatch.from_arrays(
-        [pa.array([text[i:i + ORDER] for i in range(0, len(text), ORDER)], pa.string()),
-         pa.array(n0), pa.array(n1)], ["gram", "n0", "n1"])
+        [_strings(grams[first]), pa.array(n0), pa.array(n1)], ["gram", "n0", "n1"])
 
 
 def count_grams(docs: DataFrame, labels: Labels) -> DataFrame:

@@ -332,6 +332,22 @@ def test_toxicity_with_more_partitions_than_rows(spark, docs, nothing):
         assert len(scores) == rows.count() and all(0 <= s <= 1 for s in scores)
 
 
+def test_gram_strings():
+    grams = ["^^^^a", "é^ß$x", "漢字かな$", "a😀bc$"]
+    codes = np.frombuffer("".join(grams).encode("utf-32-le"), np.uint32).reshape(-1, 5)
+    assert toxicity._strings(codes).to_pylist() == grams
+    assert toxicity._strings(codes[:0]).to_pylist() == []
+
+
+def test_word_ids_give_room_back():
+    ids = WordIds(lambda words: in_a_row([[len(w)] for w in words]), held=1000)
+    words = [["a" * i for i in range(1, 60)]]
+    ids(words), ids(words)
+    ids.trim(20)
+    assert len(ids.words.numbers) == 10 and len(ids.ids) == 10
+    assert ids(words)[0].tolist() == list(range(1, 60))
+
+
 def test_word_memory_keeps_repeated_words():
     memory = WordMemory(held=4)
     first, new = memory.look_up(["a", "b", "a", "c"], 4)
