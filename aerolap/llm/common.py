@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import chain
@@ -75,6 +76,18 @@ def key_filter(keys: DataFrame) -> KeyFilter:
     return KeyFilter(found)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Mostly small counts in few bytes: their lowest bytes stand together, then the next ones."""
+    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return packer.compress(counts.view(np.uint8).reshape(len(counts), -1).T.tobytes()) + packer.flush()
+
+
+def unpacked_counts(data: bytes, kind: type) -> np.ndarray:
+    """The counts of type ``kind`` that ``packed_counts`` packed."""
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
 class _Numbers(dict):
     """Numbers given to keys as they appear; ``new`` lists the keys not seen before."""
 

@@ -21,7 +21,6 @@ per member, not per pair.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import key_filter, read_table
+from aerolap.llm.common import key_filter, packed_counts, read_table, unpacked_counts
 from aerolap.operators.graphs import connected_components
 from aerolap.session import stored
 
@@ -155,7 +154,7 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
         for n, part in enumerate(counts.reshape(-1, SLICE)):
             if part.any():
                 yield pa.RecordBatch.from_pylist(
-                    [{"slice": n, "counts": zlib.compress(part.tobytes(), 1)}], schema=kind)
+                    [{"slice": n, "counts": packed_counts(part)}], schema=kind)
 
     return docs.select("doc_id", document_key(docs).alias("key"), "text").mapInArrow(
         describe, "doc_id long, key long, n long, set long, sign binary, slice long, counts binary")
@@ -176,7 +175,7 @@ def frequency_sketch(parts: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for n, part in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
-                counts = np.frombuffer(zlib.decompress(part), np.uint32).astype(np.uint64)
+                counts = unpacked_counts(part, np.uint32).astype(np.uint64)
                 total[n] = total[n] + counts if n in total else counts
         for n, counts in total.items():
             scaled = np.minimum(255, np.round(np.log2(1.0 + counts) * 8)).astype(np.uint8)
@@ -235,11 +234,12 @@ def index_entries(texts: DataFrame, frequencies: np.ndarray, width: int, percent
 
 
 def shared_lists(entries: DataFrame, percent: int) -> DataFrame:
-    """The blocks of lists that hold more than one set: shingle, block, set, n, left.
+    """The blocks of lists that hold more than one set: shingle, block, set, n, left, shared.
 
     Sets of similar sizes are in the same or in neighbouring size classes; a block holds
     two neighbouring classes.  All entries move once, to the task of their part of a list, where
-    repeated sets and lists of a single set drop out.
+    repeated sets and blocks of a single set drop out.  ``shared`` is how many sets that part of
+    the block holds.
     """
     of_part = ["shingle", "part"]
     once = entries.repartition(*of_part).groupBy(*of_part, "set").agg(
@@ -247,7 +247,9 @@ def shared_lists(entries: DataFrame, percent: int) -> DataFrame:
     shared = once.withColumn("_sets", F.count(F.lit(1)).over(Window.partitionBy(*of_part))).where(
         "_sets > 1 OR part > 0")
     size_class = F.floor(F.log("n") / F.lit(math.log(100 / percent) * 1.001))
-    return shared.select("shingle", F.explode(F.array(size_class, size_class + 1)).alias("block"), "set", "n", "left")
+    blocks = shared.select(*of_part, F.explode(F.array(size_class, size_class + 1)).alias("block"), "set", "n", "left")
+    return blocks.withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy(*of_part, "block"))).where(
+        "shared > 1 OR part > 0").drop("part")
 
 
 def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -325,13 +327,13 @@ def similar_sets(docs: DataFrame, described: DataFrame, frequencies: np.ndarray,
         likely = stored(likely_pairs(pairs, signs, percent), f"likely-{name}")
         if likely.isEmpty():
             return likely
-        return compared(likely, stored(_sets_of(docs, described, likely, width), f"sets-of-{name}"), percent)
+        # Both sides of a pair read the sets from the one shuffle that makes them distinct.
+        return compared(likely, _sets_of(docs, described, likely, width), percent)
 
     of_list = ["shingle", "block"]
     # The anchor of a list shares most entries with other sets, that of a set is the best
     # anchor of its lists.
-    shares = lists.join(lists.groupBy(*of_list).agg(F.count(F.lit(1)).alias("_in")), of_list)
-    weight = shares.groupBy("set").agg(F.sum("_in").alias("_weight"))
+    weight = lists.groupBy("set").agg(F.sum("shared").alias("_weight"))
     weighed = lists.join(weight, "set").select(*of_list, "set", F.struct("_weight", "set").alias("_rank"))
     best = weighed.groupBy(*of_list).agg(F.max("_rank").alias("_anchor"))
     anchors = stored(
@@ -340,7 +342,7 @@ def similar_sets(docs: DataFrame, described: DataFrame, frequencies: np.ndarray,
         "anchor-pairs")
     links = stored(linked(anchors, "anchors"), "anchor-links")
     roots = connected_components(links)
-    placed = lists.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
+    placed = lists.drop("shared").join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "root", F.coalesce("root", "set"))
     mixed = placed.groupBy(*of_list).agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where(
         "_low < _high").select(*of_list)

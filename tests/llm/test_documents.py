@@ -15,7 +15,7 @@ import pytest
 
 from aerolap.llm import (exact_dedup, hamming_search, jaccard_join, license_scan, mixing,
                          sentence_pieces, sharding, token_file, toxicity, url_filter)
-from aerolap.llm.common import WordIds, WordMemory, in_a_row
+from aerolap.llm.common import WordIds, WordMemory, in_a_row, packed_counts, unpacked_counts
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 #: Made up for the tests: copies, near copies, missing and odd texts, repeated ids.
@@ -144,6 +144,22 @@ def test_columns_named_like_working_columns_survive(spark, tmp_path):
         assert found and found <= set(rows)
 
 
+def test_lists_leave_out_sets_without_a_partner(spark):
+    # Shingle 1 is in two sets of similar and one of other size, shingle 2 in sets of unlike sizes.
+    entries = spark.createDataFrame([(1, 0, 5, 100, 99), (1, 0, 6, 101, 99), (1, 0, 7, 900, 880), (2, 0, 5, 100, 98),
+                                     (2, 0, 7, 900, 890)], "shingle long, part long, set long, n long, left long")
+    found = jaccard_join.shared_lists(entries, 90).collect()
+    assert {(r["shingle"], r["set"], r["shared"]) for r in found} == {(1, 5, 2), (1, 6, 2)}
+
+
+def test_packed_counts_are_small_and_whole():
+    counts = np.random.default_rng(1).poisson(0.2, 1 << 14).astype(np.uint32)
+    counts[7] = 1 << 31
+    packed = packed_counts(counts)
+    assert unpacked_counts(packed, np.uint32).tolist() == counts.tolist()
+    assert len(packed) < 0.7 * len(zlib.compress(counts.tobytes(), 1))
+
+
 def test_signatures_never_lose_a_pair(spark):
     rng = np.random.default_rng(9)
     base = rng.integers(0, 1 << 60, 900, dtype=np.uint64)
