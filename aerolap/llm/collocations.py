@@ -4,7 +4,8 @@ Phrases are runs of two to five words inside a piece of text between punctuation
 that occur at least ``min_count`` times in a language are found and counted exactly:
 
 1. One pass over the texts turns words into hashes, which later passes read instead, and
-   counts every word.
+   counts every word.  A sketch adds up neighbouring words; a phrase with a pair that the sketch
+   shows to be rare is rare itself and never counted.
 2. A sample of the documents proposes phrases, with a lowered threshold.
 3. A full pass counts the proposals and their negative border: phrases that were not
    proposed although all their parts were.  Nothing else can be frequent unless a border
@@ -20,6 +21,7 @@ hashes of their words and language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolap.llm.common import KeyFilter, WordMemory, key_filter, read_table
+from aerolap.llm.common import KeyFilter, WordMemory, key_filter, packed_counts, read_table, unpacked_counts
 from aerolap.session import stored
 
 MIN_COUNT = 100
@@ -39,6 +41,10 @@ SAMPLE_ONE_IN = 16
 #: Words, and phrases, that a task counts before it passes the counts on.
 BUFFER = 1 << 21
 WORDS_HELD = 1 << 17
+#: Slots of the sketch of pairs, slots per row while it is added up, and the largest count of a slot.
+SLOTS = 1 << 24
+SLICE = 1 << 14
+FULL = (1 << 16) - 1
 
 #: Ends a piece; no byte of UTF-8 text has this value.
 _BREAK = b"\xff"
@@ -62,12 +68,19 @@ def encode_words(docs: DataFrame) -> DataFrame:
 
     Rows with ``words`` are documents: lang, place (a running number) and the 64-bit keys of
     their words, 0 at the end of each piece.  Rows with a ``key`` count a word: lang, key,
-    word, n.  Keys differ between languages.
+    word, n.  Keys differ between languages.  Rows with a ``slice`` are a task's part of the
+    sketch of pairs, in ``counts``.
     """
-    names = ["lang", "place", "words", "key", "word", "n"]
+    kind = pa.schema([("lang", pa.string()), ("place", pa.int64()), ("words", pa.binary()), ("key", pa.int64()),
+                      ("word", pa.string()), ("n", pa.int64()), ("slice", pa.int64()), ("counts", pa.binary())])
+
+    def rows_of(count: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [columns[f.name] if f.name in columns else pa.nulls(count, f.type) for f in kind], schema=kind)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, hashes, langs, held, size, place = WordMemory(WORDS_HELD), np.zeros(0, np.uint64), {}, [], 0, 0
+        pairs = np.zeros(SLOTS, dtype=np.uint16)
 
         def counts() -> Iterator[pa.RecordBatch]:
             words = np.array(list(memory.numbers), dtype=object)
@@ -77,10 +90,9 @@ def encode_words(docs: DataFrame) -> DataFrame:
                     seen, n = np.unique(np.concatenate(numbers), return_counts=True)
                     real = hashes[seen] != 0
                     seen, n = seen[real], n[real]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(seen), pa.string()), pa.nulls(len(seen), pa.int64()),
-                         pa.nulls(len(seen), pa.binary()), pa.array(_joined(hashes[seen], seed).view(np.int64)),
-                         pa.array(words[seen], pa.binary()).cast(pa.string()), pa.array(n)], names)
+                    yield rows_of(len(seen), lang=pa.array([lang] * len(seen), pa.string()),
+                                  key=pa.array(_joined(hashes[seen], seed).view(np.int64)),
+                                  word=pa.array(words[seen], pa.binary()).cast(pa.string()), n=pa.array(n))
 
         for batch in (b.slice(at, 256) for b in batches for at in range(0, len(b), 256)):
             texts = [split_pieces(t.as_buffer().to_pybytes()) + [_BREAK] for t in batch["text"]]
@@ -93,11 +105,13 @@ def encode_words(docs: DataFrame) -> DataFrame:
                 seed = langs.setdefault(lang, np.uint64(xxhash.xxh3_64_intdigest(lang)))
                 held.append((lang, part))
                 keys = hashes[part]
-                coded.append(np.where(keys == 0, keys, _joined(keys, seed)).tobytes())
-            rows = len(coded)
-            yield pa.RecordBatch.from_arrays(
-                [batch["lang"], pa.array(np.arange(place, place + rows)), pa.array(coded, pa.binary()),
-                 pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.string()), pa.nulls(rows, pa.int64())], names)
+                coded.append(np.where(keys == 0, keys, _joined(keys, seed)))
+            rows, keys = len(coded), np.concatenate(coded)
+            slots, n = np.unique(_joined(keys[:-1], keys[1:])[(keys[:-1] != 0) & (keys[1:] != 0)] % np.uint64(SLOTS),
+                                 return_counts=True)
+            pairs[slots] = np.minimum(pairs[slots] + n, FULL)
+            yield rows_of(rows, lang=batch["lang"], place=pa.array(np.arange(place, place + rows)),
+                          words=pa.array([k.tobytes() for k in coded], pa.binary()))
             size, place = size + len(numbers), place + rows
             if size > BUFFER:
                 yield from counts()
@@ -105,25 +119,62 @@ def encode_words(docs: DataFrame) -> DataFrame:
                 if (kept := memory.trim()) is not None:
                     hashes = hashes[kept]
         yield from counts()
+        for n, part in enumerate(pairs.reshape(-1, SLICE)):
+            if part.any():
+                yield rows_of(1, slice=pa.array([n]), counts=pa.array([packed_counts(part)], pa.binary()))
 
     return docs.where(F.length("text") > 0).select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string")
-    ).mapInArrow(encode, "lang string, place long, words binary, key long, word string, n long")
+    ).mapInArrow(encode, "lang string, place long, words binary, key long, word string, n long, "
+                         "slice long, counts binary")
+
+
+@dataclass
+class Frequent:
+    """Words that are frequent, and pairs of words that may be."""
 
+    words: KeyFilter
+    pairs: KeyFilter
 
-def possible_phrases(words: np.ndarray, frequent: KeyFilter, known: KeyFilter | None
+
+def likely_pairs(sketch: DataFrame, min_count: int) -> KeyFilter:
+    """The pairs that the sketch does not show to be rarer than ``min_count``."""
+    least = min(min_count, FULL)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for n, part in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
+                # Full slots stay full, so sums never pass 32 bits.
+                counts = unpacked_counts(part, np.uint16).astype(np.uint32)
+                total[n] = np.minimum(total[n] + counts, FULL) if n in total else counts
+        for n, counts in total.items():
+            bits = np.packbits(counts >= least, bitorder="little")
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([bits.tobytes()])], ["slice", "bits"])
+
+    found = np.zeros((SLOTS // SLICE, SLICE // 8), dtype=np.uint8)
+    for row in sketch.select("slice", "counts").repartition("slice").mapInArrow(
+            add, "slice long, bits binary").collect():
+        found[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    return KeyFilter(found.reshape(-1))
+
+
+def possible_phrases(words: np.ndarray, frequent: Frequent, known: KeyFilter | None
                      ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places and keys of all phrases whose parts are known, for two words, then three, ...
 
     A phrase is possible where the known phrases one word shorter stand at its first and at
-    its second word.  Without ``known`` every phrase of frequent words is.
+    its second word.  Without ``known`` every phrase of frequent words and likely pairs is.
     """
-    at = np.flatnonzero(frequent.has(words) & (words != 0))
+    at = np.flatnonzero(frequent.words.has(words) & (words != 0))
     keys = words[at]
     for size in range(2, LONGEST + 1):
         follows = np.flatnonzero(at[1:] == at[:-1] + 1)
         at = at[follows]
         keys = _joined(keys[follows], words[at + (size - 1)])
+        if size == 2:
+            likely = frequent.pairs.has(keys)
+            at, keys = at[likely], keys[likely]
         yield at, keys
         if known:
             found = known.has(keys)
@@ -137,7 +188,7 @@ def _flat_words(column: pa.Array) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[1]].view(np.uint64)
 
 
-def count_phrases(coded: DataFrame, frequent: KeyFilter, known: KeyFilter | None = None,
+def count_phrases(coded: DataFrame, frequent: Frequent, known: KeyFilter | None = None,
                   counted: KeyFilter | None = None) -> DataFrame:
     """key and n of every possible phrase, except those that ``counted`` made possible."""
     shared = coded.sparkSession.sparkContext.broadcast((frequent, known, counted))
@@ -174,9 +225,8 @@ def count_phrases(coded: DataFrame, frequent: KeyFilter, known: KeyFilter | None
     return coded.select("words").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(coded: DataFrame, words: DataFrame, min_count: int) -> tuple[DataFrame, KeyFilter]:
-    """key and n of all phrases that occur ``min_count`` times, and the filter of frequent words."""
-    frequent = key_filter(words)
+def frequent_phrases(coded: DataFrame, frequent: Frequent, min_count: int) -> DataFrame:
+    """key and n of all phrases that occur ``min_count`` times."""
     lowered = max(2, min_count // (2 * SAMPLE_ONE_IN))
     sample = coded.where(F.col("place") % SAMPLE_ONE_IN == 0)
     proposed = stored(count_phrases(sample, frequent).where(F.col("n") >= lowered).select("key"), "proposed")
@@ -187,7 +237,7 @@ def frequent_phrases(coded: DataFrame, words: DataFrame, min_count: int) -> tupl
         # Frequent phrases that nobody proposed: more may build on them.
         missed = stored(new.join(proposed, "key", "left_anti").select("key"), "border-failures")
         if missed.isEmpty():
-            return found, frequent
+            return found
         proposed = proposed.unionByName(missed)
         counted, known = known, key_filter(proposed)
         # What was possible before stays possible, so that it is not counted again later.
@@ -202,7 +252,7 @@ def _part_keys(words: np.ndarray, start: int, size: int) -> np.ndarray:
     return keys
 
 
-def phrase_parts(coded: DataFrame, phrases: DataFrame, frequent: KeyFilter) -> DataFrame:
+def phrase_parts(coded: DataFrame, phrases: DataFrame, frequent: Frequent) -> DataFrame:
     """key, size, start, part_size and part: every run of words inside each of ``phrases``."""
     def spelled(texts: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
         """key and words of those ``wanted`` phrases that occur in ``texts``."""
@@ -261,7 +311,8 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TO
         F.first("word").alias("word"), F.sum("n").alias("n")), "word-counts")
     texts = coded.where(F.col("words").isNotNull())
     words = counts.where(F.col("n") >= min_count)
-    phrases, frequent = frequent_phrases(texts, words, min_count)
+    frequent = Frequent(key_filter(words), likely_pairs(coded.where(F.col("slice").isNotNull()), min_count))
+    phrases = frequent_phrases(texts, frequent, min_count)
     parts = stored(phrase_parts(texts, phrases, frequent), "phrase-parts")
 
     known = phrases.select(F.col("key").alias("part"), F.lit(None).cast("string").alias("lang"),

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from aerolap.llm import collocations
+from aerolap.llm.common import key_filter
 
 
 def plain(rows, least, top):
@@ -53,6 +54,16 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, share):
     assert sorted(map(tuple, got.collect())) == plain(rows, 5, 40)
 
 
+def test_rare_pairs_of_frequent_words_are_not_counted(spark):
+    # Made-up words, each 80 times, in pairs that occur once; only one pair is frequent.
+    text = "new york. " * 30 + ". ".join(f"w{i} w{j}" for i in range(40) for j in range(40))
+    coded = collocations.encode_words(spark.createDataFrame([("en", text)], "lang string, text string")).cache()
+    words = coded.where("n >= 20").select("key")
+    frequent = collocations.Frequent(key_filter(words), collocations.likely_pairs(coded.where("slice is not null"), 20))
+    counted = collocations.count_phrases(coded.where("words is not null"), frequent)
+    assert words.count() == 42 and [r["n"] for r in counted.collect()] == [30]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.mine_collocations(docs).count() == 0
