stream_dedup_ontime: batches are written without sorting whole rows

Symptom: Each batch of the de-duplicating stream spilled to disk while it wrote its new rows.
Evidence: The output is partitioned by year, so every write task first sorted its full-width rows by year. On 17.5 million rows (0.41 GB, 6 cores, 3 GB heap) the four batch writes spilled 5032 MB of rows, 1484 MB on disk, with up to 288 MB of execution memory a task.
Fix: A task keeps one file open per year, up to 64 of them, and writes rows as they come. The setting is made in the stream's own session. A task that meets more years sorts the rest as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2803 -> 1830 s, shuffle 1.12 -> 1.12 GB, spill 2.95 -> 2.95 GB, read 7.72 -> 7.72 GB, longest task 64 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 10258 -> 8340 s, shuffle 6.65 -> 6.65 GB, spill 37.10 -> 14.78 GB, read 45.68 -> 45.50 GB, longest task 65 -> 46 s, peak JVM execution memory of a task 912 -> 906 MB; with hot keys, at 1 GB of input CPU 1567 -> 1856 s, shuffle 1.09 -> 1.09 GB, spill 2.94 -> 2.94 GB, read 7.68 -> 7.68 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -130,16 +130,22 @@ def read_airport_daily_status(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- de-duplication ----------------------------------------------------------------------
 
+#: So many years of a batch are written side by side; only a task that meets more sorts its rows.
+OPEN_YEARS = 64
+
+
 def start_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Append the first copy of every distinct row to ``output``.
 
     What was seen before is the output itself: each batch is compared with the stored rows
     of its own flight dates, so no state grows with the stream.  A batch writes below
-    ``batch_id=<n>``, and a replayed one replaces what it wrote.
+    ``batch_id=<n>``, and a replayed one replaces what it wrote.  Tasks keep one file open
+    per year instead of sorting whole rows by year first.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        session = batch.sparkSession  # the stream's own session: the setting stays in it
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_YEARS)
         if path_exists(session, output):
             schema = T.StructType([*ONTIME_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
             earlier = session.read.schema(schema).parquet(output).where(F.col("batch_id") < batch_id)

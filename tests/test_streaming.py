@@ -6,12 +6,14 @@ import glob
 import os
 import shutil
 
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import functions as F
 
 from aerolap.plans import menu, traffic
 from aerolap.sources import maintenance, tables
 from aerolap.streaming import jobs as stream
 from tests.conftest import normalize
+from tests.test_cases import facts
 
 
 def _pieces(spark, data_dir, tmp_path, n=3):
@@ -59,6 +61,45 @@ def test_stream_dedup_equals_batch_dedup(spark, odd, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+class WrittenPlans:
+    """Collects the plans of a session's finished queries."""
+
+    class Java:
+        implements = ["org.apache.spark.sql.util.QueryExecutionListener"]
+
+    def __init__(self):
+        self.plans = []
+
+    def onSuccess(self, name, execution, nanoseconds):
+        self.plans.append(execution.executedPlan().toString())
+
+    def onFailure(self, name, execution, error):
+        pass
+
+
+def test_stream_dedup_writes_many_years_without_sorting(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "land"), str(tmp_path / "o"), str(tmp_path / "c")
+    # More years than are written side by side, a missing one, and copies in one batch and in both.
+    years = [*range(1950, 1960 + stream.OPEN_YEARS), None]
+    rows = facts(spark, [{"Year": y, "DepDelay": d} for y in years for d in (1.0, 1.0, None)]).coalesce(1)
+    rows.write.parquet(str(tmp_path / "staging"))
+    piece, = glob.glob(str(tmp_path / "staging" / "part-*.parquet"))
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    seen, listeners = WrittenPlans(), spark._jsparkSession.listenerManager()
+    listeners.register(seen)
+    try:
+        _arrive([piece, piece], land, lambda: stream.start_dedup(spark, land, out, ckpt))
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        listeners.unregister(seen)
+    got = [(r.Year, r.DepDelay) for r in stream.read_dedup(spark, out).collect()]
+    assert len(got) == 2 * len(years) and set(got) == {(y, d) for y in years for d in (1.0, None)}
+    written = [plan for plan in seen.plans if f"{out}/batch_id=" in plan]
+    assert len(written) == 2 and not any("Sort [" in plan for plan in written)
+    # The setting is the stream's own.
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_extract_stream_equals_batch_reader(spark, tmp_path):
     from aerolap.sources import extract
     from tests.test_sources import GOOD, HEADER, write
