flight_delay_features: whole flights are read once, not three times

Symptom: The features read every column of the flight table three times to leave repeated rows out.
Evidence: The search for repeated rows hashed all 33 columns in each of its three scans, although the features need eight of them. On 17.5 million rows (0.41 GB, 6 cores, 3 GB heap) these scans took 250 of 557 CPU seconds.
Fix: distinct_rows can be told which columns are wanted. It hashes only those, because copies are alike in them too, and reads the other columns in a single scan, to compare the few possible copies in full.
Effect: at 1 GB of input CPU 1304 -> 1044 s, shuffle 5.66 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.10 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6426 -> 4967 s, shuffle 28.03 -> 28.06 GB, spill 5.26 -> 4.83 GB, read 18.23 -> 12.01 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 1980 -> 1980 MB; with hot keys, at 1 GB of input CPU 1164 -> 1068 s, shuffle 5.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.08 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -34,18 +34,23 @@ def row_copies(flights: DataFrame, columns: Sequence[str] | None = None) -> Data
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_hash", "_hash2")
 
 
-def distinct_rows(flights: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def distinct_rows(flights: DataFrame, known: DataFrame | None = None,
+                  wanted: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct row (every column equal, NULL equal to NULL) that ``known`` does not hold.
 
     The hashes of all rows are counted first.  A row whose hash occurs once has no copy and
     stays where it is; only the others are shuffled and compared in full.  With very many
     repeated rows all are.  Both inputs are read several times and must give the same rows.
+
+    Of each row the ``wanted`` columns (default: all) are returned.  Copies are alike in them
+    too, so only they are hashed, and the other columns are read just to compare possible copies.
     """
     columns = flights.columns
-    hashed = flights.withColumn("_hash", row_hash(columns))
+    wanted = list(wanted or columns)
+    hashed = flights.withColumn("_hash", row_hash(wanted))
     hashes = hashed.select("_hash", F.lit(1).alias("own"))
     if known is not None:
-        held = known.select(*columns).withColumn("_hash", row_hash(columns))
+        held = known.select(*columns).withColumn("_hash", row_hash(wanted))
         hashes = hashes.unionAll(held.select("_hash", F.lit(0).alias("own")))
     repeated = stored(hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
                       .where("n > 1 AND own = 1").select("_hash"), "repeated-hashes")
@@ -61,7 +66,8 @@ def distinct_rows(flights: DataFrame, known: DataFrame | None = None) -> DataFra
         found = found.dropDuplicates()
     else:
         found = (found.withColumn("_held", F.lit(0)).unionAll(several(held).withColumn("_held", F.lit(1)))
-                 .groupBy(*columns).agg(F.max("_held").alias("_held")).where("_held = 0").select(*columns))
+                 .groupBy(*columns).agg(F.max("_held").alias("_held")).where("_held = 0"))
+    found = found.select(*wanted)
     if not few:
         return found
-    return hashed.join(repeated, "_hash", "left_anti").select(*columns).unionByName(found)
+    return hashed.join(repeated, "_hash", "left_anti").select(*wanted).unionByName(found)

@@ -20,9 +20,9 @@ def flight_delay_features(flights: DataFrame, days: int = 28) -> DataFrame:
     windows run over those totals, one row per date.  The histories of a route and its airport
     are put together first, so the flights themselves move once to look both up.
     """
-    once = stored(distinct_rows(flights).select(
+    once = stored(distinct_rows(flights, wanted=[
         "FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "OriginAirportID",
-        "DestAirportID", "CRSDepTime", "DepDelay", "Cancelled"), "distinct-flights")
+        "DestAirportID", "CRSDepTime", "DepDelay", "Cancelled"]), "distinct-flights")
     keys = {"route": ["OriginAirportID", "DestAirportID"], "airport": ["OriginAirportID"],
             "carrier": ["Reporting_Airline"]}
     daily = stored(once.groupBy("FlightDate", "Reporting_Airline", "OriginAirportID", "DestAirportID").agg(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from aerolap.functions.expressions import (
     cancellation_reason, delay_points, penalty_score, percentage)
 from aerolap.operators import filters, joins, keys, metrics, ranking
+from aerolap.plans import history
 from aerolap.sources import tables
 from tests.test_cases import facts, states
 
@@ -182,3 +186,37 @@ def test_rows_held_elsewhere_are_left_out_without_moving_the_others(spark, monke
         assert sorted(map(tuple, new.collect())) == [(1, None), (3, "b")]
         plan = new._jdf.queryExecution().optimizedPlan().toString()
         assert ("LeftAnti" in plan) == (most > 0)  # rows without a copy are written where they are
+
+
+def test_copies_are_looked_for_in_the_wanted_columns_first(spark, tmp_path, monkeypatch):
+    rows = [(1, None, "x"), (1, None, "x"), (1, None, None), (2, 5, "x"), (2, 5, "x"), (None, 5, "x"), (3, 5, "x")]
+    spark.createDataFrame(rows, "k int, v int, rest string").write.parquet(str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    known = spark.createDataFrame([(2, 5, "x"), (3, 5, None), (None, 5, None)], table.schema)
+    for most in (keys.MOST_HASHES, 0):
+        monkeypatch.setattr(keys, "MOST_HASHES", most)
+        found = keys.distinct_rows(table, wanted=["v", "k"])
+        # Rows that differ only elsewhere are no copies.
+        assert sorted(map(str, map(tuple, found.collect()))) == [
+            "(5, 2)", "(5, 3)", "(5, None)", "(None, 1)", "(None, 1)"]
+        new = keys.distinct_rows(table, known, wanted=["k"])
+        assert sorted(map(str, map(tuple, new.collect()))) == ["(1,)", "(1,)", "(3,)", "(None,)"]
+        scans = re.findall("ReadSchema: (.*)", keys.distinct_rows(
+            table, wanted=["v", "k"])._jdf.queryExecution().executedPlan().toString())
+        assert sum("rest" in scan for scan in scans) == 1  # the whole row is read only to compare possible copies
+
+
+def test_features_read_whole_rows_once(spark, tmp_path, monkeypatch):
+    """Each other look at the flights needs just the columns that the features come from."""
+    flight = {"FlightDate": date(2020, 1, 3), "OriginAirportID": 1, "DestAirportID": 2, "Reporting_Airline": "AA"}
+    facts(spark, [flight, flight, {**flight, "Quarter": 1}]).write.parquet(str(tmp_path / "flights"))
+    plans, keep = [], history.stored
+
+    def stored(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, label)
+
+    monkeypatch.setattr(history, "stored", stored)
+    monkeypatch.setattr(keys, "stored", stored)
+    assert history.flight_delay_features(spark.read.parquet(str(tmp_path / "flights"))).count() == 2
+    assert sum("Quarter" in scan for scan in re.findall("ReadSchema: (.*)", "\n".join(plans))) == 1
